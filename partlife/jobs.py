@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.config import Settings
-from partlife.plans import cleaning, features, lifecycle
+from partlife.plans import analytics, cleaning, features, lifecycle, quality
 from partlife.plans.layer import layer
+from partlife.sources import store
 from partlife.sources.tables import read_source
 
 
@@ -100,13 +101,15 @@ def clean_work_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_work_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work-order history rows flagged for orphans, unknown values and time running backwards."""
     ly = _layer(spark, source_dir)
-    return cleaning.clean_work_order_history(ly.src, ly.settings)
+    return cleaning.clean_work_order_history(ly.src, ly.settings).select(
+        "wo_history_id", "orphan", "status_known", "place_known", "time_backwards")
 
 
 def clean_mtbf(spark: SparkSession, source_dir: str) -> DataFrame:
     """MTBF records converted to hours with validity and master checks."""
     ly = _layer(spark, source_dir)
-    return cleaning.clean_mtbf(ly.src, ly.settings)
+    return cleaning.clean_mtbf(ly.src, ly.settings).select(
+        "mtbf_id", "operation_hours", "time_valid", "flags_valid", "model_match", "client_known", "location_known")
 
 
 # --------------------------------------------------------------------------- lifecycle
@@ -265,3 +268,264 @@ def failure_rate_by(spark: SparkSession, source_dir: str, min_positives: int = 1
     )
     g = g.where((F.col("positives") >= min_positives) & (F.col("units") >= min_units))
     return g.withColumn("rate", F.col("positives") / F.col("snapshots"))
+
+
+def activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per part model: events, units, installs, dismantles, failures and date range."""
+    return analytics.activity_summary(_layer(spark, source_dir).timeline)
+
+
+def activity_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily operational event counts with weekday and weekend flag."""
+    return analytics.activity_calendar(_layer(spark, source_dir).timeline)
+
+
+def installation_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installs per part model and location."""
+    return analytics.installation_mix(_layer(spark, source_dir).timeline)
+
+
+def daily_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with event volume above Q3 + 3 IQR, with RECON and bulk counts."""
+    return analytics.daily_anomalies(_layer(spark, source_dir).classified)
+
+
+def time_to_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed cohort cycles per 90-day bin of days to failure."""
+    return analytics.time_to_failure(_layer(spark, source_dir).cycles)
+
+
+def repeat_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units by failure count and repeats within 7, 30 and 90 days."""
+    return analytics.repeat_failures(_layer(spark, source_dir).onsets)
+
+
+def return_to_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per flow status: count, mean days to return, reinstall share and median days to reinstall."""
+    ly = _layer(spark, source_dir)
+    return analytics.return_to_service(ly.flow, ly.cycles)
+
+
+def risk_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure rate per terminal type with ratio to overall and Wilson interval."""
+    return analytics.risk_ratio(_layer(spark, source_dir).snapshots)
+
+
+def cramers_v(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Association between part model and terminal type over eligible snapshots."""
+    return analytics.cramers_v(_layer(spark, source_dir).snapshots)
+
+
+def era_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each event class within each recording era."""
+    return analytics.era_mix(_layer(spark, source_dir).classified)
+
+
+def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive and negative shares of eligible 30-day snapshots with a verdict."""
+    return analytics.class_balance(_layer(spark, source_dir).snapshots)
+
+
+def incomplete_followups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open failure flows by age at data end."""
+    return analytics.incomplete_followups(_layer(spark, source_dir).flow)
+
+
+def label_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cycles with no recorded onset but a return or failure outcome inside them."""
+    ly = _layer(spark, source_dir)
+    return analytics.label_gaps(ly.cycles, ly.timeline)
+
+
+def monthly_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and baseline log feature: missing share, mean, SD, median and p90."""
+    return analytics.monthly_stability(_layer(spark, source_dir).features)
+
+
+def _split(spark: SparkSession, source_dir: str, split: str) -> DataFrame:
+    f = _layer(spark, source_dir).features
+    return f.where(F.col("eligible_30") & (F.col("split") == split))
+
+
+def information_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Information value of each baseline feature for the 30-day label on the train split."""
+    return analytics.information_value(_split(spark, source_dir, "TRAIN"), list(features.BASELINE_NUMERIC),
+                                       list(features.BASELINE_CATEGORICAL))
+
+
+def population_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drift of each baseline numeric feature between the train and the test split."""
+    return analytics.population_stability(_split(spark, source_dir, "TRAIN"), _split(spark, source_dir, "TEST"),
+                                          list(features.BASELINE_NUMERIC))
+
+
+def feature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pearson and Spearman correlation of baseline numeric features on the train split."""
+    return analytics.feature_correlation(_split(spark, source_dir, "TRAIN"), list(features.BASELINE_NUMERIC))
+
+
+def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline counts of events, units, cycles, failures and snapshots."""
+    return analytics.overview_kpis(_layer(spark, source_dir))
+
+
+def readiness_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot and cycle counts by label quality status."""
+    return analytics.readiness_summary(_layer(spark, source_dir).snapshots)
+
+
+def hierarchy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cycles and snapshots per part-to-terminal link status."""
+    ly = _layer(spark, source_dir)
+    return analytics.hierarchy_summary(ly.cycles, ly.snapshots)
+
+
+def master_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched and rare shares of location and client among snapshots."""
+    return analytics.master_coverage(_layer(spark, source_dir).snapshots)
+
+
+def feature_missingness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count and share of each history feature over eligible snapshots, before filling."""
+    cols = tuple(c for c in features.HISTORY_COLUMNS)
+    return analytics.feature_missingness(_layer(spark, source_dir).features, cols)
+
+
+def cadence_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots, positives and captured failures at 7- and 30-day steps."""
+    return analytics.cadence_comparison(_layer(spark, source_dir))
+
+
+def unit_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive rate per snapshot, per cycle and per unit."""
+    return analytics.unit_comparison(_layer(spark, source_dir).snapshots)
+
+
+def class_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean log features and median age of positive and negative snapshots."""
+    return analytics.class_profile(_layer(spark, source_dir).features)
+
+
+def risk_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly positive rate of the ten models with most positives."""
+    return analytics.risk_stability(_layer(spark, source_dir).snapshots)
+
+
+def fleet_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet features of every part model at data end."""
+    return analytics.fleet_snapshot(_layer(spark, source_dir)).select("model", "log_failures", "log_size", "rate", "data_end")
+
+
+# --------------------------------------------------------------------------- quality
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and duplicate counts of each source table."""
+    return quality.profile_tables(spark, source_dir)
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of each source table: null, blank, distinct, padded, case variants, top values, date range."""
+    return quality.profile_columns(spark, source_dir, Settings())
+
+
+def validate_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw status value of the four status sources checked against its master type."""
+    return quality.validate_statuses(_layer(spark, source_dir).src)
+
+
+def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty-seven named data-quality rules with totals, failures, percentage and severity."""
+    return quality.quality_summary(_layer(spark, source_dir))
+
+
+def journey_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fourteen ordered checks on the cleaned journey log."""
+    ly = _layer(spark, source_dir)
+    return quality.journey_quality_summary(ly.enriched, ly.src["item_journey"], ly.settings)
+
+
+def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of journey rows equal on the business columns, with their ids."""
+    return quality.duplicate_groups(read_source(spark, source_dir, "item_journey"))
+
+
+def review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each flagged journey row with its issues and one recommended action."""
+    return quality.review_queue(_layer(spark, source_dir).enriched)
+
+
+def mapping_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-exact place and client mappings with candidate, score, margin and counts."""
+    return quality.mapping_review(_layer(spark, source_dir).enriched)
+
+
+def outlier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nine counts of suspicious gaps, cycles and failure patterns."""
+    return quality.outlier_summary(_layer(spark, source_dir))
+
+
+def timeline_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per unit counts of orphan dismantles and negative, zero and over-ten-year gaps."""
+    return quality.timeline_anomalies(_layer(spark, source_dir).timeline)
+
+
+def dataset_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass or fail checks that features and labels form a valid training set."""
+    return quality.dataset_contract(_layer(spark, source_dir))
+
+
+def report_dir(spark: SparkSession, name: str) -> str:
+    """Default folder for written reports: a subfolder of the session's warehouse directory."""
+    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    return f"{base.rstrip('/')}/partlife_reports/{name}"
+
+
+def export_quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quality rules as an ordered CSV report with header and return its rows in file order."""
+    out_dir = out_dir or report_dir(spark, "quality_summary")
+    q = quality.quality_summary(_layer(spark, source_dir))
+    sev = F.array_position(F.array(*[F.lit(s) for s in quality.SEVERITY_ORDER]), F.col("severity"))
+    ordered = q.withColumn("_sev", sev)
+    written = store.export_csv(ordered, out_dir, [F.col("_sev"), F.col("failed_rows").desc(), F.col("rule_name")])
+    return written.select("rule_name", "table_name", "total_rows", "failed_rows", "failed_pct", "severity", "description")
+
+
+# --------------------------------------------------------------------------- storage
+
+def load_source_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read every raw table with its declared schema, store it as typed Parquet, report counts.
+
+    An absent table is reported (``missing``) instead of failing the job.
+    """
+    from partlife.sources.tables import SCHEMAS, source_exists
+
+    out_dir = out_dir or report_dir(spark, "sources")
+    rows = []
+    for name, schema in SCHEMAS.items():
+        if not source_exists(spark, source_dir, name):
+            rows.append((name, 0, 0, True))
+            continue
+        stored = store.write_table(read_source(spark, source_dir, name), f"{out_dir}/{name}")
+        rows.append((name, stored.count(), len(stored.columns), False))
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, columns_read int, missing boolean")
+
+
+LAYER_STAGES = ("enriched", "onsets", "classified", "timeline", "cycles", "flow", "outcomes", "snapshots", "features")
+
+
+def build_analytics_layer(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build every stage of the analytics layer from the raw tables and store each as Parquet.
+
+    Snapshots and features are partitioned by observation year so later
+    reads of a period prune the other years.
+    """
+    out_dir = out_dir or report_dir(spark, "layer")
+    ly = _layer(spark, source_dir)
+    rows = []
+    for stage in LAYER_STAGES:
+        df = getattr(ly, stage)
+        part = ["year"] if stage in ("snapshots", "features") else None
+        path = f"{out_dir}/{stage}"
+        stored = store.write_table(df, path, part)
+        rows.append((stage, stored.count(), path))
+    return spark.createDataFrame(rows, "stage string, rows bigint, path string")

@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; above it the join shuffles.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_dim(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its size; larger inputs are joined by shuffle."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a single-row scalar table (data end, totals) for broadcast attachment."""
     return F.broadcast(df)

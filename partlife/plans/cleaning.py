@@ -15,7 +15,6 @@ from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.text import candidate_key, clean, expand_tokens, match_key_base
 from partlife.functions.timecols import days_between, ts_lit
-from partlife.operators.joins import small_dim
 
 # Journey columns that get a cleaned twin, in table order.
 JOURNEY_CODE_COLUMNS = (
@@ -438,15 +437,15 @@ def enrich_journeys(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     base = base.withColumn("dup_id", F.coalesce(F.col("dup_id"), F.lit(False)))
 
     # master model, status
-    mm = small_dim(model_master(src["mtr_item"]))
+    mm = model_master(src["mtr_item"])
     base = base.join(mm, base["model"] == mm["mm_model"], "left")
     base = base.withColumn("model_known", F.col("mm_model").isNotNull()).drop("mm_model")
-    sk = small_dim(status_keys(src["mtr_status"]))
+    sk = status_keys(src["mtr_status"])
     base = base.join(sk, base["status"] == sk["status_key"], "left")
     base = base.withColumn("status_known", F.col("status").isNull() | F.col("status_key").isNotNull()).drop("status_key", "status_code")
 
     # work types: the journey's own and its order's
-    wt = small_dim(work_type_lookup(src["mtr_work_type"]))
+    wt = work_type_lookup(src["mtr_work_type"])
     base = base.join(wt, base["wo_type_clean"] == wt["k"], "left").drop("k")
     base = base.withColumnRenamed("work_type", "wt_master")
     base = base.withColumn("work_type", F.coalesce(F.col("wt_master"), F.col("wo_type_clean")))
@@ -531,9 +530,9 @@ def clean_journeys(enriched: DataFrame) -> DataFrame:
 def clean_items(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     """Stock-register rows with master, identity and date-order checks and the built host serial."""
     inv = src["inventory_item"]
-    models = small_dim(src["mtr_item"].select(clean("item_model_code").alias("_m")).where(F.col("_m").isNotNull()).distinct())
-    locs = small_dim(src["mtr_location"].select(clean("location_code").alias("_l")).where(F.col("_l").isNotNull()).distinct())
-    stat = small_dim(status_keys(src["mtr_status"], "INVENTORY").select(F.col("status_key").alias("_s")))
+    models = src["mtr_item"].select(clean("item_model_code").alias("_m")).where(F.col("_m").isNotNull()).distinct()
+    locs = src["mtr_location"].select(clean("location_code").alias("_l")).where(F.col("_l").isNotNull()).distinct()
+    stat = status_keys(src["mtr_status"], "INVENTORY").select(F.col("status_key").alias("_s"))
     host = F.when(
         F.col("item_model_code").isNotNull() & F.col("item_pairing_code").isNotNull() & F.col("repair_seq").isNotNull(),
         clean(F.concat(F.col("item_model_code"), F.lit("-"), F.col("item_pairing_code"), F.lit("-"), F.col("repair_seq"))),
@@ -589,10 +588,10 @@ def clean_work_orders(src: dict[str, DataFrame], settings: Settings) -> DataFram
         clean("work_type_code").alias("wt"), "start_date", "due_date",
     )
     lh = latest_history(src["work_order_history"]).withColumnRenamed("wo_code", "_hwo")
-    sk = small_dim(status_keys(src["mtr_status"], "WORK"))
+    sk = status_keys(src["mtr_status"], "WORK")
     cur = sk.select(F.col("status_key").alias("_ck"), F.col("status_code").alias("cur_code"))
     lat = sk.select(F.col("status_key").alias("_lk"), F.col("status_code").alias("lat_code"))
-    wt = small_dim(work_type_lookup(src["mtr_work_type"]))
+    wt = work_type_lookup(src["mtr_work_type"])
     x = (
         wo.join(lh, wo["wo_code"] == lh["_hwo"], "left")
         .join(cur, F.col("cs") == F.col("_ck"), "left")
@@ -619,12 +618,12 @@ def clean_work_order_history(src: dict[str, DataFrame], settings: Settings) -> D
         "wo_history_id", clean("wo_code").alias("wo_code"), clean("status").alias("s"), clean("place").alias("p"), "created_on",
     )
     codes = src["work_order"].select(clean("wo_code").alias("_wo")).where(F.col("_wo").isNotNull()).distinct()
-    sk = small_dim(status_keys(src["mtr_status"], "WORK").select(F.col("status_key").alias("_s")))
-    loc = small_dim(master_lookup(src["mtr_location"], "location_code", "location_name").select(F.col("lookup_key").alias("_p")))
+    sk = status_keys(src["mtr_status"], "WORK").select(F.col("status_key").alias("_sk"))
+    loc = master_lookup(src["mtr_location"], "location_code", "location_name").select(F.col("lookup_key").alias("_pk"))
     x = (
         h.join(codes, h["wo_code"] == codes["_wo"], "left")
-        .join(sk, F.col("s") == F.col("_s"), "left")
-        .join(loc, F.col("p") == F.col("_p"), "left")
+        .join(sk, F.col("s") == F.col("_sk"), "left")
+        .join(loc, F.col("p") == F.col("_pk"), "left")
     )
     # Rows with no code are their own group: each one has no predecessor.
     w = Window.partitionBy("wo_code", F.when(F.col("wo_code").isNull(), F.col("wo_history_id"))).orderBy(
@@ -634,16 +633,18 @@ def clean_work_order_history(src: dict[str, DataFrame], settings: Settings) -> D
     return x.select(
         "wo_history_id",
         F.col("_wo").isNull().alias("orphan"),
-        F.col("_s").isNotNull().alias("status_known"),
-        F.col("_p").isNotNull().alias("place_known"),
+        F.col("_sk").isNotNull().alias("status_known"),
+        F.col("_pk").isNotNull().alias("place_known"),
         F.coalesce(F.col("created_on") < prev, F.lit(False)).alias("time_backwards"),
+        F.col("s").alias("_s"), F.col("p").alias("_p"), "created_on",
     )
 
 
 def clean_mtbf(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     """MTBF records converted to hours with validity and master checks."""
     m = src["mtbf_record"].select(
-        "mtbf_id", "time_operation", "is_repair", "is_active", clean("item_model").alias("im"),
+        "mtbf_id", "time_operation", "is_repair", "is_active", "created_on", clean("sn_ref").alias("sn"),
+        clean("item_model").alias("im"),
         clean("client_code").alias("cc"), clean("location_code").alias("lc"),
     )
     items = src["mtr_item"].select(clean("item_model_code").alias("c"), clean("item_model_name").alias("n"))
@@ -656,9 +657,9 @@ def clean_mtbf(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     clients = src["mtr_client"].select(clean("client_code").alias("_cc")).where(F.col("_cc").isNotNull()).distinct()
     locs = src["mtr_location"].select(clean("location_code").alias("_lc")).where(F.col("_lc").isNotNull()).distinct()
     x = (
-        m.join(small_dim(model_keys), m["im"] == F.col("k"), "left")
-        .join(small_dim(clients), F.col("cc") == F.col("_cc"), "left")
-        .join(small_dim(locs), F.col("lc") == F.col("_lc"), "left")
+        m.join(model_keys, m["im"] == F.col("k"), "left")
+        .join(clients, F.col("cc") == F.col("_cc"), "left")
+        .join(locs, F.col("lc") == F.col("_lc"), "left")
     )
     match = F.when(F.col("_models") == 1, F.lit("EXACT")).when(F.col("_models") > 1, F.lit("AMBIGUOUS")).otherwise(F.lit("UNMATCHED"))
     return x.select(
@@ -669,4 +670,5 @@ def clean_mtbf(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
         match.alias("model_match"),
         F.col("_cc").isNotNull().alias("client_known"),
         F.col("_lc").isNotNull().alias("location_known"),
+        F.col("sn").alias("_sn"), "time_operation", "is_active", "is_repair", "created_on",
     )

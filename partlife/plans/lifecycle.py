@@ -16,7 +16,7 @@ from partlife.config import Settings
 from partlife.functions.text import clean
 from partlife.functions.timecols import days_between, plus_days, ts_lit
 from partlife.operators.asof import next_match
-from partlife.operators.joins import one_row, small_dim
+from partlife.operators.joins import one_row
 
 MAX_ID = 9_223_372_036_854_775_807
 
@@ -314,7 +314,7 @@ def parent_links(cycles: DataFrame, requests: DataFrame, items: DataFrame, inven
         "terminal_pairing": F.nullif(F.split_part(parent, F.lit("-"), F.lit(2)), F.lit("")),
         "terminal_repair": F.nullif(F.split_part(parent, F.lit("-"), F.lit(3)), F.lit("")),
     })
-    terminals = small_dim(
+    terminals = (
         items.where(clean("item_category") == "TERMINAL")
         .select(clean("item_model_code").alias("_tm"), clean("item_type").alias("terminal_type"))
         .where(F.col("_tm").isNotNull()).groupBy("_tm").agg(F.max("terminal_type").alias("terminal_type"))
