@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.config import Settings
-from partlife.plans import analytics, cleaning, features, lifecycle, quality
+from partlife.plans import analytics, cleaning, features, lifecycle, models, quality
 from partlife.plans.layer import layer
 from partlife.sources import store
 from partlife.sources.tables import read_source
@@ -529,3 +529,77 @@ def build_analytics_layer(spark: SparkSession, source_dir: str, out_dir: str | N
         stored = store.write_table(df, path, part)
         rows.append((stage, stored.count(), path))
     return spark.createDataFrame(rows, "stage string, rows bigint, path string")
+
+
+# --------------------------------------------------------------------------- models and scoring
+
+def model_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
+    """Default folder of a fitted model state for one source folder (under the warehouse directory)."""
+    import hashlib
+
+    digest = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return report_dir(spark, f"models/{kind}/{digest}")
+
+
+def ensure_failure_model(spark: SparkSession, source_dir: str) -> str:
+    path = model_dir(spark, source_dir, "failure")
+    if not models.state_exists(spark, path):
+        models.train_failure_model(_layer(spark, source_dir), path)
+    return path
+
+
+def ensure_scrap_model(spark: SparkSession, source_dir: str) -> str:
+    path = model_dir(spark, source_dir, "scrap")
+    if not models.state_exists(spark, path):
+        models.train_scrap_model(_layer(spark, source_dir), path)
+    return path
+
+
+def train_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, calibrate and store the 30-day failure classifier; metrics per split."""
+    path = model_dir(spark, source_dir, "failure")
+    return models.train_failure_model(_layer(spark, source_dir), path).select(
+        "split", "rows", "positives", "roc_auc", "average_precision", "brier", "warning")
+
+
+def score_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calibrated 30/60/90/120-day failure risk and review tier of every open installed part."""
+    path = ensure_failure_model(spark, source_dir)
+    return models.score_failure_risk(_layer(spark, source_dir), path).select(
+        "item_identifier", "risk_30", "risk_60", "risk_90", "risk_120", "tier", "as_of", "model_version")
+
+
+def train_scrap_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the scrap-given-failure model with out-of-fold Platt calibration; metrics per split."""
+    path = model_dir(spark, source_dir, "scrap")
+    return models.train_scrap_model(_layer(spark, source_dir), path).select(
+        "split", "rows", "positives", "roc_auc", "average_precision")
+
+
+def score_scrap_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calibrated probability that each part unit would be scrapped if it failed now."""
+    path = ensure_scrap_model(spark, source_dir)
+    return models.score_scrap_risk(_layer(spark, source_dir), path)
+
+
+def death_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of failing within 30 days and then being scrapped, per unit scored by both models."""
+    f = score_failure_risk(spark, source_dir).select("item_identifier", F.col("risk_30").alias("failure_30"))
+    s = score_scrap_risk(spark, source_dir).select("item_identifier", "scrap_probability")
+    x = f.join(s, "item_identifier")
+    return x.withColumn("death_risk", F.round(F.col("failure_30") * F.col("scrap_probability"), 5))
+
+
+def scrap_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven scrap predictors for each failure episode, with its label where known."""
+    ly = _layer(spark, source_dir)
+    rows = models.scrap_episodes(ly)
+    train = models.scrap_training_rows(ly).where(F.col("split") == "TRAIN")
+    f = models.scrap_features(rows, models.known_item_types(train, ly.settings.scrap_min_support))
+    return f.select("journey_id", F.col("item_type_category").alias("item_type"), "log_total_age", "log_cycle_age",
+                    "log_repairs", "log_failures", "has_repair", "first_failure", "label")
+
+
+def scrap_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrap-model inputs for every part unit as if it failed at data end."""
+    return models.scrap_current_state(_layer(spark, source_dir)).drop("data_end")
