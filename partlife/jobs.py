@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.config import Settings
-from partlife.plans import analytics, cleaning, features, lifecycle, models, quality
+from partlife.operators import metrics as metrics_op
+from partlife.plans import analytics, cleaning, evaluation, features, lifecycle, models, quality
 from partlife.plans.layer import layer
 from partlife.sources import store
 from partlife.sources.tables import read_source
@@ -603,3 +604,114 @@ def scrap_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def scrap_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scrap-model inputs for every part unit as if it failed at data end."""
     return models.scrap_current_state(_layer(spark, source_dir)).drop("data_end")
+
+
+# --------------------------------------------------------------------------- evaluation and reports
+
+def risk_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranked fleet risk list with eight checkpoints, tier, failure window, reliability and priority; written as CSV."""
+    path = ensure_failure_model(spark, source_dir)
+    rep = evaluation.risk_report(_layer(spark, source_dir), path)
+    out_dir = out_dir or report_dir(spark, "risk_report")
+    rep = store.materialize(rep)
+    rep.orderBy("priority").write.mode("overwrite").option("header", True).csv(out_dir)
+    return rep
+
+
+def _failure_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.failure_test_scores(spark, ensure_failure_model(spark, source_dir))
+
+
+def binary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC-AUC, average precision, Brier, log loss and lift of the failure model's calibrated test scores."""
+    return metrics_op.binary_metrics(_failure_test(spark, source_dir), "label_30", "score")
+
+
+def precision_recall_at_k(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits, precision and recall among the top K calibrated test scores."""
+    return evaluation.precision_recall_at_k(_failure_test(spark, source_dir))
+
+
+def calibration_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean prediction versus observed rate in ten quantile bins of the calibrated test scores."""
+    return evaluation.calibration_curve(_failure_test(spark, source_dir))
+
+
+def cycle_level_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure-model metrics on all test snapshots and on each cycle's last one."""
+    return evaluation.cycle_level_metrics(_failure_test(spark, source_dir))
+
+
+def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confusion counts and rates of the scrap model's out-of-fold scores at thresholds 0.30 to 0.85."""
+    import os
+
+    path = ensure_scrap_model(spark, source_dir)
+    oof = spark.read.parquet(os.path.join(path, "oof_scores"))
+    return evaluation.threshold_sweep(oof).select("threshold", "tp", "fp", "tn", "fn", "accuracy", "balanced_accuracy",
+                                                  "precision", "recall", "best")
+
+
+def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked contribution of each input to the stored failure model."""
+    return evaluation.feature_importance(spark, ensure_failure_model(spark, source_dir))
+
+
+def death_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot labels for failing within 30 days and then being scrapped."""
+    return evaluation.death_labels(_layer(spark, source_dir)).select("cycle_id", "observation_on", "death")
+
+
+def scrap_rate_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrap share of labelled episodes by days out of service."""
+    return evaluation.scrap_rate_by_gap(_layer(spark, source_dir))
+
+
+def impute_scrap_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrap labels imputed for unresolved training failures out of service beyond 0, 90, 180 or 270 days."""
+    return evaluation.impute_scrap_labels(_layer(spark, source_dir))
+
+
+def impute_onset_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imputed onsets for recon-excluded open cycles of the train period."""
+    return evaluation.impute_onset_labels(_layer(spark, source_dir))
+
+
+def compare_and_promote(spark: SparkSession, source_dir: str, force: bool = False) -> DataFrame:
+    """Promote a newly trained failure or scrap model if it is not worse than the current one on one holdout."""
+    import os
+
+    ly = _layer(spark, source_dir)
+    f_path = ensure_failure_model(spark, source_dir)
+    s_path = ensure_scrap_model(spark, source_dir)
+    f_test = ly.features.where(F.col("eligible_30") & (F.col("split") == "TEST"))
+
+    def failure_metric(model_path, _holdout):
+        model, cal, support, _ = models.load_failure_state(spark, model_path)
+        sc = models.calibrate(cal, models.raw_score(model, f_test))
+        return metrics_op.binary_metrics(sc, "label_30", "score").first()["roc_auc"]
+
+    s_rows = models.scrap_training_rows(ly)
+
+    def scrap_metric(model_path, holdout):
+        from pyspark.ml import PipelineModel
+
+        kt = spark.read.parquet(os.path.join(holdout, "known_types"))
+        test = models.scrap_features(s_rows.where(F.col("split") == "TEST"), kt)
+        lr = PipelineModel.load(os.path.join(model_path, "model_lr"))
+        rf = PipelineModel.load(os.path.join(model_path, "model_rf"))
+        cal = PipelineModel.load(os.path.join(model_path, "calibrator"))
+        sc = models.apply_platt(cal, models.ensemble_score((lr, rf), test))
+        return metrics_op.binary_metrics(sc, "label", "score").first()["average_precision"]
+
+    rows = []
+    for kind, path, fn in (("failure", f_path, failure_metric), ("scrap", s_path, scrap_metric)):
+        root = os.path.dirname(path)
+        inc, cand, promoted = evaluation.compare_and_promote(spark, root, kind, path, fn, force)
+        m = spark.read.parquet(os.path.join(path, "metrics")).select("split", "roc_auc").collect()
+        auc = {r["split"].lower(): r["roc_auc"] for r in m}
+        order = [s for s in ("train", "validation", "test") if s in auc]
+        gap = any(auc[a] is not None and auc[b] is not None and abs(auc[a] - auc[b]) >= 0.05 for a, b in zip(order, order[1:]))
+        rows.append((kind, inc, cand, bool(promoted), bool(gap)))
+    return spark.createDataFrame(rows, "model_kind string, incumbent_metric double, candidate_metric double, promoted boolean, "
+                                       "split_gap_warning boolean")
