@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partlife.config import Settings
 from partlife.operators import metrics as metrics_op
-from partlife.plans import analytics, cleaning, evaluation, features, lifecycle, models, quality
+from partlife.plans import analytics, cleaning, evaluation, features, lifecycle, models, quality, survival
 from partlife.plans.layer import layer
 from partlife.sources import store
 from partlife.sources.tables import read_source
@@ -715,3 +715,69 @@ def compare_and_promote(spark: SparkSession, source_dir: str, force: bool = Fals
         rows.append((kind, inc, cand, bool(promoted), bool(gap)))
     return spark.createDataFrame(rows, "model_kind string, incumbent_metric double, candidate_metric double, promoted boolean, "
                                        "split_gap_warning boolean")
+
+
+# --------------------------------------------------------------------------- survival
+
+def _survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survival.survival_dataset(_layer(spark, source_dir).cycles)
+
+
+def survival_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cohort cycle: duration, event flag, sequence, earlier failures and install-date split."""
+    return _survival(spark, source_dir).select("cycle_id", "duration_days", "event", "seq", "prior_failures", "split")
+
+
+def kaplan_meier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kaplan-Meier survival of cohort cycles by part model at 30, 90, 180, 365 and 730 days."""
+    return survival.kaplan_meier(_survival(spark, source_dir), "model")
+
+
+def concordance_index(spark: SparkSession, source_dir: str, score: str = "prior_failures") -> DataFrame:
+    """Share of comparable cycle pairs ordered correctly by a risk score, per split."""
+    return survival.concordance_index(_survival(spark, source_dir), score, by="split")
+
+
+def support_threshold_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Part-model levels kept and share sent to OTHER at each support threshold (train split)."""
+    return survival.support_threshold_audit(_survival(spark, source_dir).where(F.col("split") == "TRAIN"))
+
+
+def landmark_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cycles alive at each quarter start with their latest features and time to failure censored at 180 days."""
+    ly = _layer(spark, source_dir)
+    return survival.landmark_dataset(ly.cycles, ly.features)
+
+
+def _cox(spark: SparkSession, source_dir: str, strata: str | None = None):
+    d = _survival(spark, source_dir)
+    x, cols = survival.cox_design(d, d.where(F.col("split") == "TRAIN"))
+    names = [n for _, n in cols]
+    fit = survival.fit_cox(x.where(F.col("split") == "TRAIN"), [c for c, _ in cols], strata=strata)
+    return x, fit, names
+
+
+def cox_regression(spark: SparkSession, source_dir: str, strata: str | None = None) -> DataFrame:
+    """Ridge Cox model of cycle failure (Efron ties): coefficients, hazard ratios, standard errors, p-values."""
+    _, fit, names = _cox(spark, source_dir, strata)
+    return survival.cox_table(spark, fit, names)
+
+
+def proportional_hazards_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scaled Schoenfeld residual test against time for each covariate of the Cox model."""
+    x, fit, names = _cox(spark, source_dir)
+    return survival.schoenfeld_test(x.where(F.col("split") == "TRAIN"), fit, names)
+
+
+def aft_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weibull accelerated-failure-time model compared with the Cox model by concordance per split."""
+    x, fit, names = _cox(spark, source_dir)
+    cols = fit["cols"]
+    aft = survival.aft_fit(x.where(F.col("split") == "TRAIN"), cols)
+    scored = survival.aft_predict(aft, x, cols).withColumn("aft_risk", -F.col("prediction"))
+    scored = survival.partial_hazard(scored, fit, "cox_risk")
+    a = survival.concordance_index(scored, "aft_risk", by="split", max_levels=4096).withColumnRenamed("c_index", "aft_c_index")
+    c = survival.concordance_index(scored, "cox_risk", by="split", max_levels=4096).select(
+        "split", F.col("c_index").alias("cox_c_index"))
+    return a.join(c, "split").select("split", "comparable_pairs", "aft_c_index", "cox_c_index",
+                                     F.lit(float(aft.scale)).alias("weibull_scale"))
