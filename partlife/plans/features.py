@@ -96,7 +96,7 @@ LABEL_COLUMNS = ("cycle_id", "observation_on", "label_30", "label_90", "label_18
 
 HISTORY_COLUMNS = (
     "events_total", "failures_total", "corrective_total", "relocation_total", "preventive_total", "repair_total",
-    "events_30d", "events_90d", "events_180d", "corrective_30d", "corrective_90d", "corrective_180d",
+    "repaired_total", "events_30d", "events_90d", "events_180d", "corrective_30d", "corrective_90d", "corrective_180d",
     "preventive_30d", "preventive_90d", "preventive_180d", "failures_365d", "distinct_places",
     "days_since_last", "days_since_failure", "days_since_corrective", "days_since_move", "last_status", "last_place",
 )
@@ -115,6 +115,7 @@ def timeline_event_flags(timeline: DataFrame) -> DataFrame:
         (F.col("event_class") == "RELOCATION").cast("int").alias("f_relocation"),
         (F.col("event_class") == "PREVENTIVE").cast("int").alias("f_preventive"),
         (F.col("event_class") == "REPAIR_PROCESS").cast("int").alias("f_repair"),
+        (F.col("status") == C.REPAIRED).cast("int").alias("f_repaired"),
         first_place.alias("f_first_place"),
         move.alias("f_move"),
     )
@@ -127,7 +128,7 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) ->
     ``carry`` columns, which are passed through.  ``events`` comes from
     :func:`timeline_event_flags`.
     """
-    flags = ["f_failure", "f_corrective", "f_relocation", "f_preventive", "f_repair", "f_first_place"]
+    flags = ["f_failure", "f_corrective", "f_relocation", "f_preventive", "f_repair", "f_repaired", "f_first_place"]
     ev = events.select(
         "unit", "created_on", F.col("journey_id").alias("_jid"), F.lit(0).alias("_kind"),
         F.lit(None).cast("string").alias("cycle_id"), F.lit(None).cast("timestamp_ntz").alias("observation_on"),
@@ -175,6 +176,7 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) ->
         at(0, "c_relocation").alias("relocation_total"),
         at(0, "c_preventive").alias("preventive_total"),
         at(0, "c_repair").alias("repair_total"),
+        at(0, "c_repaired").alias("repaired_total"),
         at(0, "c_first_place").alias("distinct_places"),
         *[(at(0, "c_events") - at(wd, "c_events")).alias(f"events_{wd}d") for wd in HISTORY_WINDOWS],
         *[(at(0, "c_corrective") - at(wd, "c_corrective")).alias(f"corrective_{wd}d") for wd in HISTORY_WINDOWS],
