@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partlife.config import Settings
 from partlife.operators import metrics as metrics_op
-from partlife.plans import analytics, cleaning, evaluation, features, lifecycle, models, quality, survival
+from partlife.plans import analytics, cleaning, evaluation, experiments, features, lifecycle, models, quality, survival
 from partlife.plans.layer import layer
 from partlife.sources import store
 from partlife.sources.tables import read_source
@@ -781,3 +781,71 @@ def aft_regression(spark: SparkSession, source_dir: str) -> DataFrame:
         "split", F.col("c_index").alias("cox_c_index"))
     return a.join(c, "split").select("split", "comparable_pairs", "aft_c_index", "cox_c_index",
                                      F.lit(float(aft.scale)).alias("weibull_scale"))
+
+
+# --------------------------------------------------------------------------- experiments
+
+def design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encoded numeric matrix of eligible snapshots fitted on train: frequent levels, median fill, log, z-score, missing flags."""
+    return experiments.design_matrix(_layer(spark, source_dir))
+
+
+def train_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prior-rate and balanced logistic baselines of the 30-day label, scored on test."""
+    return experiments.train_baselines(_layer(spark, source_dir))
+
+
+def nested_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ridge logistic models on part, plus terminal type, plus history, with adjusted odds ratios and metrics."""
+    return experiments.nested_logistic(_layer(spark, source_dir))
+
+
+def ensure_horizon_models(spark: SparkSession, source_dir: str) -> str:
+    root = model_dir(spark, source_dir, "horizons")
+    if not all(evaluation._exists(spark, experiments.horizon_model_path(root, h) + "/metrics") for h in (90, 180)):
+        experiments.train_horizon_models(_layer(spark, source_dir), root)
+    return root
+
+
+def train_horizon_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Separate 90- and 180-day failure classifiers with their own embargo; test metrics on all and clean rows."""
+    root = model_dir(spark, source_dir, "horizons")
+    return experiments.train_horizon_models(_layer(spark, source_dir), root)
+
+
+def horizon_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monotone-order violations of direct 90/180-day scores, and chained versus direct ROC-AUC."""
+    f_path = ensure_failure_model(spark, source_dir)
+    root = ensure_horizon_models(spark, source_dir)
+    return experiments.horizon_consistency(_layer(spark, source_dir), f_path, root)
+
+
+def tune_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Boosted-tree depth, learning rate and leaf size chosen among eight settings by validation ROC-AUC."""
+    return experiments.tune_model(_layer(spark, source_dir))
+
+
+def feature_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average-precision gains of cumulative feature groups and of fleet-feature variants."""
+    return experiments.feature_ablation(_layer(spark, source_dir))
+
+
+def label_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows, positive rate and test ROC-AUC under the normal, strict and recon-verified label policies."""
+    return experiments.label_sensitivity(_layer(spark, source_dir))
+
+
+def rolling_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scrap-model quality fitted before each monthly cutoff and scored after it, up to the test start."""
+    return experiments.rolling_origin(_layer(spark, source_dir))
+
+
+def bootstrap_difference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paired bootstrap of the test average-precision gain of the fleet features."""
+    return experiments.bootstrap_difference(_layer(spark, source_dir), ensure_failure_model(spark, source_dir))
+
+
+def backtest_death_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure, scrap and combined scores judged against death labels, with top-N hits and a bootstrap."""
+    return experiments.backtest_death_risk(_layer(spark, source_dir), ensure_failure_model(spark, source_dir),
+                                           ensure_scrap_model(spark, source_dir))

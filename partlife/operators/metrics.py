@@ -106,3 +106,41 @@ def precision_recall_at_k(df: DataFrame, ks: tuple[int, ...], order: list[Column
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def grouped_binary_metrics(df: DataFrame, by: list[str], label: str = "label", score: str = "score",
+                           weight: str | None = None) -> DataFrame:
+    """:func:`binary_metrics` for every group of ``by`` in one pass.
+
+    Distinct scores per group carry weighted positive and negative totals;
+    the running totals in descending score order come from a keyed running
+    sum split into score buckets, so a large group never sits in one task.
+    ``positives`` is the weighted positive total.
+    """
+    from partlife.operators.prefix import keyed_running_sum
+
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    x = df.select(*by, F.col(label).cast("double").alias("_y"), F.col(score).cast("double").alias("_s"), w.alias("_w"))
+    clipped = F.least(F.greatest("_s", F.lit(EPS)), F.lit(1 - EPS))
+    basic = x.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("_w") * F.col("_y")).alias("positives"),
+        F.sum(F.col("_w") * (1 - F.col("_y"))).alias("negatives"),
+        (F.sum(F.col("_w") * (F.col("_s") - F.col("_y")) ** 2) / F.sum("_w")).alias("brier"),
+        (-F.sum(F.col("_w") * (F.col("_y") * F.log(clipped) + (1 - F.col("_y")) * F.log(1 - clipped))) / F.sum("_w"))
+        .alias("log_loss"),
+    )
+    g = x.groupBy(*by, "_s").agg(F.sum(F.col("_w") * F.col("_y")).alias("pos"),
+                                 F.sum(F.col("_w") * (1 - F.col("_y"))).alias("neg"))
+    run = keyed_running_sum(g, by, [F.col("_s").desc()], {"pos_cum": F.col("pos"), "neg_cum": F.col("neg")},
+                            F.floor(-F.col("_s") * F.lit(1024.0)))
+    curve = run.groupBy(*by).agg(
+        F.sum(F.col("neg") * (F.col("pos_cum") - 0.5 * F.col("pos"))).alias("_auc_num"),
+        F.sum(F.when(F.col("pos") > 0, F.col("pos") * F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum")))).alias("_ap_num"),
+    )
+    out = basic.join(curve, by, "left")
+    auc = F.try_divide(F.col("_auc_num"), F.col("positives") * F.col("negatives"))
+    ap = F.try_divide(F.col("_ap_num"), F.col("positives"))
+    base = F.try_divide(F.col("positives"), F.col("positives") + F.col("negatives"))
+    return out.select(*by, "rows", "positives", "negatives", auc.alias("roc_auc"), ap.alias("average_precision"), "brier",
+                      "log_loss", F.try_divide(ap, base).alias("lift"))
