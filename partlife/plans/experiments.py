@@ -19,7 +19,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -63,32 +63,40 @@ def model_rows(ly, horizon: int = 30, policy: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Boosted-tree settings; ``early_stopping`` holds out the validation split as MLlib's validation set."""
+    """Boosted-tree settings of an experiment fit (production values by default)."""
 
     max_iter: int = 200
     max_depth: int = 4
     step_size: float = 0.03
     min_instances_per_node: int = 1
-    early_stopping: bool = False
-    validation_tol: float = 1e-4
     seed: int = 42
 
 
 def fit_boosted(rows: DataFrame, categorical: list[str], numeric: list[str], label: str, settings: BoostSettings):
-    """Class-balanced MLlib boosted trees on TRAIN (and VALIDATION as stopping set when early stopping)."""
+    """Class-balanced MLlib boosted trees on the TRAIN rows of ``rows``.
+
+    Returns the fitted pipeline and the tree count at which the weighted
+    validation log loss is lowest, which is where early stopping with
+    unlimited patience would have stopped.  MLlib's own early stopping
+    ends at the first tree that fails to improve, far too soon for a
+    small learning rate, so every fit grows all ``max_iter`` trees and the
+    loss curve is read afterwards in one pass over the validation rows.
+    """
     train = rows.where(F.col("split") == "TRAIN")
-    data = rows.where(F.col("split").isin("TRAIN", "VALIDATION")) if settings.early_stopping else train
     tot = train.agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label)).alias("_p"))
     w = F.when(F.col(label) == 1, F.col("_n") / (2.0 * F.col("_p"))).otherwise(F.col("_n") / (2.0 * (F.col("_n") - F.col("_p"))))
-    data = data.crossJoin(one_row(tot)).withColumn("weight", w.cast("double")).drop("_n", "_p")
-    data = data.withColumn("_is_validation", F.col("split") == "VALIDATION")
-    stopping = {"validationIndicatorCol": "_is_validation", "validationTol": settings.validation_tol} if settings.early_stopping else {}
+    data = rows.crossJoin(one_row(tot)).withColumn("weight", w.cast("double")).drop("_n", "_p")
+    fit_rows = data.where(F.col("split") == "TRAIN")
     gbt = GBTClassifier(
         featuresCol="features", labelCol=label, weightCol="weight", maxIter=settings.max_iter, maxDepth=settings.max_depth,
-        stepSize=settings.step_size, seed=settings.seed, maxBins=M.max_bins(train, categorical),
-        minInstancesPerNode=settings.min_instances_per_node, **stopping,
+        stepSize=settings.step_size, seed=settings.seed, maxBins=M.max_bins(fit_rows, categorical),
+        minInstancesPerNode=settings.min_instances_per_node,
     )
-    return Pipeline(stages=M.indexed_assembler(categorical, numeric) + [gbt]).fit(data)
+    model = Pipeline(stages=M.indexed_assembler(categorical, numeric) + [gbt]).fit(fit_rows)
+    val = PipelineModel(stages=model.stages[:-1]).transform(data.where(F.col("split") == "VALIDATION"))
+    losses = model.stages[-1].evaluateEachIteration(val)
+    best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1 if losses else None
+    return model, best
 
 
 def split_metrics(scored: DataFrame, label: str, score: str = "raw_score") -> dict[str, dict]:
@@ -375,7 +383,7 @@ def horizon_consistency(ly, failure_path: str, root: str, steps: int = 6) -> Dat
 # --------------------------------------------------------------------------- tuning and ablation
 
 TUNING_GRID = tuple(
-    BoostSettings(max_iter=300, max_depth=d, step_size=r, min_instances_per_node=leaf, early_stopping=True)
+    BoostSettings(max_depth=d, step_size=r, min_instances_per_node=leaf)
     for d in (3, 4) for r in (0.03, 0.05) for leaf in (10, 15)
 )
 
@@ -383,10 +391,11 @@ TUNING_GRID = tuple(
 def tune_model(ly, grid: tuple[BoostSettings, ...] = TUNING_GRID, parallelism: int = 4) -> DataFrame:
     """Pick boosted-tree depth, learning rate and leaf size by validation ROC-AUC.
 
-    Each setting trains on TRAIN with early stopping on VALIDATION (MLlib
-    stops when an added tree improves validation loss by less than the
-    tolerance).  MLlib trees have no L2 leaf penalty, so the grid's third
-    axis is the minimum rows per leaf, the leaf regularizer MLlib offers.
+    Each setting grows the production number of trees on TRAIN and is
+    judged on VALIDATION; ``best_trees`` is the tree count with the lowest
+    validation loss.  MLlib trees have no L2 leaf penalty, so the grid's
+    third axis is the minimum rows per leaf, the leaf regularizer MLlib
+    offers.
     """
     spark = ly.spark
     cats, nums = list(M.FAILURE_CATEGORICAL), list(M.FAILURE_NUMERIC)
@@ -394,15 +403,14 @@ def tune_model(ly, grid: tuple[BoostSettings, ...] = TUNING_GRID, parallelism: i
     val = rows.where(F.col("split") == "VALIDATION")
 
     def one(s: BoostSettings):
-        model = fit_boosted(rows, cats, nums, "label_30", s)
+        model, best = fit_boosted(rows, cats, nums, "label_30", s)
         m = binary_metrics(M.raw_score(model, val), "label_30", "raw_score").first()
-        return (s.max_depth, s.step_size, s.min_instances_per_node, int(model.stages[-1].getNumTrees), m["roc_auc"],
-                m["average_precision"])
+        return (s.max_depth, s.step_size, s.min_instances_per_node, best, m["roc_auc"], m["average_precision"])
 
     res = run_parallel([lambda s=s: one(s) for s in grid], parallelism)
     ranked = sorted(res, key=lambda r: (-(r[4] if r[4] is not None else -1.0), r[0], r[1], r[2]))
     out = [(i + 1, *r, i == 0) for i, r in enumerate(ranked)]
-    return spark.createDataFrame(out, "rank int, max_depth int, step_size double, min_rows_per_leaf int, trees int, "
+    return spark.createDataFrame(out, "rank int, max_depth int, step_size double, min_rows_per_leaf int, best_trees int, "
                                       "validation_roc_auc double, validation_average_precision double, chosen boolean")
 
 
@@ -439,8 +447,8 @@ def feature_ablation(ly, parallelism: int = 4, gain_points: float = 0.3) -> Data
     Groups A to E add model and age, failure history, activity and client
     (A-C is the 18-predictor baseline), location, then parent terminal.
     Fleet variants add the model fleet, then model with place or terminal
-    fleets, then all three.  Every fit uses the production boosting with
-    early stopping on VALIDATION.  ``gain_points`` is the change in average
+    fleets, then all three.  Every fit uses the production boosting;
+    ``best_trees`` is where validation loss is lowest.  ``gain_points`` is the change in average
     precision, in percentage points, over the comparison variant (validation
     for groups, test for fleet variants); ``counts`` marks gains above 0.3.
     """
@@ -472,14 +480,14 @@ def feature_ablation(ly, parallelism: int = 4, gain_points: float = 0.3) -> Data
         variants.append((name, "fleet", "C_activity_client", base_c, base_n + extra))
     used = sorted({c for v in variants for c in v[3] + v[4]})
     data = materialize(rows.select("cycle_id", "observation_on", "split", "label_30", *used))
-    settings = BoostSettings(early_stopping=True)
+    settings = BoostSettings()
 
     def one(v):
         name, kind, base, c, n = v
-        model = fit_boosted(data, c, n, "label_30", settings)
+        model, best = fit_boosted(data, c, n, "label_30", settings)
         m = split_metrics(M.raw_score(model, data.where(F.col("split") != "TRAIN")), "label_30")
         val, test = m.get("VALIDATION", {}), m.get("TEST", {})
-        return (name, kind, base, len(c) + len(n), int(model.stages[-1].getNumTrees), val.get("average_precision"),
+        return (name, kind, base, len(c) + len(n), best, val.get("average_precision"),
                 val.get("roc_auc"), test.get("average_precision"), test.get("roc_auc"))
 
     res = run_parallel([lambda v=v: one(v) for v in variants], parallelism)
@@ -496,7 +504,7 @@ def feature_ablation(ly, parallelism: int = 4, gain_points: float = 0.3) -> Data
             if r[pick] is not None and b[pick] is not None:
                 gain = 100.0 * (r[pick] - b[pick])
         out.append((*r, gain, gain is not None and gain > gain_points))
-    return spark.createDataFrame(out, "variant string, kind string, base_variant string, features int, trees int, "
+    return spark.createDataFrame(out, "variant string, kind string, base_variant string, features int, best_trees int, "
                                       "validation_average_precision double, validation_roc_auc double, "
                                       "test_average_precision double, test_roc_auc double, gain_points double, counts boolean")
 
