@@ -849,3 +849,20 @@ def backtest_death_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure, scrap and combined scores judged against death labels, with top-N hits and a bootstrap."""
     return experiments.backtest_death_risk(_layer(spark, source_dir), ensure_failure_model(spark, source_dir),
                                            ensure_scrap_model(spark, source_dir))
+
+
+# --------------------------------------------------------------------------- further reports
+
+def monthly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operational event totals per calendar month."""
+    return analytics.monthly_activity(_layer(spark, source_dir).timeline)
+
+
+def time_to_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, median and 90th percentile of days from install to failure, and failures within one day."""
+    return analytics.time_to_failure_summary(_layer(spark, source_dir).cycles)
+
+
+def score_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC and precision-recall points of the failure model's calibrated test scores, one per distinct score."""
+    return metrics_op.score_curves(_failure_test(spark, source_dir), "label_30", "score")

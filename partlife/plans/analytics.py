@@ -77,11 +77,17 @@ def time_to_failure(cycles: DataFrame, bin_days: int = 90, cap: int = 1800) -> D
 
 
 def time_to_failure_summary(cycles: DataFrame) -> DataFrame:
-    """Mean, median and p90 days to failure, and failures within one day."""
+    """Mean, median and p90 days to failure, and failures within one day.
+
+    The quantiles are Spark's approximate percentiles (relative rank error
+    1e-4), one bounded sketch per partition, so the summary never gathers
+    every failure time into one task.
+    """
     f = cycles.where((F.col("end_reason") == "FAILURE") & F.col("in_cohort"))
     return f.agg(
         F.count(F.lit(1)).alias("cycles"), F.avg("duration_days").alias("mean_days"),
-        F.percentile("duration_days", 0.5).alias("median_days"), F.percentile("duration_days", 0.9).alias("p90_days"),
+        F.percentile_approx("duration_days", 0.5, 10000).alias("median_days"),
+        F.percentile_approx("duration_days", 0.9, 10000).alias("p90_days"),
         F.count_if(F.col("duration_days") < 1).alias("within_one_day"),
     )
 
