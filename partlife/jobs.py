@@ -750,11 +750,19 @@ def landmark_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cox(spark: SparkSession, source_dir: str, strata: str | None = None):
-    d = _survival(spark, source_dir)
-    x, cols = survival.cox_design(d, d.where(F.col("split") == "TRAIN"))
-    names = [n for _, n in cols]
-    fit = survival.fit_cox(x.where(F.col("split") == "TRAIN"), [c for c, _ in cols], strata=strata)
-    return x, fit, names
+    """The Cox design and fit of one source, fitted once per session and shared by the survival jobs."""
+    from partlife.sources.store import materialize
+
+    ly = _layer(spark, source_dir)
+    key = ("cox", strata)
+    if key not in ly.memo:
+        d = _survival(spark, source_dir)
+        x, cols = survival.cox_design(d, d.where(F.col("split") == "TRAIN"))
+        x = materialize(x)
+        names = [n for _, n in cols]
+        fit = survival.fit_cox(x.where(F.col("split") == "TRAIN"), [c for c, _ in cols], strata=strata)
+        ly.memo[key] = (x, fit, names)
+    return ly.memo[key]
 
 
 def cox_regression(spark: SparkSession, source_dir: str, strata: str | None = None) -> DataFrame:

@@ -39,6 +39,8 @@ class AnalyticsLayer:
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings
+        # fitted results shared by several jobs of this layer (for example the Cox fit)
+        self.memo: dict = {}
 
     # ------------------------------------------------------------------ sources
     @cached_property

@@ -28,6 +28,7 @@ from partlife.operators.joins import one_row
 from partlife.operators.metrics import binary_metrics
 from partlife.operators.prefix import global_prefix_sum
 from partlife.plans import features as FT
+from partlife.sources.store import materialize
 
 FAILURE_CATEGORICAL = list(FT.BASELINE_CATEGORICAL)
 FAILURE_NUMERIC = list(FT.BASELINE_NUMERIC) + list(FT.FLEET_PREDICTORS)
@@ -391,12 +392,18 @@ def train_scrap_model(ly, path: str, folds: int = 5, n_trees: int = 500) -> Data
     save_frame(kt, os.path.join(path, "known_types"))
     kt = spark.read.parquet(os.path.join(path, "known_types"))
     data = scrap_features(rows, kt)
-    train = stratified_folds(data.where(F.col("split") == "TRAIN"), folds)
-    oof = None
-    for k in range(folds):
+    train = materialize(stratified_folds(data.where(F.col("split") == "TRAIN"), folds))
+    from partlife.plans.experiments import run_parallel
+
+    def fold_scores(k: int) -> DataFrame:
         fit = _scrap_estimators(train.where(F.col("fold") != k), n_trees, s.seed)
-        part = ensemble_score(fit, train.where(F.col("fold") == k))
-        oof = part if oof is None else oof.unionByName(part)
+        return ensemble_score(fit, train.where(F.col("fold") == k))
+
+    # the folds are independent fits; their small MLlib jobs share the executors
+    parts = run_parallel([lambda k=k: fold_scores(k) for k in range(folds)], folds)
+    oof = parts[0]
+    for part in parts[1:]:
+        oof = oof.unionByName(part)
     save_frame(oof.select("journey_id", "unit", "onset_on", "label", "raw_score", "fold"), os.path.join(path, "oof"))
     oof = spark.read.parquet(os.path.join(path, "oof"))
     cal = platt(oof)
