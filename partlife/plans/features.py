@@ -126,8 +126,14 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) ->
 
     ``probes`` holds ``unit``, ``cycle_id``, ``observation_on`` and the
     ``carry`` columns, which are passed through.  ``events`` comes from
-    :func:`timeline_event_flags`.
+    :func:`timeline_event_flags`.  Only the probe keys go through the
+    per-unit sort (five probe rows per snapshot, one per look-back); the
+    carried columns are joined back once on the keys afterwards.
     """
+    keys = ["unit", "cycle_id", "observation_on"]
+    passthrough = probes.select(*keys, *carry)
+    probes = probes.select(*keys)
+    carry = []
     flags = ["f_failure", "f_corrective", "f_relocation", "f_preventive", "f_repair", "f_repaired", "f_first_place"]
     ev = events.select(
         "unit", "created_on", F.col("journey_id").alias("_jid"), F.lit(0).alias("_kind"),
@@ -199,7 +205,8 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) ->
     long_cols = [c for c in HISTORY_COLUMNS if not c.startswith(("days_", "last_"))]
     for c in long_cols:
         g = g.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    return g.drop("_t_last", "_t_failure", "_t_corrective", "_t_move", "_last_ev")
+    g = g.drop("_t_last", "_t_failure", "_t_corrective", "_t_move", "_last_ev")
+    return passthrough.join(g, keys, "left")
 
 
 # --------------------------------------------------------------------------- support and fleet
