@@ -497,8 +497,10 @@ def load_source_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     """Read every raw table with its declared schema, store it as typed Parquet, report counts.
 
     An absent table is reported (``missing``) instead of failing the job.
+    The stored folder uses the raw layout (``<table>.parquet``), so it can
+    itself be passed to every job as a source folder.
     """
-    from partlife.sources.tables import SCHEMAS, source_exists
+    from partlife.sources.tables import SCHEMAS, source_exists, table_path
 
     out_dir = out_dir or report_dir(spark, "sources")
     rows = []
@@ -506,7 +508,7 @@ def load_source_tables(spark: SparkSession, source_dir: str, out_dir: str | None
         if not source_exists(spark, source_dir, name):
             rows.append((name, 0, 0, True))
             continue
-        stored = store.write_table(read_source(spark, source_dir, name), f"{out_dir}/{name}")
+        stored = store.write_table(read_source(spark, source_dir, name), table_path(out_dir, name))
         rows.append((name, stored.count(), len(stored.columns), False))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, columns_read int, missing boolean")
 

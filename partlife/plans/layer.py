@@ -34,6 +34,18 @@ def layer(spark: SparkSession, source_dir: str, settings: Settings | None = None
     return found
 
 
+def forget(spark: SparkSession, source_dir: str) -> None:
+    """Drop the memoized layers of ``source_dir`` so the next job rebuilds them from the current files."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _LAYERS if k[0] == app and k[1] == source_dir]:
+        found = _LAYERS.pop(key)
+        for name in ("enriched", "candidates", "onsets", "classified", "timeline", "data_end", "cycles", "flow", "outcomes",
+                     "snapshots", "event_flags", "features", "challenger", "current"):
+            cached = found.__dict__.get(name)
+            if cached is not None:
+                cached.unpersist()
+
+
 class AnalyticsLayer:
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings):
         self.spark = spark
