@@ -229,3 +229,31 @@ def test_month_starts():
     got = experiments.month_starts(dt.datetime(2025, 4, 1), dt.datetime(2026, 1, 1))
     assert got[0] == dt.datetime(2025, 5, 1) and got[-1] == dt.datetime(2025, 12, 1) and len(got) == 8
     assert experiments.month_starts(dt.datetime(2025, 12, 15), dt.datetime(2026, 1, 1)) == []
+
+
+def test_keyed_fleet_matches_counting(spark):
+    """Fleet size at t counts installs before t minus ends before t; failures count ends in [t - 90 days, t)."""
+    base = dt.datetime(2024, 1, 1)
+    day = dt.timedelta(days=1)
+    cycles = [
+        ("P1", base, base + 40 * day, "FAILURE", True),
+        ("P1", base + 10 * day, base + 200 * day, "FAILURE", True),
+        ("P1", base + 10 * day, base + 50 * day, "REINSTALL", True),
+        ("P1", base + 5 * day, base + 45 * day, "FAILURE", False),  # outside the cohort: never counted
+        ("P2", base + 50 * day, base + 60 * day, "FAILURE", True),
+        (None, base, base + 30 * day, "FAILURE", True),  # a NULL key is its own group
+    ]
+    cdf = spark.createDataFrame(cycles, "place string, installed_on timestamp_ntz, cycle_end timestamp_ntz, "
+                                        "end_reason string, in_cohort boolean").withColumn("model", F.lit("M"))
+    probes = [("P1", base + 40 * day), ("P1", base + 41 * day), ("P1", base + 130 * day), ("P2", base + 55 * day),
+              (None, base + 31 * day), ("P3", base + 31 * day)]
+    rows = spark.createDataFrame(probes, "place string, observation_on timestamp_ntz")
+    got = {(r["place"], r["observation_on"]): r for r in experiments.attach_keyed_fleet(rows, cdf, "place", "f").collect()}
+    for key, t in probes:
+        mine = [c for c in cycles if c[0] == key and c[4]]
+        size = sum(1 for c in mine if c[1] < t) - sum(1 for c in mine if c[2] < t)
+        fails = sum(1 for c in mine if c[3] == "FAILURE" and t - 90 * day <= c[2] < t)
+        r = got[(key, t)]
+        assert r["f_log_size"] == pytest.approx(math.log1p(size))
+        assert r["f_log_failures"] == pytest.approx(math.log1p(fails))
+        assert r["f_rate"] == pytest.approx(fails / max(size, 1))
