@@ -786,8 +786,8 @@ def aft_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     aft = survival.aft_fit(x.where(F.col("split") == "TRAIN"), cols)
     scored = survival.aft_predict(aft, x, cols).withColumn("aft_risk", -F.col("prediction"))
     scored = survival.partial_hazard(scored, fit, "cox_risk")
-    a = survival.concordance_index(scored, "aft_risk", by="split", max_levels=4096).withColumnRenamed("c_index", "aft_c_index")
-    c = survival.concordance_index(scored, "cox_risk", by="split", max_levels=4096).select(
+    a = survival.concordance_index(scored, "aft_risk", by="split").withColumnRenamed("c_index", "aft_c_index")
+    c = survival.concordance_index(scored, "cox_risk", by="split").select(
         "split", F.col("c_index").alias("cox_c_index"))
     return a.join(c, "split").select("split", "comparable_pairs", "aft_c_index", "cox_c_index",
                                      F.lit(float(aft.scale)).alias("weibull_scale"))
