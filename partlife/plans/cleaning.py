@@ -8,6 +8,8 @@ back, so its cost does not grow with the number of journey rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,13 +114,38 @@ def fuzzy_key(col: Column, abbr: Column) -> Column:
     return expand_tokens(match_key_base(col), abbr)
 
 
-def fuzzy_match(values: DataFrame, names: DataFrame, abbreviations: DataFrame, settings: Settings) -> DataFrame:
+def _ranked_names(vk: Column, names: Column) -> Column:
+    """Names ranked best first by edit-distance similarity to ``vk`` (ties by name)."""
+    return F.array_sort(
+        F.transform(
+            names,
+            lambda x: F.struct(
+                (
+                    -F.round(
+                        F.lit(1).cast("decimal(10,0)")
+                        - F.levenshtein(vk, x["nk"]).cast("decimal(10,0)")
+                        / F.greatest(F.length(vk), F.length(x["nk"])).cast("decimal(10,0)"),
+                        4,
+                    ).cast("decimal(5,4)")
+                ).alias("neg"),
+                x["name"].alias("name"),
+            ),
+        )
+    )
+
+
+def fuzzy_match(values: DataFrame, names: DataFrame, abbreviations: DataFrame, settings: Settings,
+                names_per_chunk: int = 5000) -> DataFrame:
     """Best master name for each value by edit-distance similarity of match keys.
 
     ``values`` has one column ``source_value``; ``names`` one column ``name``.
-    The master name list is bounded (a master table), so it is packed into a
-    single broadcast row and every value is scored against it with the
-    built-in ``levenshtein`` inside one projection: no pair table is built.
+    Master names are hashed into chunks of about ``names_per_chunk`` names,
+    each packed into one array row.  One chunk (a checked size) is broadcast
+    and every value is scored against it in a single projection; with more,
+    each value meets each chunk through a shuffled equi-join, keeps its two
+    best names per chunk, and the per-chunk winners are merged per value.
+    Either way the best and runner-up over all names are exact and no pair
+    table is built.
     """
     abbr_row = F.broadcast(abbreviations)
     name_keys = (
@@ -126,30 +153,22 @@ def fuzzy_match(values: DataFrame, names: DataFrame, abbreviations: DataFrame, s
         .crossJoin(abbr_row)
         .select("name", fuzzy_key(F.col("name"), F.col("abbr")).alias("nk"))
         .where(F.col("nk").isNotNull())
-        .agg(F.collect_list(F.struct("name", "nk")).alias("names"))
     )
+    n_chunks = max(1, math.ceil(name_keys.count() / names_per_chunk))
     vals = values.select("source_value").distinct().crossJoin(abbr_row)
     vals = vals.select("source_value", fuzzy_key(F.col("source_value"), F.col("abbr")).alias("vk"))
-    scored = vals.crossJoin(F.broadcast(name_keys)).select(
-        "source_value",
-        "vk",
-        F.array_sort(
-            F.transform(
-                "names",
-                lambda x: F.struct(
-                    (
-                        -F.round(
-                            F.lit(1).cast("decimal(10,0)")
-                            - F.levenshtein(F.col("vk"), x["nk"]).cast("decimal(10,0)")
-                            / F.greatest(F.length(F.col("vk")), F.length(x["nk"])).cast("decimal(10,0)"),
-                            4,
-                        ).cast("decimal(5,4)")
-                    ).alias("neg"),
-                    x["name"].alias("name"),
-                ),
-            )
-        ).alias("ranked"),
-    )
+    if n_chunks == 1:
+        packed = name_keys.agg(F.collect_list(F.struct("name", "nk")).alias("names"))
+        scored = vals.crossJoin(F.broadcast(packed)).select(
+            "source_value", "vk", _ranked_names(F.col("vk"), F.col("names")).alias("ranked"))
+    else:
+        packed = name_keys.groupBy(F.pmod(F.xxhash64("name"), F.lit(n_chunks)).alias("chunk")).agg(
+            F.collect_list(F.struct("name", "nk")).alias("names"))
+        spread = vals.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)).cast("array<bigint>")))
+        top = spread.join(packed, "chunk").select(
+            "source_value", "vk", F.slice(_ranked_names(F.col("vk"), F.col("names")), 1, 2).alias("top"))
+        scored = top.groupBy("source_value", "vk").agg(
+            F.array_sort(F.flatten(F.collect_list("top"))).alias("ranked"))
     best = F.element_at("ranked", 1)
     second = F.try_element_at("ranked", F.lit(2))
     has_key = F.col("vk").isNotNull() & (F.size("ranked") > 0)

@@ -277,3 +277,44 @@ def test_keyed_fleet_matches_counting(spark):
         assert r["f_log_size"] == pytest.approx(math.log1p(size))
         assert r["f_log_failures"] == pytest.approx(math.log1p(fails))
         assert r["f_rate"] == pytest.approx(fails / max(size, 1))
+
+
+def _edit_distance(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+@pytest.mark.parametrize("names_per_chunk", [5000, 2])
+def test_fuzzy_match_best_and_runner_up(spark, names_per_chunk):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from partlife.config import Settings
+    from partlife.plans.cleaning import fuzzy_key, fuzzy_match
+
+    # made-up master names and free-text values, with near ties and a value without letters
+    names = ["PRINTER UNIT A", "PRINTER UNIT B", "CARD READER", "CARD READERS", "PIN PAD", "KEYBOARD", "MODEM 3G"]
+    values = ["PRINTER UNT A", "CARD REDER", "PINPAD", "MODEM", "ZZZ", "PRINTER UNIT C", "-"]
+    abbr = spark.createDataFrame([({},)], "abbr map<string,string>")
+    nd = spark.createDataFrame([(n,) for n in names], "name string")
+    vd = spark.createDataFrame([(v,) for v in values], "source_value string")
+    got = {r["source_value"]: r for r in fuzzy_match(vd, nd, abbr, Settings(), names_per_chunk=names_per_chunk).collect()}
+    keys = {r["t"]: r["k"] for r in spark.createDataFrame([(t,) for t in names + values], "t string")
+            .crossJoin(abbr).select("t", fuzzy_key(F.col("t"), F.col("abbr")).alias("k")).collect()}
+    for v in values:
+        vk = keys[v]
+        if vk is None:
+            assert got[v]["candidate_name"] is None
+            continue
+        sims = sorted(
+            (-(1 - Decimal(_edit_distance(vk, keys[n])) / Decimal(max(len(vk), len(keys[n])))).quantize(
+                Decimal("0.0001"), ROUND_HALF_UP), n)
+            for n in names if keys[n] is not None
+        )
+        assert got[v]["candidate_name"] == sims[0][1]
+        assert got[v]["score"] == -sims[0][0]
+        assert got[v]["margin"] == -sims[0][0] + sims[1][0]
