@@ -218,8 +218,8 @@ def resolve_values(
     )
     distinct_v = values.select("v").where(F.col("v").isNotNull()).distinct()
     base = (
-        distinct_v.join(F.broadcast(lookup), distinct_v["v"] == lookup["lookup_key"], "left")
-        .join(F.broadcast(aliases), distinct_v["v"] == aliases["source_clean"], "left")
+        distinct_v.join(lookup, distinct_v["v"] == lookup["lookup_key"], "left")
+        .join(aliases, distinct_v["v"] == aliases["source_clean"], "left")
     )
     unresolved = base.where(F.col("lookup_key").isNull() & F.col("source_clean").isNull()).select(
         F.col("v").alias("source_value")
@@ -228,7 +228,7 @@ def resolve_values(
     fz = fuzzy_match(unresolved, names, abbreviation_map(text_mapping), settings)
     by_name = lookup.select(F.col("lookup_key").alias("fz_key"), F.col("canonical_code").alias("fz_code"),
                             F.col("canonical_name").alias("fz_name"))
-    fz = fz.join(F.broadcast(by_name), fz["candidate_name"] == by_name["fz_key"], "left")
+    fz = fz.join(by_name, fz["candidate_name"] == by_name["fz_key"], "left")
     res = base.join(fz, base["v"] == fz["source_value"], "left")
     method = (
         F.when(F.col("lookup_key").isNotNull() & ~F.col("ambiguous"), F.lit("EXACT"))
@@ -271,7 +271,7 @@ def unmatched_values(values: DataFrame, master: DataFrame, code_col: str, name_c
     lookup = master_lookup(master, code_col, name_col).select(F.col("lookup_key").alias("v"))
     aliases = active_mappings(text_mapping, alias_table).select(F.col("source_clean").alias("v"))
     d = values.select("v").where(F.col("v").isNotNull()).distinct()
-    return d.join(F.broadcast(lookup), "v", "left_anti").join(F.broadcast(aliases), "v", "left_anti")
+    return d.join(lookup, "v", "left_anti").join(aliases, "v", "left_anti")
 
 
 def canonicalize(rows: DataFrame, resolution: DataFrame, prefix: str) -> DataFrame:
@@ -319,7 +319,7 @@ def work_order_context(orders: DataFrame, work_types: DataFrame) -> DataFrame:
         F.max_by(F.struct("wo_id", "wt_clean", "current_status", "location"), order_key).alias("r")
     ).select("wo_code", "r.*")
     wt = work_type_lookup(work_types)
-    cur = cur.join(F.broadcast(wt), cur["wt_clean"] == wt["k"], "left")
+    cur = cur.join(wt, cur["wt_clean"] == wt["k"], "left")
     return cur.select(
         "wo_code",
         "wo_id",

@@ -18,6 +18,7 @@ from partlife.functions.hazard import failure_window, hazard_chain, reliability_
 from partlife.functions.timecols import days_between, plus_days
 from partlife.operators.metrics import binary_metrics, precision_recall_at_k as pr_at_k
 from partlife.operators.prefix import global_rank
+from partlife.operators.quantiles import exact_percentiles
 from partlife.plans import models
 
 REPORT_DAYS = (7, 14, 30, 60, 90, 120, 150, 180)
@@ -51,7 +52,7 @@ def failure_test_scores(spark: SparkSession, failure_path: str) -> DataFrame:
 
 def calibration_curve(scored: DataFrame, score: str = "score", label: str = "label_30", bins: int = 10) -> DataFrame:
     """Mean prediction and observed rate per exact-quantile bin of the scores."""
-    edges = scored.agg(F.percentile(score, [i / bins for i in range(1, bins)]).alias("_e"))
+    edges = exact_percentiles(scored, score, [i / bins for i in range(1, bins)], "_e")
     x = scored.crossJoin(F.broadcast(edges))
     b = (F.lit(1) + F.size(F.filter(F.array_distinct("_e"), lambda e: F.col(score) > e))).cast("int")
     return x.groupBy(b.alias("bin")).agg(

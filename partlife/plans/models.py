@@ -27,6 +27,7 @@ from partlife.functions.timecols import log1p_nonneg, plus_days
 from partlife.operators.joins import one_row
 from partlife.operators.metrics import binary_metrics
 from partlife.operators.prefix import global_prefix_sum
+from partlife.operators.quantiles import exact_percentiles
 from partlife.plans import features as FT
 from partlife.sources.store import materialize
 
@@ -124,8 +125,8 @@ def quantile_cutoffs(scores: DataFrame, score: str, time_col: str, capacity: int
 
     def cut(cap: int) -> float:
         share = min(cap / monthly, 1.0) if monthly > 0 else 1.0
-        q = scores.agg(F.percentile(score, 1.0 - share).alias("q")).first()["q"]
-        return float(q) if q is not None else 1.0
+        q = exact_percentiles(scores, score, [1.0 - share], "q").first()["q"]
+        return float(q[0]) if q is not None else 1.0
 
     return cut(capacity), cut(capacity * multiplier)
 
@@ -308,7 +309,7 @@ def scrap_episodes(ly) -> DataFrame:
 def scrap_features(episodes: DataFrame, known_types: DataFrame) -> DataFrame:
     """The seven scrap predictors; types outside ``known_types`` (and NULL) become LOW_SUPPORT."""
     kt = known_types.select(F.col("item_type").alias("_kt"))
-    x = episodes.join(F.broadcast(kt), episodes["item_type"] == kt["_kt"], "left")
+    x = episodes.join(kt, episodes["item_type"] == kt["_kt"], "left")
     return x.select(
         "*",
         F.when(F.col("_kt").isNotNull(), F.col("item_type")).otherwise(F.lit(C.LOW_SUPPORT)).alias("item_type_category"),

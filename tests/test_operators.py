@@ -318,3 +318,19 @@ def test_fuzzy_match_best_and_runner_up(spark, names_per_chunk):
         assert got[v]["candidate_name"] == sims[0][1]
         assert got[v]["score"] == -sims[0][0]
         assert got[v]["margin"] == -sims[0][0] + sims[1][0]
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 57])
+def test_exact_percentiles_match_spark_percentile(spark, n):
+    from partlife.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(n)
+    vals = [float(v) for v in np.round(rng.random(n), 2)] + [None]  # ties and a NULL
+    df = spark.createDataFrame([(v,) for v in vals], "s double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0]
+    got = exact_percentiles(df, "s", probs, "q").first()["q"]
+    want = df.agg(F.percentile("s", probs).alias("q")).first()["q"]
+    if n == 0:
+        assert got is None
+    else:
+        assert got == pytest.approx(want, abs=1e-12)
