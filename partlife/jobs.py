@@ -259,16 +259,20 @@ def hash_sample(spark: SparkSession, source_dir: str, rate: float = 0.1, keep_po
 
 # --------------------------------------------------------------------------- analytics
 
-def failure_rate_by(spark: SparkSession, source_dir: str, min_positives: int = 10, min_units: int = 20) -> DataFrame:
-    """Thirty-day positive rate of eligible snapshots by part model, with support thresholds."""
-    f = _layer(spark, source_dir).snapshots.where(F.col("eligible_30"))
-    g = f.groupBy("model").agg(
-        F.count(F.lit(1)).alias("snapshots"),
-        F.sum("label_30").cast("long").alias("positives"),
-        F.count_distinct("unit").alias("units"),
-    )
-    g = g.where((F.col("positives") >= min_positives) & (F.col("units") >= min_units))
-    return g.withColumn("rate", F.col("positives") / F.col("snapshots"))
+def failure_rate_by(spark: SparkSession, source_dir: str, key: str = "model", min_positives: int = 10,
+                    min_units: int | None = None) -> DataFrame:
+    """Thirty-day positive rate of eligible snapshots by part model (or year, place, client), with support thresholds.
+
+    Places need 50 distinct units by default, the other keys 20.
+    """
+    column = analytics.RATE_KEYS[key]
+    units = min_units if min_units is not None else (50 if column == "place_code" else 20)
+    return analytics.failure_rate_by(_layer(spark, source_dir).snapshots, column, min_positives, units)
+
+
+def failure_rate_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty-day positive rate of eligible snapshots by installed place, for places with 50 or more units."""
+    return failure_rate_by(spark, source_dir, key="place")
 
 
 def activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -462,3 +462,18 @@ def fleet_snapshot(ly) -> DataFrame:
         F.coalesce("rate", F.lit(0.0)).alias("rate"), "data_end",
         F.coalesce("fleet_failures", F.lit(0)).alias("failures"), F.coalesce("fleet_size", F.lit(0)).alias("size"),
     )
+
+
+# keys of the positive-rate report: argument name to snapshot column
+RATE_KEYS = {"model": "model", "year": "year", "place": "place_code", "location": "place_code", "client": "client_code"}
+
+
+def failure_rate_by(snapshots: DataFrame, key: str, min_positives: int, min_units: int) -> DataFrame:
+    """Positive rate of eligible 30-day snapshots per ``key`` value with enough positives and distinct units."""
+    g = snapshots.where(F.col("eligible_30")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("label_30").cast("long").alias("positives"),
+        F.count_distinct("unit").alias("units"),
+    )
+    g = g.where((F.col("positives") >= min_positives) & (F.col("units") >= min_units))
+    return g.withColumn("rate", F.col("positives") / F.col("snapshots"))

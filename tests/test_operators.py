@@ -334,3 +334,28 @@ def test_exact_percentiles_match_spark_percentile(spark, n):
         assert got is None
     else:
         assert got == pytest.approx(want, abs=1e-12)
+
+
+@pytest.mark.parametrize("min_units", [1, 3])
+def test_failure_rate_by_matches_counting(spark, min_units):
+    from partlife.plans.analytics import failure_rate_by
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        place = [None, "P1", "P2", "P3"][int(rng.integers(0, 4))]  # NULL places form their own group
+        rows.append((place, f"U{int(rng.integers(0, 12))}", bool(rng.random() < 0.8), int(rng.random() < 0.2)))
+    rows += rows[:20]  # repeated snapshots
+    df = spark.createDataFrame(rows, "place_code string, unit string, eligible_30 boolean, label_30 int")
+    got = {r["place_code"]: r for r in failure_rate_by(df, "place_code", 2, min_units).collect()}
+    want = {}
+    for p in {r[0] for r in rows}:
+        e = [r for r in rows if r[0] == p and r[2]]
+        pos = sum(r[3] for r in e)
+        units = len({r[1] for r in e})
+        if e and pos >= 2 and units >= min_units:
+            want[p] = (len(e), pos, units, pos / len(e))
+    assert set(got) == set(want)
+    for p, (n, pos, units, rate) in want.items():
+        assert (got[p]["snapshots"], got[p]["positives"], got[p]["units"]) == (n, pos, units)
+        assert got[p]["rate"] == pytest.approx(rate)
