@@ -19,6 +19,7 @@ from partlife.functions.timecols import days_between, iso_weekday, plus_days
 from partlife.operators.joins import one_row
 from partlife.operators.prefix import keyed_running_sum
 from partlife.plans import features as FT
+from partlife.sources.store import materialize
 
 Z95 = 1.96
 
@@ -305,42 +306,69 @@ def population_stability(reference: DataFrame, current: DataFrame, cols: list[st
     return psi.withColumn("band", band)
 
 
-def average_ranks(df: DataFrame, col: str) -> DataFrame:
-    """Average rank (ties share the mean position) of each distinct non-NULL value of ``col``.
+def _pair_ranks(crosstab: DataFrame, side: str) -> DataFrame:
+    """Average rank of each distinct value of one side of a pair, from the pair's cross-tab counts.
 
     Counts per value are prefix-summed with a skew-safe keyed running sum, so
     a feature with millions of distinct values never lands in one task.
     """
-    v = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("_n"))
-    v = v.withColumn("_k", F.lit(col))
-    run = keyed_running_sum(v, ["_k"], [F.col("value")], {"_cum": F.col("_n")}, F.floor(F.col("value") * 1000))
-    return run.select(F.col("value").alias(col), (F.col("_cum") - (F.col("_n") - 1) / 2.0).alias(f"_rank_{col}"))
+    v = crosstab.groupBy("pair", side).agg(F.sum("n").alias("_n"))
+    run = keyed_running_sum(v, ["pair"], [F.col(side)], {"_cum": F.col("_n")}, F.floor(F.col(side) * 1000))
+    return run.select("pair", side, (F.col("_cum") - (F.col("_n") - 1) / 2.0).alias(f"r_{side}"))
 
 
 def feature_correlation(train: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson and Spearman correlation of every pair of non-constant numeric features."""
+    """Pearson and Spearman correlation of every pair of non-constant numeric features.
+
+    Each pair uses the rows where both features are non-NULL, and Spearman
+    ranks (ties share their mean position) are taken within those rows.  Rows
+    are folded into one cross-tab of (pair, value a, value b) counts with
+    map-side aggregation; ranks come from its marginals and both
+    correlations from centered sums weighted by the counts, so no row is
+    joined back and a value repeated on most rows is just one count.
+    """
     stats = train.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
     keep = [c for c in cols if stats[c] is not None and stats[c] > 0]
-    base = train.select(*[F.col(c).cast("double").alias(c) for c in keep])
-    x = base
-    for c in keep:
-        x = x.join(average_ranks(base, c), c, "left")
     pairs = [(a, b) for i, a in enumerate(keep) for b in keep[i + 1:]]
-    aggs = []
-    for a, b in pairs:
-        aggs.append(F.corr(a, b).alias(f"p|{a}|{b}"))
-        aggs.append(F.corr(f"_rank_{a}", f"_rank_{b}").alias(f"s|{a}|{b}"))
+    spark = train.sparkSession
     if not pairs:
-        return train.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "feature_a string, feature_b string, pearson double, spearman double, redundant boolean, near_duplicate boolean")
-    row = x.agg(*aggs)
-    stacked = row.select(F.explode(F.array(*[
-        F.struct(F.lit(min(a, b)).alias("feature_a"), F.lit(max(a, b)).alias("feature_b"),
-                 F.col(f"`p|{a}|{b}`").alias("pearson"), F.col(f"`s|{a}|{b}`").alias("spearman"))
-        for a, b in pairs])).alias("r")).select("r.*")
-    return stacked.withColumns({
-        "redundant": F.abs(F.col("spearman")) >= 0.80,
-        "near_duplicate": F.abs(F.col("spearman")) >= 0.95,
+    long = train.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"))
+        for i, (a, b) in enumerate(pairs)])).alias("r")).select("r.*")
+    crosstab = materialize(long.where(F.col("va").isNotNull() & F.col("vb").isNotNull())
+                           .groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("n")))
+    # one row per pair (a bounded list of names): totals and means
+    tot = crosstab.groupBy("pair").agg(
+        F.sum("n").alias("_N"),
+        (F.sum(F.col("n") * F.col("va")) / F.sum("n")).alias("_ma"),
+        (F.sum(F.col("n") * F.col("vb")) / F.sum("n")).alias("_mb"),
+    )
+    x = (crosstab.join(_pair_ranks(crosstab, "va"), ["pair", "va"]).join(_pair_ranks(crosstab, "vb"), ["pair", "vb"])
+         .join(F.broadcast(tot), "pair"))
+    mr = (F.col("_N") + 1) / 2.0  # mean of average ranks over N rows
+    da, db = F.col("va") - F.col("_ma"), F.col("vb") - F.col("_mb")
+    ra, rb = F.col("r_va") - mr, F.col("r_vb") - mr
+    sums = x.groupBy("pair").agg(
+        F.first("_N").alias("_N"),
+        F.sum(F.col("n") * da * db).alias("_sab"), F.sum(F.col("n") * da * da).alias("_saa"), F.sum(F.col("n") * db * db).alias("_sbb"),
+        F.sum(F.col("n") * ra * rb).alias("_rab"), F.sum(F.col("n") * ra * ra).alias("_raa"), F.sum(F.col("n") * rb * rb).alias("_rbb"),
+    )
+
+    def corr(sab: str, saa: str, sbb: str) -> Column:
+        den = F.sqrt(F.col(saa) * F.col(sbb))
+        return (F.when(F.col("_N").isNull(), F.lit(None).cast("double"))
+                .when((F.col("_N") < 2) | (den == 0), F.lit(float("nan")))
+                .otherwise(F.col(sab) / den))
+
+    names = spark.createDataFrame([(i, min(a, b), max(a, b)) for i, (a, b) in enumerate(pairs)],
+                                  "pair int, feature_a string, feature_b string")
+    out = names.join(sums, "pair", "left").select(
+        "feature_a", "feature_b", corr("_sab", "_saa", "_sbb").alias("pearson"), corr("_rab", "_raa", "_rbb").alias("spearman"))
+    return out.withColumns({
+        "redundant": ~F.isnan("spearman") & (F.abs(F.col("spearman")) >= 0.80),
+        "near_duplicate": ~F.isnan("spearman") & (F.abs(F.col("spearman")) >= 0.95),
     })
 
 

@@ -359,3 +359,29 @@ def test_failure_rate_by_matches_counting(spark, min_units):
     for p, (n, pos, units, rate) in want.items():
         assert (got[p]["snapshots"], got[p]["positives"], got[p]["units"]) == (n, pos, units)
         assert got[p]["rate"] == pytest.approx(rate)
+
+
+def test_feature_correlation_matches_pairwise_complete_pandas(spark):
+    import pandas as pd
+
+    from partlife.plans.analytics import feature_correlation
+
+    rng = np.random.default_rng(3)
+    n = 200
+    a = rng.integers(0, 6, n).astype(float)  # many ties
+    b = a * 0.5 + rng.random(n)
+    c = np.where(rng.random(n) < 0.6, 0.0, rng.random(n))  # one value on most rows
+    d = rng.random(n)
+    b[rng.random(n) < 0.2] = np.nan  # NULLs, so each pair uses its own rows
+    d[rng.random(n) < 0.3] = np.nan
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c, "d": d, "k": np.ones(n)})  # k is constant and left out
+    rows = [tuple(None if (isinstance(v, float) and math.isnan(v)) else float(v) for v in r) for r in pdf.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, k double")
+    got = {(r["feature_a"], r["feature_b"]): r for r in feature_correlation(df, ["a", "b", "c", "d", "k"]).collect()}
+    assert len(got) == 6
+    pe = pdf[["a", "b", "c", "d"]].corr(method="pearson")
+    sp = pdf[["a", "b", "c", "d"]].corr(method="spearman")
+    for (x, y), r in got.items():
+        assert r["pearson"] == pytest.approx(pe.loc[x, y], abs=1e-12)
+        assert r["spearman"] == pytest.approx(sp.loc[x, y], abs=1e-12)
+        assert r["redundant"] == (abs(sp.loc[x, y]) >= 0.80)
