@@ -834,6 +834,13 @@ def horizon_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return experiments.horizon_consistency(_layer(spark, source_dir), f_path, root)
 
 
+def risk_report_horizons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet risk at 30, 90 and 180 days from chained 30-day hazards next to the direct 90/180-day models."""
+    f_path = ensure_failure_model(spark, source_dir)
+    root = ensure_horizon_models(spark, source_dir)
+    return experiments.risk_report_horizons(_layer(spark, source_dir), f_path, root)
+
+
 def tune_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Boosted-tree depth, learning rate and leaf size chosen among eight settings by validation ROC-AUC."""
     return experiments.tune_model(_layer(spark, source_dir))

@@ -336,6 +336,40 @@ def train_horizon_models(ly, root: str, horizons: tuple[int, ...] = (90, 180), p
     return out
 
 
+def risk_report_horizons(ly, failure_path: str, root: str, steps: int = 6) -> DataFrame:
+    """Fleet risk at 30, 90 and 180 days: chained from the 30-day model next to the direct horizon models.
+
+    Every open installed part is scored as in the fleet risk list: the
+    current state is projected ``steps`` months ahead and the calibrated
+    30-day hazards are chained.  The stored 90- and 180-day models score the
+    same current state directly, so the two ways of reaching a longer horizon
+    can be compared unit by unit.
+    """
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.regression import IsotonicRegressionModel
+
+    spark = ly.spark
+    model30, cal30, support, meta = M.load_failure_state(spark, failure_path)
+    cur = M.current_failure_features(ly, support, M.usable_fleet(ly, failure_path))
+    proj = materialize(M.project_features(cur, steps, ly.settings.step_days, ly.settings.min_support))
+    haz = M.calibrate(cal30, M.raw_score(model30, proj))
+    key = ["unit", "cycle_id"]
+    chained = haz.groupBy(*key, "data_end").agg(F.sort_array(F.collect_list(F.struct("step", "score"))).alias("_h"))
+    chained = chained.withColumn("_hz", F.transform("_h", lambda x: x["score"])).select(
+        *key, F.col("data_end").alias("as_of"),
+        *[F.round(hazard_chain(F.col("_hz"), d), 4).alias(f"chained_{d}") for d in (30, 90, 180)])
+    now = proj.where(F.col("step") == 0)
+    out = chained
+    for h in (90, 180):
+        path = horizon_model_path(root, h)
+        mh = PipelineModel.load(os.path.join(path, "model"))
+        ch = IsotonicRegressionModel.load(os.path.join(path, "calibrator"))
+        direct = M.calibrate(ch, M.raw_score(mh, now), out=f"direct_{h}").select(*key, F.round(f"direct_{h}", 4).alias(f"direct_{h}"))
+        out = out.join(direct, key, "left")
+    return out.select(F.col("unit").alias("item_identifier"), "cycle_id", "chained_30", "chained_90", "chained_180",
+                      "direct_90", "direct_180", "as_of", F.lit(meta["version"]).alias("model_version"))
+
+
 def horizon_consistency(ly, failure_path: str, root: str, steps: int = 6) -> DataFrame:
     """Chained (30-day model, projected and chained) versus direct 90/180-day risks on the test rows.
 
