@@ -1,10 +1,11 @@
 """Prefix sums and ranks that stay balanced under key skew.
 
 A window partitioned by a hot key (one part model can hold a quarter of all
-units) would put that whole key into one task.  ``keyed_running_sum`` splits
+units) would put that whole key into one task.  ``keyed_running`` splits
 each key by a bucket column that is monotone in the sort order (for example
-the calendar day), sums rows inside each (key, bucket) partition, and adds
-the totals of earlier buckets computed on the much smaller bucket table.
+the calendar day), sums (or takes maxima of) rows inside each (key, bucket)
+partition, and combines them with the totals of earlier buckets computed on
+the much smaller bucket table.
 
 ``global_prefix_sum`` and ``global_rank`` do the same with no key at all:
 rows are range-partitioned on the sort order, each partition is summed or
@@ -40,24 +41,56 @@ def keyed_running_sum(
     ``order`` must be a total order within each key and ``bucket`` must be
     non-decreasing along it.  NULL keys form their own group.
     """
+    return keyed_running(df, keys, order, bucket, sums=values)
+
+
+def keyed_running(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    bucket: Column,
+    sums: dict[str, Column] | None = None,
+    maxes: dict[str, Column] | None = None,
+    null_keys: bool = True,
+) -> DataFrame:
+    """Add running sums and running maxima (inclusive, rows-frame) per ``keys`` in ``order``.
+
+    Maxima skip NULLs and may be structs, so "the latest event so far" is the
+    running maximum of a struct led by the event's ordering fields.  Each
+    (key, bucket) partition is aggregated locally and combined with the sums
+    or maxima of the earlier buckets of its key.  With ``null_keys=False``
+    the keys are known to be non-NULL and the earlier-bucket totals are
+    joined by plain equality, which reuses the window's partitioning instead
+    of shuffling the rows again.
+    """
+    sums, maxes = sums or {}, maxes or {}
     b = "_bucket"
     x = df.withColumn(b, bucket)
-    for name, expr in values.items():
+    for name, expr in {**sums, **maxes}.items():
         x = x.withColumn(f"_v_{name}", expr)
-    totals = x.groupBy(*keys, b).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    totals = x.groupBy(*keys, b).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
+                                     *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes])
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col(b).alias(f"_o_{b}"),
-        *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in values],
+        *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in sums],
+        *[F.max(f"_t_{n}").over(wb).alias(f"_off_{n}") for n in maxes],
     )
     wl = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for n in values:
+    for n in sums:
         x = x.withColumn(f"_l_{n}", F.sum(f"_v_{n}").over(wl))
-    cond = _null_safe_on(x, offsets, keys + [b], "_o_")
-    x = x.join(offsets, cond, "left")
-    for n in values:
+    for n in maxes:
+        x = x.withColumn(f"_l_{n}", F.max(f"_v_{n}").over(wl))
+    if null_keys:
+        x = x.join(offsets, _null_safe_on(x, offsets, keys + [b], "_o_"), "left")
+    else:
+        offsets = offsets.withColumnsRenamed({f"_o_{c}": c for c in keys + [b]})
+        x = x.join(offsets, keys + [b], "left")
+    for n in sums:
         x = x.withColumn(n, F.col(f"_l_{n}") + F.col(f"_off_{n}"))
+    for n in maxes:
+        x = x.withColumn(n, F.greatest(F.col(f"_l_{n}"), F.col(f"_off_{n}")))
     drop = [c for c in x.columns if c.startswith(("_v_", "_l_", "_off_", "_o_"))] + [b]
     return x.drop(*drop)
 

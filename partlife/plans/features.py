@@ -2,9 +2,11 @@
 
 History features use the point-in-time aggregate pattern: probe rows at
 ``t`` and at each ``t - w`` are unioned with the unit's events, running sums
-are taken along one window sorted by time (events before probes at equal
-times, so ``(t-w, t]`` is ``cum(t) - cum(t-w)``), and the probes are folded
-back per snapshot.  The cost is one sort per unit, never snapshots x events.
+and running latest times are taken in time order (events before probes at
+equal times, so ``(t-w, t]`` is ``cum(t) - cum(t-w)``), and the probes are
+folded back per snapshot.  The running values are computed per (unit, day)
+and combined with the earlier days' totals, so a unit with a very long
+history is spread over many tasks; the cost is never snapshots x events.
 
 Fleet features and cumulative support are keyed by part model, which is
 heavily skewed; they use :func:`partlife.operators.prefix.keyed_running_sum`
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.timecols import days_between, iso_weekday, log1p_nonneg, plus_days, ts_lit
-from partlife.operators.prefix import keyed_running_sum
+from partlife.operators.prefix import keyed_running, keyed_running_sum
 
 HISTORY_WINDOWS = (30, 90, 180)
 FAILURE_WINDOW = 365
@@ -121,14 +123,18 @@ def timeline_event_flags(timeline: DataFrame) -> DataFrame:
     )
 
 
-def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) -> DataFrame:
+def history_features(probes: DataFrame, events: DataFrame, carry: list[str], max_unit_rows: int = 2_000_000) -> DataFrame:
     """Point-in-time history of each probe's unit at ``observation_on``.
 
     ``probes`` holds ``unit``, ``cycle_id``, ``observation_on`` and the
     ``carry`` columns, which are passed through.  ``events`` comes from
     :func:`timeline_event_flags`.  Only the probe keys go through the
-    per-unit sort (five probe rows per snapshot, one per look-back); the
-    carried columns are joined back once on the keys afterwards.
+    running aggregation (five probe rows per snapshot, one per look-back);
+    the carried columns are joined back once on the keys afterwards.  When
+    every unit holds at most ``max_unit_rows`` event and probe rows (checked
+    with one count per unit) a window per unit computes the running values;
+    beyond that they are computed per (unit, day) and combined, with the
+    same result.
     """
     keys = ["unit", "cycle_id", "observation_on"]
     passthrough = probes.select(*keys, *carry)
@@ -154,21 +160,37 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) ->
         F.lit(None).cast("string").alias("_ev_s"), F.lit(None).cast("string").alias("_ev_p"), *carry,
     )
     u = ev.unionByName(pr)
-    w = Window.partitionBy("unit").orderBy(
-        F.col("created_on"), F.col("_kind"), F.col("_jid").asc_nulls_last(), F.col("cycle_id"), F.col("_lag")
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [F.col("created_on"), F.col("_kind"), F.col("_jid").asc_nulls_last(), F.col("cycle_id"), F.col("_lag")]
     is_ev = F.col("_kind") == 0
-    u = u.select(
-        "unit", "cycle_id", "observation_on", "_lag", "_kind", *carry,
-        F.sum(is_ev.cast("int")).over(w).alias("c_events"),
-        *[F.sum(f).over(w).alias(f"c_{f[2:]}") for f in flags],
-        F.last(F.when(is_ev, F.col("created_on")), ignorenulls=True).over(w).alias("t_last"),
-        F.last(F.when(is_ev & (F.col("f_failure") == 1), F.col("created_on")), ignorenulls=True).over(w).alias("t_failure"),
-        F.last(F.when(is_ev & (F.col("f_corrective") == 1), F.col("created_on")), ignorenulls=True).over(w).alias("t_corrective"),
-        F.last(F.when(is_ev & F.col("f_move"), F.col("created_on")), ignorenulls=True).over(w).alias("t_move"),
-        F.last(F.when(is_ev, F.struct(F.col("_ev_s").alias("s"), F.col("_ev_p").alias("p"))), ignorenulls=True)
-        .over(w).alias("last_ev"),
-    ).where(F.col("_kind") == 1)
+    sums = {"c_events": is_ev.cast("int"), **{f"c_{f[2:]}": F.col(f) for f in flags}}
+    latest_times = {
+        "t_last": F.when(is_ev, F.col("created_on")),
+        "t_failure": F.when(is_ev & (F.col("f_failure") == 1), F.col("created_on")),
+        "t_corrective": F.when(is_ev & (F.col("f_corrective") == 1), F.col("created_on")),
+        "t_move": F.when(is_ev & F.col("f_move"), F.col("created_on")),
+    }
+    largest = u.groupBy("unit").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= max_unit_rows:
+        # every unit's history fits one task: one window per unit
+        w = Window.partitionBy("unit").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        u = u.select(
+            "unit", "cycle_id", "observation_on", "_lag", "_kind",
+            *[e.over(w).alias(n) for n, e in {k: F.sum(v) for k, v in sums.items()}.items()],
+            *[F.last(e, ignorenulls=True).over(w).alias(n) for n, e in latest_times.items()],
+            F.last(F.when(is_ev, F.struct(F.col("_ev_s").alias("s"), F.col("_ev_p").alias("p"))), ignorenulls=True)
+            .over(w).alias("last_ev"),
+        ).where(F.col("_kind") == 1)
+    else:
+        # a unit with a very long history: running values per (unit, day) combined with the
+        # earlier days' totals, so no unit is one task
+        latest = F.struct(F.col("created_on"), F.coalesce(F.col("_jid"), F.lit(2**63 - 1)), F.col("_ev_s").alias("s"),
+                          F.col("_ev_p").alias("p"))
+        u = keyed_running(
+            u.where(F.col("unit").isNotNull()), ["unit"], order, F.to_date("created_on"),
+            sums=sums, maxes={**latest_times, "last_ev": F.when(is_ev, latest)}, null_keys=False,
+        ).where(F.col("_kind") == 1).select(
+            "unit", "cycle_id", "observation_on", "_lag", "_kind", *sums, *latest_times, "last_ev",
+        )
 
     def at(lag: int, c: str) -> Column:
         return F.max(F.when(F.col("_lag") == lag, F.col(c)))

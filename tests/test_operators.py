@@ -385,3 +385,17 @@ def test_feature_correlation_matches_pairwise_complete_pandas(spark):
         assert r["pearson"] == pytest.approx(pe.loc[x, y], abs=1e-12)
         assert r["spearman"] == pytest.approx(sp.loc[x, y], abs=1e-12)
         assert r["redundant"] == (abs(sp.loc[x, y]) >= 0.80)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_history_features_day_split_equals_unit_window(spark, request, which):
+    from partlife.plans import features
+    from partlife.plans.layer import layer
+
+    ly = layer(spark, request.getfixturevalue(which))
+    s, ev = ly.snapshots, ly.event_flags
+    by_unit = features.history_features(s, ev, ["model"])
+    by_day = features.history_features(s, ev, ["model"], max_unit_rows=0)
+    assert by_unit.count() == s.count()
+    assert by_unit.exceptAll(by_day).count() == 0
+    assert by_day.exceptAll(by_unit).count() == 0
