@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partlife.llm.storage import stored
+
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -26,8 +28,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     ``n_dropped`` are replaced.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    held = (docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("_key"))
-            .where("_key is not null"))
+    held = stored(docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("_key"))
+                  .where("_key is not null"))
     common = (held.groupBy("_key").agg(F.count_distinct(F.struct("_doc")).alias("_documents"))
               .where(F.col("_documents") >= min_documents).select("_key"))
     found = held.join(common, "_key").groupBy("_doc").agg(F.collect_set("_key").alias("_common"))
