@@ -136,15 +136,19 @@ def _counted(terms: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     return count
 
 
-def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int = 5, odds: float = 30.0) -> list[str]:
+def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int = 5, odds: float = 30.0,
+                  most_labels: int = 40_000) -> list[str]:
     """Words of toxic texts that hardly occur in others, from ``labels`` (``doc_id, toxic``).
 
-    A term is in at least ``share`` of the toxic texts and ``least`` of them, which
-    bounds the list by the mean number of distinct words divided by ``share``.
+    At most ``most_labels`` labelled texts are read, those first by a hash of doc_id,
+    so the labels can be broadcast and no text is shuffled.  A term is in at least
+    ``share`` of the toxic texts and ``least`` of them, which bounds the list by the
+    mean number of distinct words divided by ``share``.
     """
-    labelled = docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    labels = stored(labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")
-    totals = {r["toxic"]: r["n"] for r in labels.where("toxic in (0, 1)").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    totals = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     common = stored(labelled.where("toxic = 1").select(words).where("length(word) >= 4").groupBy("word")
                     .agg(F.count("*").alias("n")).where(F.col("n") >= max(least, share * toxic)))
