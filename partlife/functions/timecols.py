@@ -11,8 +11,8 @@ MICROS_PER_DAY = 86_400_000_000.0
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal; made from text, so no time zone of the process or session can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -16,7 +16,7 @@ from partlife.config import Settings
 from partlife.operators import metrics as metrics_op
 from partlife.plans import analytics, cleaning, evaluation, experiments, features, lifecycle, models, quality, survival
 from partlife.plans.layer import layer
-from partlife.sources import store
+from partlife.sources import store, versions
 from partlife.sources.tables import read_source
 
 
@@ -252,9 +252,8 @@ def current_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hash_sample(spark: SparkSession, source_dir: str, rate: float = 0.1, keep_positives: bool = True) -> DataFrame:
-    """Repeatable hashed sample of eligible snapshots, keeping positives and weighting negatives."""
-    f = _layer(spark, source_dir).features.where(F.col("eligible_30"))
-    return features.hash_sample(f, rate, keep_positives).select("cycle_id", "observation_on", "label_30", "weight")
+    """Repeatable hashed sample of all snapshots, keeping positives and weighting negatives."""
+    return features.hash_sample(_layer(spark, source_dir).features, rate, keep_positives).select("cycle_id", "observation_on", "label_30", "weight")
 
 
 # --------------------------------------------------------------------------- analytics
@@ -359,9 +358,9 @@ def information_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def population_stability(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drift of each baseline numeric feature between the train and the test split."""
+    """Drift of each baseline feature between the train and the test split."""
     return analytics.population_stability(_split(spark, source_dir, "TRAIN"), _split(spark, source_dir, "TEST"),
-                                          list(features.BASELINE_NUMERIC))
+                                          list(features.BASELINE_NUMERIC), list(features.BASELINE_CATEGORICAL))
 
 
 def feature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -541,51 +540,56 @@ def build_analytics_layer(spark: SparkSession, source_dir: str, out_dir: str | N
 # --------------------------------------------------------------------------- models and scoring
 
 def model_dir(spark: SparkSession, source_dir: str, kind: str) -> str:
-    """Default folder of a fitted model state for one source folder (under the warehouse directory)."""
+    """Default folder of the model versions of one source folder (under the warehouse directory)."""
     import hashlib
 
-    digest = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return report_dir(spark, f"models/{kind}/{digest}")
 
 
-def ensure_failure_model(spark: SparkSession, source_dir: str) -> str:
-    path = model_dir(spark, source_dir, "failure")
-    if not models.state_exists(spark, path):
-        models.train_failure_model(_layer(spark, source_dir), path)
+def fit_version(spark: SparkSession, source_dir: str, kind: str) -> str:
+    """Fit a model of the source's present data in a new folder; it scores nothing until it is promoted."""
+    train = {"failure": models.train_failure_model, "scrap": models.train_scrap_model,
+             "horizons": experiments.train_horizon_models}[kind]
+    root = model_dir(spark, source_dir, kind)
+    path = versions.new_folder(root)
+    train(_layer(spark, source_dir), path)
+    versions.record(spark, root, path, "fitted")
     return path
 
 
-def ensure_scrap_model(spark: SparkSession, source_dir: str) -> str:
-    path = model_dir(spark, source_dir, "scrap")
-    if not models.state_exists(spark, path):
-        models.train_scrap_model(_layer(spark, source_dir), path)
-    return path
+def current_version(spark: SparkSession, source_dir: str, kind: str) -> str:
+    """The promoted model; the newest fit, or a first one, is promoted where there is none."""
+    root = model_dir(spark, source_dir, kind)
+    found = versions.current(spark, root)
+    if found is None:
+        found = versions.undecided(spark, root) or fit_version(spark, source_dir, kind)
+        versions.record(spark, root, found, "promoted")
+    return found
 
 
 def train_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, calibrate and store the 30-day failure classifier; metrics per split."""
-    path = model_dir(spark, source_dir, "failure")
-    return models.train_failure_model(_layer(spark, source_dir), path).select(
+    return spark.read.parquet(fit_version(spark, source_dir, "failure") + "/metrics").select(
         "split", "rows", "positives", "roc_auc", "average_precision", "brier", "warning")
 
 
 def score_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calibrated 30/60/90/120-day failure risk and review tier of every open installed part."""
-    path = ensure_failure_model(spark, source_dir)
+    path = current_version(spark, source_dir, "failure")
     return models.score_failure_risk(_layer(spark, source_dir), path).select(
         "item_identifier", "risk_30", "risk_60", "risk_90", "risk_120", "tier", "as_of", "model_version")
 
 
 def train_scrap_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the scrap-given-failure model with out-of-fold Platt calibration; metrics per split."""
-    path = model_dir(spark, source_dir, "scrap")
-    return models.train_scrap_model(_layer(spark, source_dir), path).select(
+    return spark.read.parquet(fit_version(spark, source_dir, "scrap") + "/metrics").select(
         "split", "rows", "positives", "roc_auc", "average_precision")
 
 
 def score_scrap_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calibrated probability that each part unit would be scrapped if it failed now."""
-    path = ensure_scrap_model(spark, source_dir)
+    path = current_version(spark, source_dir, "scrap")
     return models.score_scrap_risk(_layer(spark, source_dir), path)
 
 
@@ -616,7 +620,7 @@ def scrap_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def risk_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranked fleet risk list with eight checkpoints, tier, failure window, reliability and priority; written as CSV."""
-    path = ensure_failure_model(spark, source_dir)
+    path = current_version(spark, source_dir, "failure")
     rep = evaluation.risk_report(_layer(spark, source_dir), path)
     out_dir = out_dir or report_dir(spark, "risk_report")
     rep = store.materialize(rep)
@@ -625,7 +629,7 @@ def risk_report(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def _failure_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.failure_test_scores(spark, ensure_failure_model(spark, source_dir))
+    return evaluation.failure_test_scores(spark, current_version(spark, source_dir, "failure"))
 
 
 def binary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -652,7 +656,7 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion counts and rates of the scrap model's out-of-fold scores at thresholds 0.30 to 0.85."""
     import os
 
-    path = ensure_scrap_model(spark, source_dir)
+    path = current_version(spark, source_dir, "scrap")
     oof = spark.read.parquet(os.path.join(path, "oof_scores"))
     return evaluation.threshold_sweep(oof).select("threshold", "tp", "fp", "tn", "fn", "accuracy", "balanced_accuracy",
                                                   "precision", "recall", "best")
@@ -660,7 +664,7 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ranked contribution of each input to the stored failure model."""
-    return evaluation.feature_importance(spark, ensure_failure_model(spark, source_dir))
+    return evaluation.feature_importance(spark, current_version(spark, source_dir, "failure"))
 
 
 def death_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -688,21 +692,19 @@ def compare_and_promote(spark: SparkSession, source_dir: str, force: bool = Fals
     import os
 
     ly = _layer(spark, source_dir)
-    f_path = ensure_failure_model(spark, source_dir)
-    s_path = ensure_scrap_model(spark, source_dir)
     f_test = ly.features.where(F.col("eligible_30") & (F.col("split") == "TEST"))
 
-    def failure_metric(model_path, _holdout):
+    def failure_metric(model_path):
         model, cal, support, _ = models.load_failure_state(spark, model_path)
         sc = models.calibrate(cal, models.raw_score(model, f_test))
         return metrics_op.binary_metrics(sc, "label_30", "score").first()["roc_auc"]
 
     s_rows = models.scrap_training_rows(ly)
 
-    def scrap_metric(model_path, holdout):
+    def scrap_metric(model_path):
         from pyspark.ml import PipelineModel
 
-        kt = spark.read.parquet(os.path.join(holdout, "known_types"))
+        kt = spark.read.parquet(os.path.join(model_path, "known_types"))
         test = models.scrap_features(s_rows.where(F.col("split") == "TEST"), kt)
         lr = PipelineModel.load(os.path.join(model_path, "model_lr"))
         rf = PipelineModel.load(os.path.join(model_path, "model_rf"))
@@ -711,9 +713,11 @@ def compare_and_promote(spark: SparkSession, source_dir: str, force: bool = Fals
         return metrics_op.binary_metrics(sc, "label", "score").first()["average_precision"]
 
     rows = []
-    for kind, path, fn in (("failure", f_path, failure_metric), ("scrap", s_path, scrap_metric)):
-        root = os.path.dirname(path)
-        inc, cand, promoted = evaluation.compare_and_promote(spark, root, kind, path, fn, force)
+    for kind, fn in (("failure", failure_metric), ("scrap", scrap_metric)):
+        root = model_dir(spark, source_dir, kind)
+        path = versions.undecided(spark, root) or fit_version(spark, source_dir, kind)
+        inc, cand, promoted = evaluation.compare_and_promote(versions.current(spark, root), path, fn, force)
+        versions.record(spark, root, path, "promoted" if promoted else "refused")
         m = spark.read.parquet(os.path.join(path, "metrics")).select("split", "roc_auc").collect()
         auc = {r["split"].lower(): r["roc_auc"] for r in m}
         order = [s for s in ("train", "validation", "test") if s in auc]
@@ -814,30 +818,22 @@ def nested_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     return experiments.nested_logistic(_layer(spark, source_dir))
 
 
-def ensure_horizon_models(spark: SparkSession, source_dir: str) -> str:
-    root = model_dir(spark, source_dir, "horizons")
-    if not all(evaluation._exists(spark, experiments.horizon_model_path(root, h) + "/metrics") for h in (90, 180)):
-        experiments.train_horizon_models(_layer(spark, source_dir), root)
-    return root
-
-
 def train_horizon_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Separate 90- and 180-day failure classifiers with their own embargo; test metrics on all and clean rows."""
-    root = model_dir(spark, source_dir, "horizons")
-    return experiments.train_horizon_models(_layer(spark, source_dir), root)
+    return experiments.horizon_metrics(spark, fit_version(spark, source_dir, "horizons"))
 
 
 def horizon_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monotone-order violations of direct 90/180-day scores, and chained versus direct ROC-AUC."""
-    f_path = ensure_failure_model(spark, source_dir)
-    root = ensure_horizon_models(spark, source_dir)
+    f_path = current_version(spark, source_dir, "failure")
+    root = current_version(spark, source_dir, "horizons")
     return experiments.horizon_consistency(_layer(spark, source_dir), f_path, root)
 
 
 def risk_report_horizons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fleet risk at 30, 90 and 180 days from chained 30-day hazards next to the direct 90/180-day models."""
-    f_path = ensure_failure_model(spark, source_dir)
-    root = ensure_horizon_models(spark, source_dir)
+    f_path = current_version(spark, source_dir, "failure")
+    root = current_version(spark, source_dir, "horizons")
     return experiments.risk_report_horizons(_layer(spark, source_dir), f_path, root)
 
 
@@ -863,13 +859,13 @@ def rolling_origin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bootstrap_difference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paired bootstrap of the test average-precision gain of the fleet features."""
-    return experiments.bootstrap_difference(_layer(spark, source_dir), ensure_failure_model(spark, source_dir))
+    return experiments.bootstrap_difference(_layer(spark, source_dir), current_version(spark, source_dir, "failure"))
 
 
 def backtest_death_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure, scrap and combined scores judged against death labels, with top-N hits and a bootstrap."""
-    return experiments.backtest_death_risk(_layer(spark, source_dir), ensure_failure_model(spark, source_dir),
-                                           ensure_scrap_model(spark, source_dir))
+    return experiments.backtest_death_risk(_layer(spark, source_dir), current_version(spark, source_dir, "failure"),
+                                           current_version(spark, source_dir, "scrap"))
 
 
 # --------------------------------------------------------------------------- further reports

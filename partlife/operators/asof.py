@@ -1,10 +1,9 @@
-"""Ordered lookups within a key: the first later or latest earlier matching row.
+"""Ordered lookups within a key: the first later matching row.
 
-Spark has no public as-of join.  Both lookups union the probe rows with the
-candidate rows of the same key and carry a struct of the matching row along
-a window sorted on ``(time, id)``.  For "next" the window runs over the
-reversed order so every frame ends at the current row and Spark computes it
-incrementally.
+Spark has no public as-of join.  The lookup unions the probe rows with the
+candidate rows of the same key and carries a struct of the matching row along
+a window sorted on ``(time, id)``.  The window runs over the reversed order, so
+every frame ends before the current row and Spark computes it incrementally.
 """
 
 from __future__ import annotations
@@ -21,17 +20,3 @@ def next_match(key: str, order_desc: list[Column], value: Column) -> Column:
     """
     w = Window.partitionBy(key).orderBy(*order_desc).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(w)
-
-
-def prev_match(key: str, order_asc: list[Column], value: Column, inclusive: bool = True) -> Column:
-    """``value`` of the nearest earlier (or current, if ``inclusive``) row where it is non-NULL."""
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(key).orderBy(*order_asc).rowsBetween(Window.unboundedPreceding, end)
-    return F.last(value, ignorenulls=True).over(w)
-
-
-def running(key: str, order_asc: list[Column], agg: Column, inclusive: bool = True) -> Column:
-    """Running aggregate over earlier rows of the key."""
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(key).orderBy(*order_asc).rowsBetween(Window.unboundedPreceding, end)
-    return agg.over(w)

@@ -107,7 +107,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     out = tagged.join(F.broadcast(offsets), "_pid")
-    out = out.withColumn(rank_col, (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("int"))
+    out = out.withColumn(rank_col, (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("long"))
     return out.drop("_pid", "_mid", "_first", "_offset")
 
 

@@ -26,8 +26,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], alias: str
     n = ranked.agg(F.count(F.lit(1)).alias("_n"))
     pos = n.select("_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p")).where(F.col("_n") > 0)
     pos = pos.withColumn("_h", F.col("_p") * (F.col("_n") - 1)).withColumns({
-        "_lo": F.floor("_h").cast("int") + 1,
-        "_hi": F.ceil("_h").cast("int") + 1,
+        "_lo": F.floor("_h").cast("long") + 1,
+        "_hi": F.ceil("_h").cast("long") + 1,
     })
     need = pos.select(F.col("_lo").alias("_r")).union(pos.select(F.col("_hi").alias("_r"))).distinct()
     at = ranked.join(F.broadcast(need), "_r").select("_r", "_v")  # at most 2 * len(probs) rows

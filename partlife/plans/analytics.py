@@ -17,6 +17,7 @@ from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.timecols import days_between, iso_weekday, plus_days
 from partlife.operators.joins import one_row
+from partlife.operators.quantiles import exact_percentiles
 from partlife.operators.prefix import keyed_running_sum
 from partlife.plans import features as FT
 from partlife.sources.store import materialize
@@ -80,17 +81,15 @@ def time_to_failure(cycles: DataFrame, bin_days: int = 90, cap: int = 1800) -> D
 def time_to_failure_summary(cycles: DataFrame) -> DataFrame:
     """Mean, median and p90 days to failure, and failures within one day.
 
-    The quantiles are Spark's approximate percentiles (relative rank error
-    1e-4), one bounded sketch per partition, so the summary never gathers
-    every failure time into one task.
+    The quantiles are exact and come from a distributed rank, so the summary
+    never gathers every failure time into one task.
     """
     f = cycles.where((F.col("end_reason") == "FAILURE") & F.col("in_cohort"))
     return f.agg(
         F.count(F.lit(1)).alias("cycles"), F.avg("duration_days").alias("mean_days"),
-        F.percentile_approx("duration_days", 0.5, 10000).alias("median_days"),
-        F.percentile_approx("duration_days", 0.9, 10000).alias("p90_days"),
         F.count_if(F.col("duration_days") < 1).alias("within_one_day"),
-    )
+    ).crossJoin(exact_percentiles(f, "duration_days", [0.5, 0.9], "q")).select(
+        "cycles", "mean_days", F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p90_days"), "within_one_day")
 
 
 def repeat_failures(onsets: DataFrame) -> DataFrame:
@@ -113,9 +112,9 @@ def return_to_service(flow: DataFrame, cycles: DataFrame) -> DataFrame:
     w = Window.partitionBy("unit").orderBy("seq")
     c = cycles.withColumn("_next_install", F.lead("installed_on").over(w))
     failed = c.where(F.col("end_reason") == "FAILURE").select(
-        F.col("onset_journey_id").alias("journey_id"), "_next_install").groupBy("journey_id").agg(
+        F.col("onset_event_key").alias("event_key"), "_next_install").groupBy("event_key").agg(
         F.min("_next_install").alias("_next_install"))
-    f = flow.join(failed, "journey_id", "left")
+    f = flow.join(failed, "event_key", "left")
     reinstall_days = days_between(F.col("onset_on"), F.col("_next_install"))
     return f.groupBy("flow_status").agg(
         F.count(F.lit(1)).alias("flows"),
@@ -287,15 +286,23 @@ def information_value(train: DataFrame, cols: list[str], categorical: list[str])
     return iv.withColumn("band", band)
 
 
-def population_stability(reference: DataFrame, current: DataFrame, cols: list[str], floor: float = 1e-4) -> DataFrame:
-    """PSI of each feature between a reference and a current sample, on reference decile bins."""
+def population_stability(reference: DataFrame, current: DataFrame, cols: list[str], categorical: list[str] = (),
+                         floor: float = 1e-4) -> DataFrame:
+    """PSI of each feature between a reference and a current sample, on reference decile bins or category values."""
     r = _long_numeric(reference, cols)
     c = _long_numeric(current, cols)
     edges = decile_bins(r)
     rb = r.join(F.broadcast(edges), "feature").withColumn("bin", bin_of(F.col("value"), F.col("edges")))
     cb = c.join(F.broadcast(edges), "feature").withColumn("bin", bin_of(F.col("value"), F.col("edges")))
-    rc = rb.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("rn"))
-    cc = cb.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("cn"))
+
+    def binned(rows: DataFrame, sample: DataFrame) -> DataFrame:
+        rows = rows.select("feature", F.col("bin").cast("string").alias("bin"))
+        for c in categorical:
+            rows = rows.unionByName(sample.select(F.lit(c).alias("feature"), F.coalesce(F.col(c), F.lit("MISSING")).alias("bin")))
+        return rows.groupBy("feature", "bin")
+
+    rc = binned(rb, reference).agg(F.count(F.lit(1)).alias("rn"))
+    cc = binned(cb, current).agg(F.count(F.lit(1)).alias("cn"))
     x = rc.join(cc, ["feature", "bin"], "full").fillna(0, ["rn", "cn"])
     wf = Window.partitionBy("feature")
     x = x.withColumn("r", F.greatest(F.col("rn") / F.sum("rn").over(wf), F.lit(floor)))

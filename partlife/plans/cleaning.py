@@ -140,12 +140,10 @@ def fuzzy_match(values: DataFrame, names: DataFrame, abbreviations: DataFrame, s
 
     ``values`` has one column ``source_value``; ``names`` one column ``name``.
     Master names are hashed into chunks of about ``names_per_chunk`` names,
-    each packed into one array row.  One chunk (a checked size) is broadcast
-    and every value is scored against it in a single projection; with more,
-    each value meets each chunk through a shuffled equi-join, keeps its two
-    best names per chunk, and the per-chunk winners are merged per value.
-    Either way the best and runner-up over all names are exact and no pair
-    table is built.
+    each packed into one array row.  Each value meets each chunk through an
+    equi-join and keeps its two best names per chunk, and the per-chunk winners
+    are merged per value, so the best and runner-up over all names are exact
+    and no pair table is built.
     """
     abbr_row = F.broadcast(abbreviations)
     name_keys = (
@@ -157,19 +155,13 @@ def fuzzy_match(values: DataFrame, names: DataFrame, abbreviations: DataFrame, s
     n_chunks = max(1, math.ceil(name_keys.count() / names_per_chunk))
     vals = values.select("source_value").distinct().crossJoin(abbr_row)
     vals = vals.select("source_value", fuzzy_key(F.col("source_value"), F.col("abbr")).alias("vk"))
-    if n_chunks == 1:
-        packed = name_keys.agg(F.collect_list(F.struct("name", "nk")).alias("names"))
-        scored = vals.crossJoin(F.broadcast(packed)).select(
-            "source_value", "vk", _ranked_names(F.col("vk"), F.col("names")).alias("ranked"))
-    else:
-        packed = name_keys.groupBy(F.pmod(F.xxhash64("name"), F.lit(n_chunks)).alias("chunk")).agg(
-            F.collect_list(F.struct("name", "nk")).alias("names"))
-        spread = vals.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)).cast("array<bigint>")))
-        top = spread.join(packed, "chunk").select(
-            "source_value", "vk", F.slice(_ranked_names(F.col("vk"), F.col("names")), 1, 2).alias("top"))
-        scored = top.groupBy("source_value", "vk").agg(
-            F.array_sort(F.flatten(F.collect_list("top"))).alias("ranked"))
-    best = F.element_at("ranked", 1)
+    packed = name_keys.groupBy(F.pmod(F.xxhash64("name"), F.lit(n_chunks)).alias("chunk")).agg(
+        F.collect_list(F.struct("name", "nk")).alias("names"))
+    spread = vals.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1)).cast("array<bigint>")))
+    top = spread.join(packed, "chunk", "left").select(
+        "source_value", "vk", F.slice(_ranked_names(F.col("vk"), F.coalesce("names", F.array().cast(packed.schema["names"].dataType))), 1, 2).alias("top"))
+    scored = top.groupBy("source_value", "vk").agg(F.array_sort(F.flatten(F.collect_list("top"))).alias("ranked"))
+    best = F.try_element_at("ranked", F.lit(1))
     second = F.try_element_at("ranked", F.lit(2))
     has_key = F.col("vk").isNotNull() & (F.size("ranked") > 0)
     score = F.when(has_key, (-best["neg"]).cast("decimal(5,4)")).otherwise(F.lit(0).cast("decimal(5,4)"))
@@ -516,6 +508,10 @@ def enrich_journeys(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
         .withColumn("prev_created_on", F.lag("created_on").over(w))
     )
     base = base.withColumn("gap_days", days_between("prev_created_on", "created_on"))
+    # the id where there is one, else a negative hash of the row: stages refer to events by it
+    content = F.xxhash64("created_on", "unit", "status", "activity", "place_clean", "wo_code_clean", "wo_type_clean", "model",
+                         "client_clean", "done_by", "remark")
+    base = base.withColumn("event_key", F.coalesce("journey_id", -F.shiftrightunsigned(content, 1) - 1))
 
     missing_identity = F.col("pairing").isNull() & F.col("host").isNull()
     place_unmatched = F.col("place_clean").isNotNull() & F.col("place_code").isNull()

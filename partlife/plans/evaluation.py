@@ -112,8 +112,8 @@ def death_labels(ly, min_gap_days: int = 60) -> DataFrame:
     """
     s = ly.snapshots.where(F.col("eligible_30"))
     s = s.where(plus_days(F.col("observation_on"), 30) <= plus_days(F.col("data_end"), -min_gap_days))
-    o = ly.outcomes.select(F.col("journey_id").alias("onset_journey_id"), "outcome", "verdict_on", "reinstall_on")
-    x = s.join(o, "onset_journey_id", "left")
+    o = ly.outcomes.select(F.col("event_key").alias("onset_event_key"), "outcome", "verdict_on", "reinstall_on")
+    x = s.join(o, "onset_event_key", "left")
     pos = F.col("label_30") == 1
     unknown = pos & (F.col("outcome").isNull() | (F.col("verdict_on").isNull() & F.col("reinstall_on").isNull()))
     x = x.where(~unknown)
@@ -158,7 +158,6 @@ def impute_onset_labels(ly) -> DataFrame:
 
     c = ly.cycles.crossJoin(F.broadcast(ly.data_end.withColumnRenamed("data_end", "_de")))
     vs, _ = split_dates(F.col("_de"))
-    c = c.where(F.col("in_cohort"))
     train = c.where(F.col("installed_on") < vs)
     failed = train.where(F.col("end_reason") == "FAILURE")
     by_model = failed.groupBy("model").agg(F.percentile("duration_days", 0.5).alias("_m"))
@@ -166,34 +165,22 @@ def impute_onset_labels(ly) -> DataFrame:
     t = train.where((F.col("end_reason") == "RIGHT_CENSORED_AT_DATA_END") & ~F.col("recon_verified"))
     t = t.join(by_model, "model", "left").crossJoin(F.broadcast(overall))
     life = F.coalesce(F.col("_m"), F.col("_g"))
-    seconds = (life * 86400.0).cast("long")
-    onset = F.least(F.col("installed_on") + F.make_dt_interval(secs=seconds), F.col("last_seen"))
+    length = F.make_dt_interval(secs=(life * 86400.0).cast("decimal(18,6)"))
+    onset = F.least(F.col("installed_on") + length, F.col("last_seen"))
     return t.select("cycle_id", onset.alias("imputed_onset"), F.col("_m").isNull().alias("used_global"))
 
 
-def compare_and_promote(spark: SparkSession, root: str, kind: str, candidate_path: str, metric_fn, force: bool = False) -> tuple:
-    """Score incumbent and candidate on the candidate's holdout; promote if not worse (or forced).
+def compare_and_promote(incumbent: str | None, candidate: str, metric_fn, force: bool = False) -> tuple:
+    """Score both versions on the candidate's holdout: ``(incumbent metric, candidate metric, promote)``.
 
-    The promoted state's path is recorded in ``<root>/CURRENT`` (a one-row table).
+    The candidate is promoted if there is no incumbent, if it is not worse, or if forced.
     """
-    pointer = os.path.join(root, "CURRENT")
-    incumbent = None
-    if _exists(spark, pointer):
-        incumbent = spark.read.parquet(pointer).first()["path"]
-    cand = metric_fn(candidate_path, candidate_path)
-    inc = metric_fn(incumbent, candidate_path) if incumbent else None
-    promoted = force or inc is None or (cand is not None and cand >= inc)
-    if promoted:
-        spark.createDataFrame([(candidate_path, kind)], "path string, kind string").coalesce(1).write.mode("overwrite").parquet(pointer)
-    return inc, cand, promoted
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    cand = metric_fn(candidate)
+    inc = metric_fn(incumbent) if incumbent else None
+    return inc, cand, bool(force or inc is None or (cand is not None and cand >= inc))
 
 
 def precision_recall_at_k(scored: DataFrame, ks: tuple[int, ...] = (50, 100, 200, 500, 1000)) -> DataFrame:
     order = [F.col("score").desc(), F.col("cycle_id"), F.col("observation_on")]
-    return pr_at_k(scored, ks, order, "label_30").select("k", "hits", "precision", "recall")
+    # with few rows several K are capped to the same value, which is reported once
+    return pr_at_k(scored, ks, order, "label_30").select("k", "hits", "precision", "recall").distinct()

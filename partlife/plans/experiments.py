@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.hazard import hazard_chain
-from partlife.functions.timecols import days_between, plus_days
+from partlife.functions.timecols import days_between, plus_days, ts_lit
 from partlife.operators.bootstrap import paired_bootstrap_ap
 from partlife.operators.joins import one_row
 from partlife.operators.metrics import binary_metrics, grouped_binary_metrics, precision_recall_at_k
@@ -312,7 +312,7 @@ def train_horizon_models(ly, root: str, horizons: tuple[int, ...] = (90, 180), p
     spark = ly.spark
     cats, nums = list(M.FAILURE_CATEGORICAL), list(M.FAILURE_NUMERIC)
 
-    def one(h: int) -> DataFrame:
+    def one(h: int) -> None:
         rows = materialize(model_rows(ly, h).select("cycle_id", "observation_on", "split", "data_end", f"label_{h}",
                                                     *cats, *nums))
         model, cal = M.fit_failure_model(rows.where(F.col("split") == "TRAIN"), rows.where(F.col("split") == "VALIDATION"),
@@ -327,13 +327,14 @@ def train_horizon_models(ly, root: str, horizons: tuple[int, ...] = (90, 180), p
         out = m.select(F.lit(h).alias("horizon"), "subset", "rows", F.col("positives").cast("long").alias("positives"),
                        "roc_auc")
         M.save_frame(out, os.path.join(path, "metrics"))
-        return spark.read.parquet(os.path.join(path, "metrics"))
 
-    parts = run_parallel([lambda h=h: one(h) for h in horizons], parallelism)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run_parallel([lambda h=h: one(h) for h in horizons], parallelism)
+    return horizon_metrics(spark, root, horizons)
+
+
+def horizon_metrics(spark: SparkSession, root: str, horizons: tuple[int, ...] = (90, 180)) -> DataFrame:
+    """The stored test metrics of the horizon models under ``root``."""
+    return spark.read.parquet(*[os.path.join(horizon_model_path(root, h), "metrics") for h in horizons])
 
 
 def risk_report_horizons(ly, failure_path: str, root: str, steps: int = 6) -> DataFrame:
@@ -448,15 +449,6 @@ def tune_model(ly, grid: tuple[BoostSettings, ...] = TUNING_GRID, parallelism: i
                                       "validation_roc_auc double, validation_average_precision double, chosen boolean")
 
 
-ABLATION_GROUPS = (
-    ("A_model_age", ("model_category", "age_band"), ("log_age", "month_sin", "month_cos")),
-    ("B_failure_history", (), ("log_events_total", "log_failures_total", "has_failure", "log_corrective_total", "has_corrective",
-                               "log_days_since_corrective", "log_failures_365d", "log_corrective_90d")),
-    ("C_activity_client", ("client_category",), ("log_distinct_places", "log_events_90d", "log_preventive_total", "has_move")),
-    ("D_location", ("location_category", "model_x_location"), ("log_days_since_event", "weekday_sin", "weekday_cos")),
-    ("E_terminal", ("terminal_type_category", "terminal_model_category", "last_status_category", "model_x_terminal_type"),
-     ("log_days_since_failure",)),
-)
 FLEET_KEYS = (("model", "model"), ("place", "place_code"), ("terminal", "terminal_pairing"))
 
 
@@ -475,11 +467,30 @@ def _fleet_cols(prefix: str) -> list[str]:
     return [f"{prefix}_log_failures", f"{prefix}_rate", f"{prefix}_log_size"]
 
 
+def predictor_groups() -> list[tuple[str, tuple[str, ...], tuple[str, ...]]]:
+    """Categorical and numeric predictors by the stage that computes them, in the layer's order.
+
+    The snapshot grid gives age and calendar, the unit's history gives totals and
+    recent activity, group support gives model and client, and the challenger stage
+    gives everything about places, terminals and the last event.
+    """
+    grid = ("log_age", *(n for n in FT.BASELINE_NUMERIC if n.startswith("month_")))
+    totals = tuple(n for n, source in FT.BASELINE_LOGS if source.endswith("_total") or source == "distinct_places")
+    recent = tuple(n for n, _ in FT.BASELINE_LOGS if n not in grid + totals)
+    return [
+        ("snapshot", ("age_band",), grid),
+        ("history_totals", (), totals + FT.BASELINE_FLAGS),
+        ("recent_history", (), recent),
+        ("group_support", tuple(c for c in FT.BASELINE_CATEGORICAL if c != "age_band"), ()),
+        ("challenger", FT.CHALLENGER_CATEGORICAL, FT.CHALLENGER_NUMERIC),
+    ]
+
+
 def feature_ablation(ly, parallelism: int = 4, gain_points: float = 0.3) -> DataFrame:
     """Retrain on cumulative feature groups and on fleet-feature variants of the baseline.
 
-    Groups A to E add model and age, failure history, activity and client
-    (A-C is the 18-predictor baseline), location, then parent terminal.
+    Groups are those of :func:`predictor_groups`, each added to the ones before;
+    the first four make up the 18-predictor baseline.
     Fleet variants add the model fleet, then model with place or terminal
     fleets, then all three.  Every fit uses the production boosting;
     ``best_trees`` is where validation loss is lowest.  ``gain_points`` is the change in average
@@ -497,7 +508,8 @@ def feature_ablation(ly, parallelism: int = 4, gain_points: float = 0.3) -> Data
     cats: list[str] = []
     nums: list[str] = []
     prev = None
-    for name, c, n in ABLATION_GROUPS:
+    groups = predictor_groups()
+    for name, c, n in groups:
         cats, nums = cats + list(c), nums + list(n)
         variants.append((name, "group", prev, list(cats), list(nums)))
         prev = name
@@ -511,7 +523,7 @@ def feature_ablation(ly, parallelism: int = 4, gain_points: float = 0.3) -> Data
     )
     for name, keys in fleet_sets:
         extra = [c for k in keys for c in _fleet_cols(f"fleet_{k}")]
-        variants.append((name, "fleet", "C_activity_client", base_c, base_n + extra))
+        variants.append((name, "fleet", "group_support", base_c, base_n + extra))
     used = sorted({c for v in variants for c in v[3] + v[4]})
     data = materialize(rows.select("cycle_id", "observation_on", "split", "label_30", *used))
     settings = BoostSettings()
@@ -609,8 +621,8 @@ def rolling_origin(ly, n_trees: int = 500, parallelism: int = 4) -> DataFrame:
     cutoffs = month_starts(s.scrap_era_start, test_start)
 
     def one(c: dt.datetime):
-        before = episodes.where(F.col("onset_on") < F.lit(c))
-        after = episodes.where(F.col("onset_on") >= F.lit(c))
+        before = episodes.where(F.col("onset_on") < ts_lit(c))
+        after = episodes.where(F.col("onset_on") >= ts_lit(c))
         kt = M.known_item_types(before, s.scrap_min_support)
         fit_rows = M.scrap_features(before, kt)
         score_rows = M.scrap_features(after, kt)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.timecols import days_between, iso_weekday, log1p_nonneg, plus_days, ts_lit
-from partlife.operators.prefix import keyed_running, keyed_running_sum
+from partlife.operators.prefix import keyed_running_sum
 
 HISTORY_WINDOWS = (30, 90, 180)
 FAILURE_WINDOW = 365
@@ -123,23 +123,21 @@ def timeline_event_flags(timeline: DataFrame) -> DataFrame:
     )
 
 
-def history_features(probes: DataFrame, events: DataFrame, carry: list[str], max_unit_rows: int = 2_000_000) -> DataFrame:
+def history_features(probes: DataFrame, events: DataFrame, carry: list[str]) -> DataFrame:
     """Point-in-time history of each probe's unit at ``observation_on``.
 
     ``probes`` holds ``unit``, ``cycle_id``, ``observation_on`` and the
     ``carry`` columns, which are passed through.  ``events`` comes from
     :func:`timeline_event_flags`.  Only the probe keys go through the
     running aggregation (five probe rows per snapshot, one per look-back);
-    the carried columns are joined back once on the keys afterwards.  When
-    every unit holds at most ``max_unit_rows`` event and probe rows (checked
-    with one count per unit) a window per unit computes the running values;
-    beyond that they are computed per (unit, day) and combined, with the
-    same result.
+    the carried columns are joined back once on the keys afterwards.  One
+    window per unit computes the running values: a part has tens of events in
+    its life, however many parts there are.  Events equal in time and id are
+    taken by status, then place.
     """
     keys = ["unit", "cycle_id", "observation_on"]
     passthrough = probes.select(*keys, *carry)
     probes = probes.select(*keys)
-    carry = []
     flags = ["f_failure", "f_corrective", "f_relocation", "f_preventive", "f_repair", "f_repaired", "f_first_place"]
     ev = events.select(
         "unit", "created_on", F.col("journey_id").alias("_jid"), F.lit(0).alias("_kind"),
@@ -147,20 +145,19 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str], max
         F.lit(None).cast("int").alias("_lag"), *flags, "f_move", F.col("status").alias("_ev_s"),
         F.col("place_code").alias("_ev_p"),
     )
-    for c in carry:
-        ev = ev.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
     lags = [0] + list(HISTORY_WINDOWS) + [FAILURE_WINDOW]
     pr = probes.select(
-        "unit", "cycle_id", "observation_on", *carry,
+        "unit", "cycle_id", "observation_on",
         F.explode(F.array(*[F.lit(x) for x in lags])).alias("_lag"),
     ).select(
         "unit", (F.col("observation_on") - F.make_dt_interval(days=F.col("_lag"))).alias("created_on"),
         F.lit(None).cast("long").alias("_jid"), F.lit(1).alias("_kind"), "cycle_id", "observation_on", "_lag",
         *[F.lit(0).alias(f) for f in flags], F.lit(False).alias("f_move"),
-        F.lit(None).cast("string").alias("_ev_s"), F.lit(None).cast("string").alias("_ev_p"), *carry,
+        F.lit(None).cast("string").alias("_ev_s"), F.lit(None).cast("string").alias("_ev_p"),
     )
     u = ev.unionByName(pr)
-    order = [F.col("created_on"), F.col("_kind"), F.col("_jid").asc_nulls_last(), F.col("cycle_id"), F.col("_lag")]
+    order = [F.col("created_on"), F.col("_kind"), F.col("_jid").asc_nulls_last(), F.col("_ev_s"), F.col("_ev_p"),
+             F.col("cycle_id"), F.col("_lag")]
     is_ev = F.col("_kind") == 0
     sums = {"c_events": is_ev.cast("int"), **{f"c_{f[2:]}": F.col(f) for f in flags}}
     latest_times = {
@@ -169,35 +166,20 @@ def history_features(probes: DataFrame, events: DataFrame, carry: list[str], max
         "t_corrective": F.when(is_ev & (F.col("f_corrective") == 1), F.col("created_on")),
         "t_move": F.when(is_ev & F.col("f_move"), F.col("created_on")),
     }
-    largest = u.groupBy("unit").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= max_unit_rows:
-        # every unit's history fits one task: one window per unit
-        w = Window.partitionBy("unit").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        u = u.select(
-            "unit", "cycle_id", "observation_on", "_lag", "_kind",
-            *[e.over(w).alias(n) for n, e in {k: F.sum(v) for k, v in sums.items()}.items()],
-            *[F.last(e, ignorenulls=True).over(w).alias(n) for n, e in latest_times.items()],
-            F.last(F.when(is_ev, F.struct(F.col("_ev_s").alias("s"), F.col("_ev_p").alias("p"))), ignorenulls=True)
-            .over(w).alias("last_ev"),
-        ).where(F.col("_kind") == 1)
-    else:
-        # a unit with a very long history: running values per (unit, day) combined with the
-        # earlier days' totals, so no unit is one task
-        latest = F.struct(F.col("created_on"), F.coalesce(F.col("_jid"), F.lit(2**63 - 1)), F.col("_ev_s").alias("s"),
-                          F.col("_ev_p").alias("p"))
-        u = keyed_running(
-            u.where(F.col("unit").isNotNull()), ["unit"], order, F.to_date("created_on"),
-            sums=sums, maxes={**latest_times, "last_ev": F.when(is_ev, latest)}, null_keys=False,
-        ).where(F.col("_kind") == 1).select(
-            "unit", "cycle_id", "observation_on", "_lag", "_kind", *sums, *latest_times, "last_ev",
-        )
+    w = Window.partitionBy("unit").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    u = u.select(
+        "unit", "cycle_id", "observation_on", "_lag", "_kind",
+        *[e.over(w).alias(n) for n, e in {k: F.sum(v) for k, v in sums.items()}.items()],
+        *[F.last(e, ignorenulls=True).over(w).alias(n) for n, e in latest_times.items()],
+        F.last(F.when(is_ev, F.struct(F.col("_ev_s").alias("s"), F.col("_ev_p").alias("p"))), ignorenulls=True)
+        .over(w).alias("last_ev"),
+    ).where(F.col("_kind") == 1)
 
     def at(lag: int, c: str) -> Column:
         return F.max(F.when(F.col("_lag") == lag, F.col(c)))
 
     t = F.col("observation_on")
     g = u.groupBy("unit", "cycle_id", "observation_on").agg(
-        *[F.max(F.when(F.col("_lag") == 0, F.col(c))).alias(c) for c in carry],
         at(0, "c_events").alias("events_total"),
         at(0, "c_failure").alias("failures_total"),
         at(0, "c_corrective").alias("corrective_total"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from partlife.config import Settings
 from partlife.plans import cleaning, features, lifecycle
 from partlife.sources.store import materialize
-from partlife.sources.tables import read_sources
+from partlife.sources.tables import read_sources, source_version
 
 _LAYERS: dict[tuple, "AnalyticsLayer"] = {}
 
@@ -26,9 +26,11 @@ _LAYERS: dict[tuple, "AnalyticsLayer"] = {}
 def layer(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> "AnalyticsLayer":
     """The (memoized) analytics layer of one source folder in this Spark application."""
     settings = settings or Settings()
-    key = (spark.sparkContext.applicationId, source_dir, settings)
+    key = (spark.sparkContext.applicationId, source_dir, settings, source_version(spark, source_dir))
     found = _LAYERS.get(key)
     if found is None:
+        if any(k[:3] == key[:3] for k in _LAYERS):
+            forget(spark, source_dir)  # the files have changed
         found = AnalyticsLayer(spark, source_dir, settings)
         _LAYERS[key] = found
     return found
@@ -88,7 +90,7 @@ class AnalyticsLayer:
     @cached_property
     def cycles(self) -> DataFrame:
         """Installation cycles with reliability, previous-cycle stats and parent links."""
-        raw = lifecycle.installation_cycles(self.timeline, self.candidates, self.data_end)
+        raw = lifecycle.installation_cycles(self.timeline, self.onsets, self.data_end)
         rel = lifecycle.cycle_reliability(raw, self.timeline, self.classified, self.settings)
         prev = lifecycle.previous_cycle_stats(raw)
         links = lifecycle.parent_links(raw, self.src["item_request_out"], self.src["mtr_item"], self.src["inventory_item"])

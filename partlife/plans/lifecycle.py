@@ -34,12 +34,17 @@ def desc(ts: str = "created_on", jid: str = "journey_id") -> list[Column]:
     return [F.col(ts).desc_nulls_first(), F.col(jid).desc_nulls_first()]
 
 
+def after_probe() -> list[Column]:
+    """Descending (time, id) with a probe (kind 0) before its own event, so that only later events precede it."""
+    return [*desc(), F.col("kind").asc()]
+
+
 # --------------------------------------------------------------------------- onsets
 
 def onset_candidates(enriched: DataFrame) -> DataFrame:
     """Every journey row that starts a confirmed failure (exact copies collapsed)."""
     e = enriched.where(F.col("unit").isNotNull() & F.col("created_on").isNotNull()).select(
-        "journey_id", "unit", "created_on", "status", "work_type", "category", "model", "date_valid", "found",
+        "journey_id", "event_key", "unit", "created_on", "status", "work_type", "category", "model", "date_valid", "found",
         "consistent", "place_code", "activity",
     )
     key = order_key()
@@ -58,7 +63,7 @@ def onset_candidates(enriched: DataFrame) -> DataFrame:
         (F.col("category") == "PART") & F.col("date_valid") & F.col("found") & F.col("consistent")
     )
     out = out.select(
-        "journey_id", "unit", F.col("created_on").alias("onset_on"), "basis",
+        "journey_id", "event_key", "unit", F.col("created_on").alias("onset_on"), "basis",
         F.coalesce(in_cohort, F.lit(False)).alias("in_cohort"),
         F.when(F.col("category") == "PART", F.lit("IN_COHORT")).alias("_part"),
         "category", "date_valid", "found", "consistent", "model", "place_code",
@@ -67,17 +72,15 @@ def onset_candidates(enriched: DataFrame) -> DataFrame:
 
 
 def failure_onsets(candidates: DataFrame) -> DataFrame:
-    """One row per onset event id (ids repeated with other content keep their earliest onset).
+    """One row per onset event (ids repeated with other content keep their earliest onset).
 
     Besides the reported columns it keeps ``date_valid``, ``model`` and
     ``place_code`` of the onset row for the downstream stages.
     """
-    fields = ["unit", "onset_on", "basis", "in_cohort", "date_valid", "model", "place_code"]
-    keyed = candidates.where(F.col("journey_id").isNotNull()).groupBy("journey_id").agg(
+    fields = ["journey_id", "unit", "onset_on", "basis", "in_cohort", "date_valid", "model", "place_code"]
+    return candidates.groupBy("event_key").agg(
         F.min_by(F.struct(*fields), F.struct("onset_on", "unit", "basis", "model", "place_code")).alias("r")
-    ).select("journey_id", "r.*")
-    unkeyed = candidates.where(F.col("journey_id").isNull()).select("journey_id", *fields).distinct()
-    return keyed.unionByName(unkeyed)
+    ).select("event_key", "r.*")
 
 
 ONSET_COLUMNS = ("journey_id", "unit", "onset_on", "basis", "in_cohort")
@@ -119,8 +122,8 @@ def classify(enriched: DataFrame, onsets: DataFrame, settings: Settings) -> Data
         cond = e if cond is None else cond & e
     x = x.join(bulk, cond, "left").withColumn("is_bulk", F.coalesce(F.col("_b_hit"), F.lit(False)))
     x = x.drop(*[f"_b_{c}" for c in gk], "_b_hit")
-    ids = onsets.select(F.col("journey_id").alias("_oid")).where(F.col("_oid").isNotNull()).distinct()
-    x = x.join(ids, x["journey_id"] == ids["_oid"], "left").withColumn("is_onset", F.col("_oid").isNotNull()).drop("_oid")
+    ids = onsets.select(F.col("event_key").alias("_oid")).distinct()
+    x = x.join(ids, x["event_key"] == ids["_oid"], "left").withColumn("is_onset", F.col("_oid").isNotNull()).drop("_oid")
     st = F.col("status")
     reception = (st == C.OK) & (F.col("activity") == C.RECEPTION)
     cls = (
@@ -146,8 +149,8 @@ CLASSIFY_COLUMNS = ("journey_id", "unit", "event_class", "is_recon", "is_bulk",
 
 def label_events(classified: DataFrame, onsets: DataFrame) -> DataFrame:
     """Every cleaned event with onset flag, planned-RECON flag, cohort status and label basis."""
-    ob = onsets.where(F.col("journey_id").isNotNull()).select(F.col("journey_id").alias("_oid"), F.col("basis").alias("label_basis"))
-    x = classified.join(ob, classified["journey_id"] == ob["_oid"], "left")
+    ob = onsets.select(F.col("event_key").alias("_oid"), F.col("basis").alias("label_basis"))
+    x = classified.join(ob, classified["event_key"] == ob["_oid"], "left")
     planned = F.coalesce(
         (F.col("status") == C.DISMANTLED) & ((F.col("work_type") == C.RECON) | (F.col("activity") == C.RECON)), F.lit(False)
     )
@@ -200,7 +203,7 @@ def data_end_of(timeline: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- cycles
 
-def installation_cycles(timeline: DataFrame, candidates: DataFrame, data_end: DataFrame) -> DataFrame:
+def installation_cycles(timeline: DataFrame, onsets: DataFrame, data_end: DataFrame) -> DataFrame:
     """PART installation cycles: install to failure, reinstall or data end."""
     inst = timeline.where((F.col("status") == C.INSTALLED) & (F.col("category") == "PART"))
     w = Window.partitionBy("unit").orderBy(*asc(), F.col("place_code").asc_nulls_last(), F.col("wo_code_clean").asc_nulls_last())
@@ -208,16 +211,16 @@ def installation_cycles(timeline: DataFrame, candidates: DataFrame, data_end: Da
     inst_rows = inst.select(
         "unit", "created_on", "journey_id", F.lit(0).alias("kind"), "seq", "model", "item_type", "place_code", "client_code",
         "found", "consistent", "wo_code_clean", "host", "pairing",
-        F.lit(None).cast("string").alias("basis"), F.lit(None).cast("boolean").alias("onset_in_cohort"),
+        F.lit(None).cast("string").alias("basis"), F.lit(None).cast("long").alias("onset_key"),
     )
-    on_rows = candidates.select(
+    on_rows = onsets.select(
         "unit", F.col("onset_on").alias("created_on"), "journey_id", F.lit(1).alias("kind"),
         F.lit(None).cast("int").alias("seq"), F.lit(None).cast("string").alias("model"),
         F.lit(None).cast("string").alias("item_type"), F.lit(None).cast("string").alias("place_code"),
         F.lit(None).cast("string").alias("client_code"), F.lit(None).cast("boolean").alias("found"),
         F.lit(None).cast("boolean").alias("consistent"), F.lit(None).cast("string").alias("wo_code_clean"),
         F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("pairing"),
-        "basis", F.col("in_cohort").alias("onset_in_cohort"),
+        "basis", F.col("event_key").alias("onset_key"),
     )
     u = inst_rows.unionByName(on_rows)
     key = order_key()
@@ -226,7 +229,7 @@ def installation_cycles(timeline: DataFrame, candidates: DataFrame, data_end: Da
     u = u.withColumn(
         "_next_onset",
         next_match("unit", d, F.when(F.col("kind") == 1, F.struct(key.alias("k"), F.col("journey_id").alias("jid"),
-                                                                   F.col("basis").alias("basis")))),
+                                                                   F.col("basis").alias("basis"), F.col("onset_key").alias("key")))),
     )
     c = u.where(F.col("kind") == 0).crossJoin(one_row(data_end))
     failed = F.col("_next_onset").isNotNull() & (F.col("_next_install").isNull() | (F.col("_next_onset.k") < F.col("_next_install")))
@@ -251,6 +254,7 @@ def installation_cycles(timeline: DataFrame, candidates: DataFrame, data_end: Da
         "wo_code_clean", "host", "pairing",
         F.when(failed, F.col("_next_onset.jid")).alias("onset_journey_id"),
         F.when(failed, F.col("_next_onset.basis")).alias("onset_basis"),
+        F.when(failed, F.col("_next_onset.key")).alias("onset_event_key"),
         "data_end",
     )
 
@@ -355,15 +359,16 @@ def failure_flow(onsets: DataFrame, timeline: DataFrame, settings: Settings) ->
 
     The window is ``[onset, boundary]`` by time only.  In the descending sort
     events come before the probe at the same instant, so events at the onset
-    instant count; the boundary is the next install or onset strictly later.
+    instant count; the boundary is the next install or onset in (time, id) order.
     """
     probes = onsets.where(F.col("date_valid") & F.col("unit").isNotNull())
     ev = timeline.select(
         "unit", "created_on", "journey_id", "status", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("probe_id"),
+        F.lit(None).cast("boolean").alias("in_cohort"),
     )
     pr = probes.select(
-        "unit", F.col("onset_on").alias("created_on"), F.lit(None).cast("long").alias("journey_id"),
-        F.lit(None).cast("string").alias("status"), F.lit(0).alias("kind"), F.col("journey_id").alias("probe_id"),
+        "unit", F.col("onset_on").alias("created_on"), "journey_id",
+        F.lit(None).cast("string").alias("status"), F.lit(0).alias("kind"), F.col("event_key").alias("probe_id"), "in_cohort",
     )
     u = ev.unionByName(pr)
     d = [F.col("created_on").desc(), F.col("kind").desc(), F.col("journey_id").desc_nulls_first()]
@@ -375,7 +380,7 @@ def failure_flow(onsets: DataFrame, timeline: DataFrame, settings: Settings) ->
         "_out", next_match("unit", d, F.when(st.isin(C.REPAIRED, *C.BAD_OUTCOMES), F.struct(t.alias("t"), st.alias("s"))))
     )
     p = u.where(F.col("kind") == 0).crossJoin(one_row(timeline.agg(F.max("created_on").alias("data_end"))))
-    p = p.join(_next_strictly_after(timeline, probes), "probe_id", "left")
+    p = p.join(_next_boundary(timeline, probes), "probe_id", "left")
     boundary = F.coalesce(F.col("_boundary"), F.col("data_end"))
 
     def within(c: Column) -> Column:
@@ -394,21 +399,20 @@ def failure_flow(onsets: DataFrame, timeline: DataFrame, settings: Settings) ->
         .otherwise(F.lit("OPEN"))
     )
     return p.select(
-        F.col("probe_id").alias("journey_id"), "unit", F.col("created_on").alias("onset_on"),
+        "journey_id", F.col("probe_id").alias("event_key"), "in_cohort", "unit", F.col("created_on").alias("onset_on"),
         returned.alias("returned_on"), repair.alias("repair_on"), outcome.alias("outcome"), out_on.alias("outcome_on"),
         flow.alias("flow_status"), boundary.alias("boundary_on"), "data_end",
     )
 
 
-def _next_strictly_after(timeline: DataFrame, probes: DataFrame) -> DataFrame:
-    """Earliest install or onset of the unit strictly later (by time) than each probe's onset."""
+def _next_boundary(timeline: DataFrame, probes: DataFrame) -> DataFrame:
+    """Earliest install or onset of the unit after each probe's onset in (time, id) order."""
     ev = timeline.where((F.col("status") == C.INSTALLED) | F.col("is_onset")).select(
-        "unit", "created_on", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("probe_id"))
-    pr = probes.select("unit", F.col("onset_on").alias("created_on"), F.lit(0).alias("kind"), F.col("journey_id").alias("probe_id"))
+        "unit", "created_on", "journey_id", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("probe_id"))
+    pr = probes.select("unit", F.col("onset_on").alias("created_on"), "journey_id", F.lit(0).alias("kind"),
+                       F.col("event_key").alias("probe_id"))
     u = ev.unionByName(pr)
-    # descending time, probes first at one instant: only strictly later events precede a probe
-    d = [F.col("created_on").desc(), F.col("kind").asc()]
-    u = u.withColumn("_boundary", next_match("unit", d, F.when(F.col("kind") == 1, F.col("created_on"))))
+    u = u.withColumn("_boundary", next_match("unit", after_probe(), F.when(F.col("kind") == 1, F.col("created_on"))))
     return u.where(F.col("kind") == 0).select("probe_id", "_boundary")
 
 
@@ -474,15 +478,14 @@ def repair_outcomes(flow: DataFrame, onsets: DataFrame, timeline: DataFrame, set
     The first verdict (REPAIRED or a bad outcome) inside the flow window
     decides; a reinstall at any later time means the unit survived.
     """
-    coh = onsets.select("journey_id", F.col("in_cohort").alias("_coh"))
-    f = flow.join(coh, "journey_id", "left").where(F.col("_coh"))
+    f = flow.where(F.col("in_cohort"))
     ev = timeline.where(F.col("status").isin(C.REPAIRED, C.INSTALLED, *C.BAD_OUTCOMES)).select(
         "unit", "created_on", "journey_id", "status", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("probe_id"),
         F.lit(None).cast("timestamp_ntz").alias("boundary_on"), F.lit(None).cast("timestamp_ntz").alias("data_end"),
     )
     pr = f.select(
-        "unit", F.col("onset_on").alias("created_on"), F.lit(None).cast("long").alias("journey_id"),
-        F.lit(None).cast("string").alias("status"), F.lit(0).alias("kind"), F.col("journey_id").alias("probe_id"),
+        "unit", F.col("onset_on").alias("created_on"), "journey_id",
+        F.lit(None).cast("string").alias("status"), F.lit(0).alias("kind"), F.col("event_key").alias("probe_id"),
         "boundary_on", "data_end",
     )
     u = ev.unionByName(pr)
@@ -494,7 +497,7 @@ def repair_outcomes(flow: DataFrame, onsets: DataFrame, timeline: DataFrame, set
         next_match("unit", d, F.when(st.isin(C.REPAIRED, *C.BAD_OUTCOMES),
                                      F.struct(F.col("created_on").alias("t"), st.alias("s")))),
     )
-    u = u.withColumn("_reinstall", next_match("unit", d, F.when(st == C.INSTALLED, F.col("created_on"))))
+    u = u.withColumn("_reinstall", next_match("unit", after_probe(), F.when(st == C.INSTALLED, F.col("created_on"))))
     w_prior = Window.partitionBy("unit").orderBy(*a_).rowsBetween(Window.unboundedPreceding, 0)
     u = u.withColumn("prior_repairs", F.count_if(st == C.REPAIRED).over(w_prior).cast("int"))
     a = u.where(F.col("kind") == 0)
@@ -512,12 +515,12 @@ def repair_outcomes(flow: DataFrame, onsets: DataFrame, timeline: DataFrame, set
         .otherwise(F.lit("UNLABELLED"))
     )
     a = a.select(
-        F.col("probe_id").alias("journey_id"), "unit", F.col("created_on").alias("onset_on"), outcome.alias("outcome"),
+        "journey_id", F.col("probe_id").alias("event_key"), "unit", F.col("created_on").alias("onset_on"), outcome.alias("outcome"),
         "prior_repairs", F.when(v_in, F.col("_verdict.t")).alias("verdict_on"), F.col("_reinstall").alias("reinstall_on"),
     )
     # prior failures: the unit's onsets up to and including this one
-    on_u = onsets.where(F.col("unit").isNotNull()).select("unit", F.col("onset_on").alias("_t"), F.col("journey_id").alias("_j"))
+    on_u = onsets.where(F.col("unit").isNotNull()).select("unit", F.col("onset_on").alias("_t"), F.col("journey_id").alias("_j"), "event_key")
     w = Window.partitionBy("unit").orderBy(F.col("_t"), F.col("_j").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     on_u = on_u.withColumn("prior_failures", F.count(F.lit(1)).over(w).cast("int"))
-    a = a.join(on_u.select(F.col("_j").alias("journey_id"), "prior_failures"), "journey_id", "left")
-    return a.select("journey_id", "unit", "onset_on", "outcome", "prior_failures", "prior_repairs", "verdict_on", "reinstall_on")
+    a = a.join(on_u.select("event_key", "prior_failures"), "event_key", "left")
+    return a.select("journey_id", "event_key", "unit", "onset_on", "outcome", "prior_failures", "prior_repairs", "verdict_on", "reinstall_on")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.hazard import hazard_chain
-from partlife.functions.timecols import log1p_nonneg, plus_days
+from partlife.functions.timecols import log1p_nonneg, plus_days, ts_lit
 from partlife.operators.joins import one_row
 from partlife.operators.metrics import binary_metrics
 from partlife.operators.prefix import global_prefix_sum
@@ -145,12 +145,6 @@ def load_json(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.parquet(path).first()["doc"])
 
 
-def state_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "meta"))
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 # --------------------------------------------------------------------------- failure model
 
 def support_totals(snapshots: DataFrame) -> DataFrame:
@@ -168,7 +162,9 @@ def train_failure_model(ly, path: str, params: GBTParams = GBTParams(), version:
     train = f.where(F.col("split") == "TRAIN")
     val = f.where(F.col("split") == "VALIDATION")
     model, calibrator = fit_failure_model(train, val, params)
-    scored = calibrate(calibrator, raw_score(model, f))
+    # scored once: metrics and stored test scores both read it
+    scored = materialize(calibrate(calibrator, raw_score(model, f)).select(
+        "cycle_id", "unit", "observation_on", "split", "label_30", "raw_score", "score", "model", "model_category"))
     metrics = binary_metrics(scored, "label_30", "score", by=["split"])
     metrics = metrics.withColumn("warning", (F.col("split") == "TEST") & (F.col("positives") < 30))
     metrics = metrics.select(F.lower("split").alias("split"), "rows", "positives", "roc_auc", "average_precision", "brier",
@@ -289,17 +285,17 @@ def scrap_episodes(ly) -> DataFrame:
                    F.lit(None).cast("long").alias("_probe"))
     pr = o.select("unit", F.col("onset_on").alias("created_on"), F.lit(None).cast("long").alias("journey_id"),
                   F.lit(None).cast("string").alias("item_type"), F.lit(None).cast("string").alias("status"), F.lit(2).alias("_k"),
-                  F.col("journey_id").alias("_probe"))
+                  F.col("event_key").alias("_probe"))
     u = ev.unionByName(pr)
     w = Window.partitionBy("unit").orderBy("created_on", "_k", F.col("journey_id").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, 0)
     u = u.withColumn("_type", F.last("item_type", ignorenulls=True).over(w))
     u = u.withColumn("_first_install", F.min(F.when(F.col("status") == C.INSTALLED, F.col("created_on"))).over(w))
-    p = u.where(F.col("_k") == 2).select(F.col("_probe").alias("journey_id"), F.col("_type").alias("item_type"), "_first_install")
-    cyc = ly.cycles.where(F.col("end_reason") == "FAILURE").select(F.col("onset_journey_id").alias("journey_id"),
+    p = u.where(F.col("_k") == 2).select(F.col("_probe").alias("event_key"), F.col("_type").alias("item_type"), "_first_install")
+    cyc = ly.cycles.where(F.col("end_reason") == "FAILURE").select(F.col("onset_event_key").alias("event_key"),
                                                                   F.col("duration_days").alias("cycle_age_days"))
-    cyc = cyc.groupBy("journey_id").agg(F.max("cycle_age_days").alias("cycle_age_days"))
-    x = o.join(p, "journey_id", "left").join(cyc, "journey_id", "left")
+    cyc = cyc.groupBy("event_key").agg(F.max("cycle_age_days").alias("cycle_age_days"))
+    x = o.join(p, "event_key", "left").join(cyc, "event_key", "left")
     from partlife.functions.timecols import days_between
 
     x = x.withColumn("total_age_days", days_between(F.col("_first_install"), F.col("onset_on"))).drop("_first_install")
@@ -331,7 +327,7 @@ def scrap_training_rows(ly) -> DataFrame:
     """Labelled episodes from the scrap era on, split at the 30-day model's test start."""
     from partlife.plans.features import split_dates
 
-    e = scrap_episodes(ly).where(F.col("label").isNotNull() & (F.col("onset_on") >= F.lit(ly.settings.scrap_era_start)))
+    e = scrap_episodes(ly).where(F.col("label").isNotNull() & (F.col("onset_on") >= ts_lit(ly.settings.scrap_era_start)))
     e = e.crossJoin(one_row(ly.data_end))
     _, test_start = split_dates(F.col("data_end"))
     return e.withColumn("split", F.when(F.col("onset_on") < test_start, F.lit("TRAIN")).otherwise(F.lit("TEST")))
@@ -341,7 +337,10 @@ def _scrap_estimators(train: DataFrame, n_trees: int = 500, seed: int = 42):
     w = class_weights(train, "label")
     total_w = w.agg(F.sum("weight")).first()[0] or 1.0
     stages = indexed_assembler(["item_type_category"], SCRAP_NUMERIC)
-    lr = Pipeline(stages=stages + [LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+    # a category's index is no quantity: the linear model gets one column per item type
+    hot = [stages[0], OneHotEncoder(inputCols=["item_type_category_idx"], outputCols=["item_type_hot_idx"], handleInvalid="keep"),
+           VectorAssembler(inputCols=["item_type_hot_idx", *SCRAP_NUMERIC], outputCol="features", handleInvalid="keep")]
+    lr = Pipeline(stages=hot + [LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                                       regParam=1.0 / (0.3 * total_w), elasticNetParam=0.0, maxIter=200)])
     rf = Pipeline(stages=stages + [RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                                           numTrees=n_trees, maxDepth=4, minInstancesPerNode=10, seed=seed,
@@ -356,7 +355,7 @@ def ensemble_score(models, df: DataFrame, out: str = "raw_score") -> DataFrame:
     return b.withColumn(out, (F.col("_p_lr") + F.col("_p_rf")) / 2.0).drop("_p_lr", "_p_rf")
 
 
-def stratified_folds(df: DataFrame, k: int, key: str = "journey_id", label: str = "label") -> DataFrame:
+def stratified_folds(df: DataFrame, k: int, key: str = "event_key", label: str = "label") -> DataFrame:
     """Fold = position in hash order within each class, modulo k (repeatable, exactly class-balanced).
 
     Positions come from one range-partitioned global rank over (label, hash,

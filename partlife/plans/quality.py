@@ -9,6 +9,9 @@ turns into a partial limit before the shuffle.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,98 +184,115 @@ def validate_statuses(src: dict[str, DataFrame]) -> DataFrame:
 
 # --------------------------------------------------------------------------- rule summary
 
-def _rules_of(table: str, df: DataFrame, rules: list[tuple[str, Column, str, str]]) -> DataFrame:
-    row = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_r{i}")
-                                                       for i, (_, cond, _, _) in enumerate(rules)])
-    items = [
-        (F.lit(f"{table}:{name}").alias("rule_name"), F.lit(table).alias("table_name"), F.col("_total").alias("total_rows"),
-         F.col(f"_r{i}").alias("failed_rows"), F.lit(sev).alias("severity"), F.lit(desc).alias("description"))
-        for i, (name, _, sev, desc) in enumerate(rules)
-    ]
-    out = _stack(row, items)
+#: What can be wrong with a field: how the rule reads, and how grave it is.
+PROBLEMS = {
+    "missing": ("is missing", "WARNING"),
+    "unmatched": ("matches no entry of its reference table", "INFO"),
+    "implausible": ("is missing, before 1971 or in the wrong order", "WARNING"),
+    "future": ("lies after the as-of date", "WARNING"),
+    "contradictory": ("contradicts a related table", "WARNING"),
+    "ambiguous": ("fits several entries of its reference table", "WARNING"),
+    "invalid": ("is neither 0 nor 1", "INFO"),
+    "negative": ("is below zero", "CRITICAL"),
+    "repeated": ("is shared by several rows", "CRITICAL"),
+}
+#: Rules that weigh more than others of their kind.
+GRAVER = {
+    ("unmatched", "part model"): "WARNING", ("unmatched", "work order"): "WARNING", ("unmatched", "unit identity"): "WARNING",
+    ("missing", "order code"): "CRITICAL",
+}
+
+
+def _checked(table: str, df: DataFrame, checks: dict[str, dict[str, Column]]) -> DataFrame:
+    """Count the rows of ``df`` that have each problem; ``checks`` maps problem and field to the failing condition."""
+    rules = [(problem, field, condition) for problem, fields in checks.items() for field, condition in fields.items()]
+    row = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(F.coalesce(condition, F.lit(False))).alias(f"_r{i}")
+                                                      for i, (_, _, condition) in enumerate(rules)])
+    items = []
+    for i, (problem, field, _) in enumerate(rules):
+        text, severity = PROBLEMS[problem]
+        items.append((F.lit(f"{table}.{field.replace(' ', '_')}.{problem}").alias("rule_name"), F.lit(table).alias("table_name"),
+                      F.col("_total").alias("total_rows"), F.col(f"_r{i}").alias("failed_rows"),
+                      F.lit(GRAVER.get((problem, field), severity)).alias("severity"),
+                      F.lit(f"The {field} {text}.").alias("description")))
     pct = F.round(F.try_divide(F.col("failed_rows").cast("double") * 100.0, F.col("total_rows").cast("double")), 2)
-    return out.withColumn("failed_pct", pct)
+    return _stack(row, items).withColumn("failed_pct", pct)
 
 
 def quality_summary(ly) -> DataFrame:
-    """Forty-seven named data-quality rules over the journey, stock, order, history and MTBF tables."""
-    s = ly.settings
-    src = ly.src
-    as_of = ts_lit(s.as_of)
-    lo = ts_lit(s.min_valid)
-    e = ly.enriched
-    journey = _rules_of("item_journey", e, [
-        ("missing_item_identifier", F.col("missing_identity"), "WARNING", "Pairing code and host serial are both empty"),
-        ("missing_item_model", F.col("model").isNull(), "WARNING", "Item model is empty after cleaning"),
-        ("invalid_date", F.col("created_on").isNull() | (F.col("created_on") < lo), "WARNING", "Event time is missing or before 1971"),
-        ("future_date", F.col("created_on") > as_of, "WARNING", "Event time is after the as-of date"),
-        ("duplicate_journey_id", F.col("dup_id"), "CRITICAL", "Journey id is used by more than one row"),
-        ("item_model_not_found", F.col("model").isNotNull() & ~F.col("model_known"), "WARNING", "Item model is not in the item master"),
-        ("work_order_not_found", F.col("wo_code_clean").isNotNull() & ~F.col("order_found"), "WARNING",
-         "Work-order code is set but no such work order exists"),
-        ("status_not_found", ~F.col("status_known"), "INFO", "Status is not in the status master"),
-        ("location_not_found", F.col("place_unmatched"), "INFO", "Place matches no master location code, name, alias or accepted fuzzy match"),
-        ("client_not_found", F.col("client_unmatched"), "INFO", "Client matches no master client code, name, alias or accepted fuzzy match"),
-        ("work_type_not_found", ~F.col("work_type_known"), "INFO", "Work type matches no master work-type code or name"),
-        ("work_type_inconsistent", F.col("work_type_conflict"), "WARNING", "Journey work type differs from its work order's work type"),
-        ("item_identifier_not_found", ~F.col("found") & ~F.col("missing_identity"), "WARNING",
-         "Identifier is set but not found in the stock register"),
-        ("item_model_inconsistent", F.col("found") & ~F.col("consistent"), "WARNING",
-         "Identifier is found in the stock register with another model"),
-    ])
-    items = _item_flags(src, s)
-    item = _rules_of("inventory_item", items, [
-        ("missing_item_identifier", F.col("_pairing").isNull() & F.col("_sn").isNull(), "WARNING", "Pairing code and SN reference are both empty"),
-        ("missing_item_model", F.col("_model").isNull(), "WARNING", "Item model is empty after cleaning"),
-        ("item_model_not_found", F.col("_model").isNotNull() & ~F.col("model_known"), "WARNING", "Item model is not in the item master"),
-        ("location_not_found", F.col("_loc").isNotNull() & ~F.col("location_known"), "WARNING", "Location code is not in the location master"),
-        ("status_not_found", F.col("_status").isNotNull() & ~F.col("status_known"), "INFO", "Status is not an inventory status"),
-        ("invalid_date", F.col("received_date").isNull() | (F.col("received_date") < F.to_date(lo)) | ~F.col("dates_ordered"),
-         "WARNING", "Received date is missing, before 1971, or dates are out of order"),
-        ("future_date", F.col("future_date"), "WARNING", "A date is after the as-of date"),
-    ])
-    wo = _order_flags(src, s)
-    order = _rules_of("work_order", wo, [
-        ("missing_work_order_code", F.col("wo_code").isNull(), "CRITICAL", "Work-order code is empty after cleaning"),
-        ("missing_work_order_history", ~F.col("has_history"), "WARNING", "Work order has no history rows"),
-        ("current_status_inconsistent", ~F.col("status_consistent"), "WARNING", "Current status differs from the latest history status"),
-        ("invalid_due_date", F.col("start_date").isNull() | F.col("due_date").isNull() | (F.col("start_date") > F.col("due_date")),
-         "WARNING", "Start or due date is missing or start is after due"),
-        ("invalid_date", F.col("created_on").isNull() | (F.col("created_on") < lo) | (F.col("updated_on") < F.col("created_on")),
-         "WARNING", "Creation time is missing, before 1971, or after the update time"),
-        ("future_date", (F.col("created_on") > as_of) | (F.col("updated_on") > as_of)
-         | (F.col("start_date").cast("timestamp_ntz") > as_of) | (F.col("due_date").cast("timestamp_ntz") > as_of),
-         "WARNING", "A date is after the as-of date"),
-        ("status_not_found", F.col("_cs").isNotNull() & F.col("_cs_code").isNull(), "INFO", "Current status is not a work status"),
-        ("latest_status_not_found", F.col("latest_status").isNotNull() & F.col("lat_code").isNull(), "INFO",
-         "Latest history status is not a work status"),
-        ("work_type_not_found", F.col("wt").isNotNull() & ~F.col("work_type_known"), "INFO", "Work type is not in the work-type master"),
-        ("location_not_found", F.col("_loc").isNotNull() & F.col("_loc_key").isNull(), "INFO", "Location is not in the location master"),
-    ])
-    h = _history_flags(src, s)
-    hist = _rules_of("work_order_history", h, [
-        ("work_order_not_found", F.col("orphan"), "WARNING", "History row refers to an unknown work order"),
-        ("status_not_found", F.col("_s").isNotNull() & ~F.col("status_known"), "INFO", "Status is not a work status"),
-        ("invalid_date", F.col("created_on").isNull() | (F.col("created_on") < lo), "WARNING", "Time is missing or before 1971"),
-        ("future_date", F.col("created_on") > as_of, "WARNING", "Time is after the as-of date"),
-        ("invalid_activity_sequence", F.col("time_backwards"), "WARNING", "Time runs backwards in history-id order"),
-        ("location_not_found", F.col("_p").isNotNull() & ~F.col("place_known"), "INFO", "Place matches no master location"),
-    ])
-    mt = _mtbf_flags(src, s)
-    mtbf = _rules_of("mtbf_record", mt, [
-        ("missing_item_identifier", F.col("_sn").isNull(), "WARNING", "SN reference is empty"),
-        ("negative_time_operation", F.col("time_operation") < 0, "CRITICAL", "Operating time is negative"),
-        ("item_model_not_found", F.col("model_match") == "UNMATCHED", "WARNING", "Item model is not in the item master"),
-        ("client_not_found", ~F.col("client_known"), "INFO", "Client code is not in the client master"),
-        ("location_not_found", ~F.col("location_known"), "WARNING", "Location code is not in the location master"),
-        ("invalid_is_active", ~F.coalesce(F.col("is_active").isin(0, 1), F.lit(False)), "INFO", "is_active is not 0 or 1"),
-        ("invalid_is_repair", ~F.coalesce(F.col("is_repair").isin(0, 1), F.lit(False)), "INFO", "is_repair is not 0 or 1"),
-        ("ambiguous_item_model", F.col("model_match") == "AMBIGUOUS", "WARNING", "Model name matches more than one master model"),
-        ("invalid_date", F.col("created_on").isNull() | (F.col("created_on") < lo), "WARNING", "Time is missing or before 1971"),
-        ("future_date", F.col("created_on") > as_of, "WARNING", "Time is after the as-of date"),
-    ])
-    out = journey.unionByName(item).unionByName(order).unionByName(hist).unionByName(mtbf)
-    return out.select("rule_name", "table_name", "total_rows", "failed_rows", "failed_pct", "severity", "description")
+    """Forty-seven rules over the journey, stock, order, history and MTBF tables, each a field and what is wrong with it."""
+    as_of, first = ts_lit(ly.settings.as_of), ts_lit(ly.settings.min_valid)
+
+    def implausible(time: str) -> Column:
+        return F.col(time).isNull() | (F.col(time) < first)
+
+    def future(*times: str) -> Column:
+        return functools.reduce(operator.or_, [F.coalesce(F.col(t).cast("timestamp_ntz") > as_of, F.lit(False)) for t in times])
+
+    def unmatched(value: str, known: str) -> Column:
+        return F.col(value).isNotNull() & ~F.col(known)
+
+    parts = [
+        _checked("item_journey", ly.enriched, {
+            "missing": {"unit identity": F.col("missing_identity"), "part model": F.col("model").isNull()},
+            "implausible": {"event time": implausible("created_on")},
+            "future": {"event time": future("created_on")},
+            "repeated": {"journey id": F.col("dup_id")},
+            "unmatched": {
+                "unit identity": ~F.col("found") & ~F.col("missing_identity"),
+                "part model": unmatched("model", "model_known"),
+                "work order": unmatched("wo_code_clean", "order_found"),
+                "work type": ~F.col("work_type_known"),
+                "status": ~F.col("status_known"),
+                "place": F.col("place_unmatched"),
+                "client": F.col("client_unmatched"),
+            },
+            "contradictory": {"part model": F.col("found") & ~F.col("consistent"), "work type": F.col("work_type_conflict")},
+        }),
+        _checked("inventory_item", _item_flags(ly.src, ly.settings), {
+            "missing": {"unit identity": F.col("_pairing").isNull() & F.col("_sn").isNull(), "part model": F.col("_model").isNull()},
+            "implausible": {"received date": F.col("received_date").isNull() | (F.col("received_date") < F.to_date(first))
+                            | ~F.col("dates_ordered")},
+            "future": {"date": F.col("future_date")},
+            "unmatched": {
+                "part model": unmatched("_model", "model_known"),
+                "location": unmatched("_loc", "location_known"),
+                "status": unmatched("_status", "status_known"),
+            },
+        }),
+        _checked("work_order", _order_flags(ly.src, ly.settings), {
+            "missing": {"order code": F.col("wo_code").isNull(), "history": ~F.col("has_history")},
+            "implausible": {
+                "entry time": implausible("created_on") | (F.col("updated_on") < F.col("created_on")),
+                "due date": F.col("start_date").isNull() | F.col("due_date").isNull() | (F.col("start_date") > F.col("due_date")),
+            },
+            "future": {"date": future("created_on", "updated_on", "start_date", "due_date")},
+            "unmatched": {
+                "current status": F.col("_cs").isNotNull() & F.col("_cs_code").isNull(),
+                "latest status": F.col("latest_status").isNotNull() & F.col("lat_code").isNull(),
+                "work type": unmatched("wt", "work_type_known"),
+                "location": F.col("_loc").isNotNull() & F.col("_loc_key").isNull(),
+            },
+            "contradictory": {"current status": ~F.col("status_consistent")},
+        }),
+        _checked("work_order_history", _history_flags(ly.src, ly.settings), {
+            "implausible": {"entry time": implausible("created_on"), "sequence": F.col("time_backwards")},
+            "future": {"entry time": future("created_on")},
+            "unmatched": {"work order": F.col("orphan"), "status": unmatched("_s", "status_known"), "place": unmatched("_p", "place_known")},
+        }),
+        _checked("mtbf_record", _mtbf_flags(ly.src, ly.settings), {
+            "missing": {"serial reference": F.col("_sn").isNull()},
+            "implausible": {"entry time": implausible("created_on")},
+            "future": {"entry time": future("created_on")},
+            "negative": {"operating time": F.col("time_operation") < 0},
+            "unmatched": {"part model": F.col("model_match") == "UNMATCHED", "client": ~F.col("client_known"),
+                          "location": ~F.col("location_known")},
+            "ambiguous": {"part model": F.col("model_match") == "AMBIGUOUS"},
+            "invalid": {flag: ~F.coalesce(F.col(flag).isin(0, 1), F.lit(False)) for flag in ("is_active", "is_repair")},
+        }),
+    ]
+    return functools.reduce(DataFrame.unionByName, parts).select(
+        "rule_name", "table_name", "total_rows", "failed_rows", "failed_pct", "severity", "description")
 
 
 def _item_flags(src, s):
@@ -507,8 +527,9 @@ def dataset_contract(ly) -> DataFrame:
         F.count_if((F.col("duration_days") < 0) | (F.col("age_days") < 0)).alias("negative"),
         F.count_if(~F.col("month").between(1, 12) | ~F.col("weekday").between(1, 7)).alias("bad_calendar"),
     )
-    labels = ly.snapshots.where(F.col("eligible_30")).join(
-        ly.features.select(*keys, "split"), keys, "left").where(F.col("split") != "EXCLUDED").agg(F.count(F.lit(1)).alias("label_rows"))
+    # the label side is split on its own, so a lost feature row shows
+    labels = FT.temporal_split(ly.snapshots.where(F.col("eligible_30")), 30, ly.settings)
+    labels = labels.where(F.col("split") != "EXCLUDED").agg(F.count(F.lit(1)).alias("label_rows"))
     row = row.crossJoin(labels)
     leak = [c for c in chall if any(w in c for w in ("label", "onset", "failure_on", "target"))]
     items = [

@@ -8,6 +8,7 @@ mapping is an instant (``TIMESTAMP``, UTC).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,18 @@ def source_exists(spark: SparkSession, source_dir: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+def source_version(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and times of all source files; it changes when the data does."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for name in SOURCE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            seen += sorted(f"{name}/{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in fs.listStatus(path))
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:12]
+
+
 def read_sources(spark: SparkSession, source_dir: str, names: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Read every raw table (lazily) with its declared schema."""
     return {n: read_source(spark, source_dir, n) for n in names}

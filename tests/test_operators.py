@@ -388,14 +388,21 @@ def test_feature_correlation_matches_pairwise_complete_pandas(spark):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_history_features_day_split_equals_unit_window(spark, request, which):
+def test_history_features_equal_direct_counts(spark, request, which):
     from partlife.plans import features
     from partlife.plans.layer import layer
 
     ly = layer(spark, request.getfixturevalue(which))
     s, ev = ly.snapshots, ly.event_flags
-    by_unit = features.history_features(s, ev, ["model"])
-    by_day = features.history_features(s, ev, ["model"], max_unit_rows=0)
-    assert by_unit.count() == s.count()
-    assert by_unit.exceptAll(by_day).count() == 0
-    assert by_day.exceptAll(by_unit).count() == 0
+    got = features.history_features(s, ev, ["model"]).toPandas()
+    assert len(got) == s.count()
+    events = {u: g for u, g in ev.toPandas().groupby("unit")}
+    day = np.timedelta64(1, "D")
+    for r in got.sample(min(len(got), 400), random_state=1).itertuples():
+        e = events[r.unit]
+        e = e[e["created_on"] <= r.observation_on]  # nothing later may count
+        late = e["created_on"] > r.observation_on - 90 * day
+        assert r.events_total == len(e) and r.events_90d == late.sum()
+        assert r.failures_total == e["f_failure"].sum() and r.corrective_90d == e["f_corrective"][late].sum()
+        assert r.distinct_places == e["place_code"].nunique()
+        assert r.days_since_last == pytest.approx((r.observation_on - e["created_on"].max()) / day)
