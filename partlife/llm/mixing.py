@@ -10,6 +10,7 @@ from partlife.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 12
 OFFSETS = 64
+CORRECTIONS = 4
 GROUP_ROWS = 10_000
 
 
@@ -55,14 +56,35 @@ def _cumulated(rank: Column, offset: Column) -> Column:
     return F.floor(F.col("rate") * rank + offset + 1e-9)
 
 
+def _corrected(strata: DataFrame, copies: Column, most: int) -> DataFrame:
+    """Give single documents a copy more or less until each source comes close to its target.
+
+    Each of ``CORRECTIONS`` steps takes the size that leaves the least words
+    missing or over.  Adds ``change``, for the first document of that size.
+    """
+    source = Window.partitionBy("source")
+    first = _cumulated(F.col("before") + 1, F.col("offset")) - _cumulated(F.col("before"), F.col("offset"))
+    strata = (strata.withColumn("missing", F.col("target") - F.sum(copies * F.col("size")).over(source))
+              .withColumn("first", first).withColumn("change", F.lit(0)))
+    for _ in range(CORRECTIONS):
+        step = F.signum("missing").cast("int")
+        helps = ((F.col("first") + F.col("change") + step).between(0, most) & (F.col("size") > 0)
+                 & (F.col("size") < 2 * F.abs("missing")))
+        rest = F.when(helps, F.struct(F.abs(F.abs("missing") - F.col("size")).alias("rest"), "size"))
+        strata = (strata.withColumn("pick", F.min(rest).over(source)["size"])
+                  .withColumn("change", F.col("change") + F.when(F.col("size") == F.col("pick"), step).otherwise(0))
+                  .withColumn("missing", F.col("missing") - step * F.coalesce("pick", F.lit(0))))
+    return strata
+
+
 def mix_plan(docs: DataFrame, most: int = 3) -> DataFrame:
     """How often the mix takes each document: ``doc_id, row, size, source_size, target, copies, taken``.
 
     ``size`` counts the words of ``text`` (null: none) and ``taken`` is ``copies``
     times that.  Rates are rounded into whole copies along each source's
     documents from long to short, so that copies given so far never stray from
-    the rates by more than one; one document may then get a copy more or less, and of
-    ``OFFSETS`` starting points the one that comes nearest to the target is used.  Documents of one size are equal to the
+    the rates by more than one; of ``OFFSETS`` starting points the one that comes
+    nearest to the target is used, and single documents then make up the rest.  Documents of one size are equal to the
     rounding, and a hash of ``doc_id`` picks among them, so reruns agree.  No
     document is taken more than ``most`` times.  A null source is a source of its
     own.  ``row`` is a hash of doc_id and text.  Columns other than ``doc_id``,
@@ -77,19 +99,14 @@ def mix_plan(docs: DataFrame, most: int = 3) -> DataFrame:
     strata = stored(strata.withColumn("before", F.coalesce(F.sum("n").over(longer), F.lit(0))))
     tried = strata.withColumn("offset", F.explode(F.array(*[F.lit(k / OFFSETS) for k in range(OFFSETS)])))
     copies = _cumulated(F.col("before") + F.col("n"), F.col("offset")) - _cumulated(F.col("before"), F.col("offset"))
-    missing = F.col("target") - F.sum(copies * F.col("size")).over(Window.partitionBy("source", "offset"))
-    first = _cumulated(F.col("before") + 1, F.col("offset")) - _cumulated(F.col("before"), F.col("offset")) + F.signum("missing")
-    change = F.when((first >= 0) & (first <= most) & (F.col("size") < 2 * F.abs("missing")), F.signum("missing").cast("int")).otherwise(0)
-    best = (tried.withColumn("missing", missing).withColumn("change", change)
-            .groupBy(F.col("source").alias("_source"))
-            .agg(F.min(F.struct(F.abs(F.col("missing") - F.col("change") * F.col("size")).alias("error"), "offset", "change",
-                                F.col("size").alias("changed_size"))).alias("best"))
-            .select("_source", "best.offset", "best.change", "best.changed_size"))
+    error = F.abs(F.sum(copies * F.col("size")) - F.first("target"))
+    best = (tried.groupBy("source", "offset").agg(error.alias("error"))
+            .groupBy(F.col("source").alias("_source")).agg(F.min(F.struct("error", "offset"))["offset"].alias("offset")))
+    strata = _corrected(strata.join(best, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), copies, most)
     # Large strata are dealt to groups, so that no window holds more than about GROUP_ROWS documents.
     groups = F.ceil(F.col("n") / GROUP_ROWS)
-    chosen = strata.join(best, F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("source").alias("_source"), F.col("size").alias("_size"), "source_size", "target", "rate", "before", "offset",
-        F.when(F.col("size") == F.col("changed_size"), F.col("change")).otherwise(0).alias("change"), groups.alias("groups"))
+    chosen = strata.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "source_size", "target", "rate",
+                           "before", "offset", "change", groups.alias("groups"))
     dealt = (sizes.join(chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
              .withColumn("group", F.pmod(F.xxhash64("doc_id", F.lit(1)), "groups")))
     in_group = Window.partitionBy("_source", "_size", "group")

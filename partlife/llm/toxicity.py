@@ -10,7 +10,7 @@ model over the counts turns them into a score.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,24 +19,31 @@ from pyspark.sql import functions as F
 
 from partlife.llm.storage import stored
 
-#: Common English insults; terms found in labelled texts are added.
+#: Common English insults, also found misspelled.  Terms learned from labelled texts count as written: among
+#: inflected words, the neighbours of a learned one are often harmless.
 TERMS = ("clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 REPORTING = frozenset("called calls quote quoted quotes said saying says term word words wrote writes".split())
 QUOTES = "\"“”„«»"
 WINDOW = 80
+#: Direct hits of common insults, of their misspellings and of learned terms, and quoted hits of all.
+KINDS = ["insults", "misspelled", "learned", "quoted"]
 MOST_HITS = 4
 _WORD = re.compile(r"\w+")
 
 
 class LexiconAutomaton:
-    """Accepts words within few edits of a term: none below 5 letters, one below 9, else two."""
+    """Accepts words within few edits of a term: none below 5 letters, one below 9, else two.
 
-    def __init__(self, terms: list[str]) -> None:
+    Terms in ``as_written`` must match exactly.
+    """
+
+    def __init__(self, terms: Iterable[str], as_written: Iterable[str] = ()) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.allowed = [-1]
         self.reach = [0]
-        for term in terms:
-            node, errors = 0, (len(term) >= 5) + (len(term) >= 9)
+        limits = dict.fromkeys(as_written, 0) | {term: (len(term) >= 5) + (len(term) >= 9) for term in terms}
+        for term, errors in limits.items():
+            node = 0
             self.reach[0] = max(self.reach[0], errors)
             for letter in term:
                 if letter not in self.children[node]:
@@ -102,8 +109,8 @@ def _quoted(text: str, start: int, end: int) -> bool:
     return inside or not REPORTING.isdisjoint(_WORD.findall(before.lower())[-4:])
 
 
-def hit_counts(text: str, automaton: LexiconAutomaton, known: dict[str, int]) -> tuple[int, int, int]:
-    """Direct exact, direct misspelled and quoted hits of a text."""
+def hit_counts(text: str, automaton: LexiconAutomaton, known: dict[str, int]) -> tuple[int, int, int, int]:
+    """Hits of a text by ``KINDS``; ``known`` remembers where the first letters of words lead."""
     words = set(_WORD.findall(text.lower()))
     hits = {}
     for word in words:
@@ -115,35 +122,37 @@ def hit_counts(text: str, automaton: LexiconAutomaton, known: dict[str, int]) ->
             known[head] = state
         if known[head] >= 0 and (errors := automaton.errors(word)) >= 0:
             hits[word] = errors
-    counts = [0, 0, 0]
+    counts = [0, 0, 0, 0]
     if hits:
         for m in _WORD.finditer(text):
-            errors = hits.get(m[0].lower())
-            if errors is not None:
-                counts[2 if _quoted(text, *m.span()) else int(errors > 0)] += 1
+            word = m[0].lower()
+            if word in hits:
+                direct = 0 if word in TERMS else 1 if hits[word] else 2
+                counts[3 if _quoted(text, *m.span()) else direct] += 1
     return tuple(counts)
 
 
 def _counted(terms: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton, known = LexiconAutomaton(terms), {}
+        automaton, known = LexiconAutomaton(TERMS, terms), {}
         for batch in batches:
-            rows = [hit_counts(t, automaton, known) if isinstance(t, str) else (0, 0, 0) for t in batch["text"]]
+            rows = [hit_counts(t, automaton, known) if isinstance(t, str) else (0, 0, 0, 0) for t in batch["text"]]
             if len(known) > 500_000:
                 known.clear()
-            yield pd.DataFrame(rows, columns=["exact", "misspelled", "quoted"], dtype="int64").assign(doc_id=batch["doc_id"].array)
+            yield pd.DataFrame(rows, columns=KINDS, dtype="int64").assign(doc_id=batch["doc_id"].array)
 
     return count
 
 
-def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int = 5, odds: float = 30.0,
-                  most_labels: int = 40_000) -> list[str]:
-    """Words of toxic texts that hardly occur in others, from ``labels`` (``doc_id, toxic``).
+def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int = 3, odds: float = 30.0,
+                  evidence: float = 15.0, most_labels: int = 40_000) -> list[str]:
+    """Words that are typical of toxic texts, from ``labels`` (``doc_id, toxic``).
 
     At most ``most_labels`` labelled texts are read, those first by a hash of doc_id,
     so the labels can be broadcast and no text is shuffled.  A term is in at least
     ``share`` of the toxic texts and ``least`` of them, which bounds the list by the
-    mean number of distinct words divided by ``share``.
+    mean number of distinct words divided by ``share``.  It is ``odds`` times as
+    frequent there as in other texts, with a log-likelihood ratio of ``evidence``.
     """
     labels = stored(labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
@@ -154,40 +163,43 @@ def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least
                     .agg(F.count("*").alias("n")).where(F.col("n") >= max(least, share * toxic)))
     rest = labelled.where("toxic = 0").select(words).join(F.broadcast(common.select("word")), "word").groupBy("word").agg(F.count("*").alias("m"))
     ratio = (F.col("n") / max(toxic, 1)) / ((F.coalesce("m", F.lit(0)) + 0.5) / max(other, 1))
-    return sorted(r["word"] for r in common.join(rest, "word", "left").where(ratio >= odds).select("word").collect())
+    n, m = F.col("n"), F.coalesce("m", F.lit(0))
+    expected = (n + m) * toxic / max(toxic + other, 1)
+    likelihood = 2 * (n * F.log(n / expected) + F.when(m > 0, m * F.log(m / (n + m - expected))).otherwise(0.0))
+    typical = common.join(rest, "word", "left").where((ratio >= odds) & (likelihood >= evidence))
+    return sorted(r["word"] for r in typical.select("word").collect())
 
 
 def _fitted(cells: list) -> np.ndarray:
     """Ridge logistic weights (constant last) from counts of labelled texts; no hit ever lowers a score."""
-    weights = np.array([2.5, 1.5, 0.3, -3.0])
+    weights = np.array([2.5, 1.5, 1.0, 0.3, -3.0])
     if {r["toxic"] for r in cells} != {0, 1}:
         return weights
-    x = np.array([[r["exact"], r["misspelled"], r["quoted"], 1.0] for r in cells])
+    x = np.array([[*(r[k] for k in KINDS), 1.0] for r in cells])
     y, n = np.array([r["toxic"] for r in cells], float), np.array([r["n"] for r in cells], float)
     prior = weights.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (n * (y - p)) - (weights - prior)
-        weights += np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.eye(4), slope)
-    weights[:3] = np.maximum(weights[:3], 0)
+        weights += np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.eye(5), slope)
+    weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Score every document: ``doc_id, score, predicted, exact, misspelled, quoted``.
+    """Score every document: ``doc_id, score, predicted`` and the number of hits by ``KINDS``.
 
     ``labels`` (``doc_id, toxic``) are the rows to learn from: terms, and weights of
-    the three kinds of hits.  Without labels, common insults and preset weights
+    the kinds of hits.  Without labels, common insults and preset weights
     are used.  ``predicted`` is 1 from ``threshold`` on.  Null and empty texts have no
     hits and get the lowest score.  Other columns are ignored.
     """
-    terms = sorted({*TERMS, *learned_terms(docs, labels)})
+    terms = learned_terms(docs, labels)
     counts = stored(docs.select("doc_id", "text").mapInPandas(
-        _counted(terms), "doc_id long, exact long, misspelled long, quoted long"))
-    kinds = ["exact", "misspelled", "quoted"]
+        _counted(terms), "doc_id long, insults long, misspelled long, learned long, quoted long"))
     cells = (counts.join(labels.where("toxic in (0, 1)"), "doc_id")
-             .groupBy("toxic", *[F.least(k, F.lit(MOST_HITS)).alias(k) for k in kinds]).agg(F.count("*").alias("n")))
+             .groupBy("toxic", *[F.least(k, F.lit(MOST_HITS)).alias(k) for k in KINDS]).agg(F.count("*").alias("n")))
     weights = [float(w) for w in _fitted(cells.collect())]
-    total = sum((F.least(k, F.lit(MOST_HITS)) * w for k, w in zip(kinds, weights)), F.lit(weights[3]))
+    total = sum((F.least(k, F.lit(MOST_HITS)) * w for k, w in zip(KINDS, weights)), F.lit(weights[-1]))
     return (counts.withColumn("score", 1 / (1 + F.exp(-total)))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
