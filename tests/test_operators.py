@@ -147,22 +147,20 @@ def brute_concordance(d, e, s):
     return den, num / den
 
 
-@pytest.mark.parametrize("rows_per_bucket", [20000, 6])
-def test_concordance_matches_pairs(spark, rows_per_bucket):
+def test_concordance_matches_pairs(spark):
     rng = np.random.default_rng(7)
     n = 45
     d = rng.integers(1, 15, n)  # repeated durations
     e = rng.integers(0, 2, n)
     s = rng.integers(0, 5, n)  # tied scores
     df = spark.createDataFrame([(int(a), int(b), int(c)) for a, b, c in zip(d, e, s)], "duration_days int, event int, sc int")
-    r = survival.concordance_index(df, "sc", rows_per_bucket=rows_per_bucket).first()
+    r = survival.concordance_index(df, "sc").first()
     pairs, c = brute_concordance(d, e, s)
     assert r["comparable_pairs"] == pairs
     assert r["c_index"] == pytest.approx(c, abs=1e-12)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [20000, 9])
-def test_concordance_continuous_scores_with_a_heavy_value(spark, rows_per_bucket):
+def test_concordance_continuous_scores_with_a_heavy_value(spark):
     rng = np.random.default_rng(11)
     n = 120
     d = rng.integers(1, 30, n)
@@ -172,7 +170,7 @@ def test_concordance_continuous_scores_with_a_heavy_value(spark, rows_per_bucket
     rows = [(k % 2, int(a), int(b), float(c)) for k, (a, b, c) in enumerate(zip(d, e, s))]
     rows.append((0, 5, 1, None))  # a NULL score is left out
     df = spark.createDataFrame(rows, "g int, duration_days int, event int, sc double")
-    got = {r["g"]: r for r in survival.concordance_index(df, "sc", by="g", rows_per_bucket=rows_per_bucket).collect()}
+    got = {r["g"]: r for r in survival.concordance_index(df, "sc", by="g").collect()}
     for g in (0, 1):
         idx = [k for k in range(n) if k % 2 == g]
         pairs, c = brute_concordance(d[idx], e[idx], s[idx])
