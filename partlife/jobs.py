@@ -883,3 +883,40 @@ def time_to_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     """ROC and precision-recall points of the failure model's calibrated test scores, one per distinct score."""
     return metrics_op.score_curves(_failure_test(spark, source_dir), "label_30", "score")
+
+
+def place_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, units, part models, installs, dismantles and failures per place, from the busiest to the rarest."""
+    return analytics.place_activity(_layer(spark, source_dir).timeline)
+
+
+def model_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many part models were installed at one place, a few or many, with their installs."""
+    return analytics.model_spread(_layer(spark, source_dir).timeline)
+
+
+def installation_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly installs of the five part models installed most in the last three years."""
+    ly = _layer(spark, source_dir)
+    return analytics.installation_trend(ly.timeline, ly.data_end)
+
+
+def failure_rate_by_model_and_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty-day positive rate of each part model at each place with 20 or more units and 10 failures."""
+    placed = _layer(spark, source_dir).snapshots.where(F.col("place_code").isNotNull())
+    return analytics.failure_rate_by(placed, ["model", "place_code"], 10, 20)
+
+
+def failure_rate_by_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty-day positive rate of units never, once or more often relocated before."""
+    return analytics.failure_rate_by_moves(_layer(spark, source_dir).features)
+
+
+def risk_ratio_by_terminal_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure rate per terminal model, its ratio to the overall rate, and a Wilson 95% interval."""
+    return analytics.risk_ratio(_layer(spark, source_dir).snapshots, "terminal_model")
+
+
+def current_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open parts ranked by 30-day risk against the usual failure rate, with the age of their data."""
+    return evaluation.current_risk(_layer(spark, source_dir), current_version(spark, source_dir, "failure"))

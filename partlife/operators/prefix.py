@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from partlife.sources.store import materialize
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
     cond = None
     for c in cols:
         e = left[c].eqNullSafe(right[f"{prefix}{c}"])
@@ -83,7 +83,7 @@ def keyed_running(
     for n in maxes:
         x = x.withColumn(f"_l_{n}", F.max(f"_v_{n}").over(wl))
     if null_keys:
-        x = x.join(offsets, _null_safe_on(x, offsets, keys + [b], "_o_"), "left")
+        x = x.join(offsets, null_safe_on(x, offsets, keys + [b], "_o_"), "left")
     else:
         offsets = offsets.withColumnsRenamed({f"_o_{c}": c for c in keys + [b]})
         x = x.join(offsets, keys + [b], "left")

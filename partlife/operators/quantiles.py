@@ -1,11 +1,11 @@
-"""Exact percentiles of a continuous column without one task holding every value.
+"""Exact percentiles without one task holding every value of a group.
 
 Spark's exact ``percentile`` keeps a count per distinct value in one
-aggregation buffer, which is fine for day counts but grows with the data for
-model scores.  Here the values are numbered by one range-partitioned global
-rank, and only the rows at the needed positions are read back, then
-interpolated the way ``percentile`` does: position ``p * (n - 1)``, linear
-between the two neighbouring order statistics.
+aggregation buffer, which is fine for whole numbers but grows with the data for
+scores and times.  Here the distinct values are counted, put in one global order
+of group and value, and numbered by range-partitioned prefix sums.  Only the
+values at the needed positions enter the result, interpolated the way
+``percentile`` does: position ``p * (n - 1)``, linear between its two neighbours.
 """
 
 from __future__ import annotations
@@ -13,31 +13,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partlife.operators.prefix import global_rank
+from partlife.operators.prefix import global_prefix_sum, null_safe_on
 
 
-def exact_percentiles(df: DataFrame, value: str, probs: list[float], alias: str = "percentiles") -> DataFrame:
-    """One row with an array of the exact percentiles of ``value`` at ``probs`` (NULLs ignored).
+def grouped_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float], alias: str = "percentiles") -> DataFrame:
+    """One row per group of ``keys`` with an array of the exact percentiles of ``value`` at ``probs``.
 
-    The array is NULL when ``value`` has no non-NULL rows.
+    NULL values are ignored and groups without others are left out; NULL keys form
+    a group.  Without keys there is always one row, whose array is NULL if there are no values.
     """
-    x = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_rank(x, [F.col("_v")], "_r")
-    n = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    pos = n.select("_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p")).where(F.col("_n") > 0)
-    pos = pos.withColumn("_h", F.col("_p") * (F.col("_n") - 1)).withColumns({
-        "_lo": F.floor("_h").cast("long") + 1,
-        "_hi": F.ceil("_h").cast("long") + 1,
-    })
-    need = pos.select(F.col("_lo").alias("_r")).union(pos.select(F.col("_hi").alias("_r"))).distinct()
-    at = ranked.join(F.broadcast(need), "_r").select("_r", "_v")  # at most 2 * len(probs) rows
-    lo = at.select(F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at.select(F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = pos.join(lo, "_lo").join(hi, "_hi").select(
-        "_i",
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
-            (F.col("_hi") - 1 - F.col("_h")) * F.col("_vlo") + (F.col("_h") - (F.col("_lo") - 1)) * F.col("_vhi")
-        ).alias("_q"),
-    )
-    return q.agg(F.transform(F.array_sort(F.collect_list(F.struct("_i", "_q"))), lambda s: s["_q"]).alias(alias)).select(
-        F.when(F.size(alias) > 0, F.col(alias)).alias(alias))
+    x = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = x.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    run = global_prefix_sum(counts, [*[F.col(k) for k in keys], F.col("_v")], ["_n"])
+    groups = run.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(
+        F.min(F.col("_n_cum") - F.col("_n")).alias("_start"), F.sum("_n").alias("_rows"))
+    placed = run.join(groups, null_safe_on(run, groups, keys, "_g_")) if keys else run.crossJoin(F.broadcast(groups))
+    end = F.col("_n_cum") - F.col("_start")
+    quantiles = []
+    for p in probs:
+        at = F.lit(float(p)) * (F.col("_rows") - 1)
+        below, above = [(i >= end - F.col("_n")) & (i < end) for i in (F.floor(at), F.ceil(at))]
+        part = (F.when(below & above, F.col("_v")).when(below, F.col("_v") * (F.ceil(at) - at))
+                .when(above, F.col("_v") * (at - F.floor(at))))
+        quantiles.append(F.sum(part))
+    return placed.groupBy(*keys).agg(F.array(*quantiles).alias(alias)).select(
+        *keys, F.when(F.col(alias)[0].isNotNull(), F.col(alias)).alias(alias))
+
+
+def exact_percentiles(df: DataFrame, value: str, probs: list[float], alias: str = "percentiles") -> DataFrame:
+    """One row with an array of the exact percentiles of ``value`` at ``probs``; NULL if there are no values."""
+    return grouped_percentiles(df, [], value, probs, alias)
+
+
+def with_percentiles(summary: DataFrame, rows: DataFrame, keys: list[str], value: str, named: dict[str, float]) -> DataFrame:
+    """Add exact percentiles of ``value`` over ``rows`` to ``summary``, which has one row per group of ``keys``."""
+    q = grouped_percentiles(rows, keys, value, list(named.values()), "_q").withColumnsRenamed({k: f"_q_{k}" for k in keys})
+    joined = summary.join(q, null_safe_on(summary, q, keys, "_q_"), "left")
+    return joined.select(*summary.columns, *[F.col("_q")[i].alias(name) for i, name in enumerate(named)])

@@ -17,8 +17,8 @@ from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.timecols import days_between, iso_weekday, plus_days
 from partlife.operators.joins import one_row
-from partlife.operators.quantiles import exact_percentiles
-from partlife.operators.prefix import keyed_running_sum
+from partlife.operators.prefix import global_rank, keyed_running_sum
+from partlife.operators.quantiles import exact_percentiles, grouped_percentiles, with_percentiles
 from partlife.plans import features as FT
 from partlife.sources.store import materialize
 
@@ -38,6 +38,21 @@ def activity_summary(timeline: DataFrame) -> DataFrame:
     )
 
 
+def place_activity(timeline: DataFrame) -> DataFrame:
+    """Activity per place, numbered from the busiest (rank 1) to the rarest."""
+    places = timeline.where(F.col("place_code").isNotNull()).groupBy(F.col("place_code").alias("location_code")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("unit").alias("units"),
+        F.count_distinct("model").alias("models"),
+        F.count_if(F.col("status") == C.INSTALLED).alias("installs"),
+        F.count_if(F.col("status") == C.DISMANTLED).alias("dismantles"),
+        F.count_if(F.col("is_onset")).alias("failures"),
+        F.min("created_on").alias("first_on"),
+        F.max("created_on").alias("last_on"),
+    )
+    return global_rank(places, [F.col("events").desc(), F.col("location_code")], "rank")
+
+
 def activity_calendar(timeline: DataFrame) -> DataFrame:
     """Daily operational event counts with weekday and weekend flag (empty days absent)."""
     d = timeline.groupBy(F.to_date("created_on").alias("day")).agg(F.count(F.lit(1)).alias("events"))
@@ -58,6 +73,24 @@ def installation_mix(timeline: DataFrame) -> DataFrame:
     )
 
 
+def model_spread(timeline: DataFrame) -> DataFrame:
+    """Part models and their installs by the number of places that the model was installed at."""
+    per_model = installation_mix(timeline).groupBy("model").agg(F.count("location_code").alias("_places"), F.sum("installs").alias("_n"))
+    places = F.col("_places")
+    band = F.when(places <= 1, places.cast("string")).when(places <= 5, "2-5").when(places <= 20, "6-20").otherwise("21+")
+    return per_model.groupBy(band.alias("places")).agg(F.count(F.lit(1)).alias("models"), F.sum("_n").alias("installs"))
+
+
+def installation_trend(timeline: DataFrame, data_end: DataFrame, months: int = 36, top: int = 5) -> DataFrame:
+    """Monthly installs of the ``top`` part models installed most in the last ``months`` months (ties by name)."""
+    recent = timeline.crossJoin(one_row(data_end)).where(
+        (F.col("status") == C.INSTALLED) & (F.col("category") == "PART") & F.col("model").isNotNull()
+        & (F.col("created_on") > F.add_months("data_end", -months)))
+    monthly = recent.groupBy(F.trunc("created_on", "month").alias("month"), "model").agg(F.count(F.lit(1)).alias("installs"))
+    busiest = monthly.groupBy("model").agg(F.sum("installs").alias("_n")).orderBy(F.desc("_n"), "model").limit(top)
+    return monthly.join(F.broadcast(busiest.select("model")), "model", "left_semi").select("month", "model", "installs")
+
+
 def daily_anomalies(classified: DataFrame) -> DataFrame:
     """Days whose volume exceeds Q3 + 3 IQR of daily volume, with RECON and bulk counts."""
     d = classified.where(F.col("date_valid")).groupBy(F.to_date("created_on").alias("day")).agg(
@@ -114,14 +147,13 @@ def return_to_service(flow: DataFrame, cycles: DataFrame) -> DataFrame:
     failed = c.where(F.col("end_reason") == "FAILURE").select(
         F.col("onset_event_key").alias("event_key"), "_next_install").groupBy("event_key").agg(
         F.min("_next_install").alias("_next_install"))
-    f = flow.join(failed, "event_key", "left")
-    reinstall_days = days_between(F.col("onset_on"), F.col("_next_install"))
-    return f.groupBy("flow_status").agg(
+    f = flow.join(failed, "event_key", "left").withColumn("_reinstall_days", days_between(F.col("onset_on"), F.col("_next_install")))
+    summary = f.groupBy("flow_status").agg(
         F.count(F.lit(1)).alias("flows"),
         F.avg(days_between(F.col("onset_on"), F.col("returned_on"))).alias("mean_return_days"),
         F.avg(F.col("_next_install").isNotNull().cast("double")).alias("reinstalled_share"),
-        F.percentile(reinstall_days, 0.5).alias("median_reinstall_days"),
     )
+    return with_percentiles(summary, f, ["flow_status"], "_reinstall_days", {"median_reinstall_days": 0.5})
 
 
 def wilson(pos: Column, n: Column, z: float = Z95) -> tuple[Column, Column]:
@@ -235,14 +267,13 @@ def monthly_stability(snapshots: DataFrame, cols: tuple[str, ...] = tuple(n for
     """Per month and feature over eligible snapshots: missing share, mean, population SD, median and p90."""
     e = snapshots.where(F.col("eligible_30")).select(F.trunc("observation_on", "month").alias("month"), *cols)
     long = e.unpivot("month", list(cols), "feature", "value")
-    return long.groupBy("month", "feature").agg(
+    summary = long.groupBy("month", "feature").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.col("value").isNull().cast("double")).alias("missing_share"),
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("sd_pop"),
-        F.percentile("value", 0.5).alias("median"),
-        F.percentile("value", 0.9).alias("p90"),
     )
+    return with_percentiles(summary, long, ["month", "feature"], "value", {"median": 0.5, "p90": 0.9})
 
 
 def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -252,10 +283,10 @@ def _long_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def decile_bins(train_long: DataFrame, max_values: int = 10) -> DataFrame:
     """Per feature: exact decile edges, or NULL edges when it has at most ``max_values`` distinct values."""
-    return train_long.groupBy("feature").agg(
-        F.count_distinct("value").alias("_distinct"),
-        F.percentile("value", [i / 10 for i in range(1, 10)]).alias("_edges"),
-    ).select("feature", F.when(F.col("_distinct") > max_values, F.array_distinct("_edges")).alias("edges"))
+    distinct = train_long.groupBy("feature").agg(F.count_distinct("value").alias("_distinct"))
+    deciles = grouped_percentiles(train_long, ["feature"], "value", [i / 10 for i in range(1, 10)], "_edges")
+    return distinct.join(deciles, "feature", "left").select(
+        "feature", F.when(F.col("_distinct") > max_values, F.array_distinct("_edges")).alias("edges"))
 
 
 def bin_of(value: Column, edges: Column) -> Column:
@@ -468,11 +499,8 @@ CLASS_PROFILE_NAMES = {
 
 def class_profile(feats: DataFrame) -> DataFrame:
     e = feats.where(F.col("eligible_30"))
-    return e.groupBy("label_30").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.avg(c).alias(n) for c, n in CLASS_PROFILE_NAMES.items()],
-        F.percentile("age_days", 0.5).alias("median_age_days"),
-    )
+    means = e.groupBy("label_30").agg(F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(n) for c, n in CLASS_PROFILE_NAMES.items()])
+    return with_percentiles(means, e, ["label_30"], "age_days", {"median_age_days": 0.5})
 
 
 def risk_stability(snapshots: DataFrame, key: str = "model", top: int = 10) -> DataFrame:
@@ -503,8 +531,8 @@ def fleet_snapshot(ly) -> DataFrame:
 RATE_KEYS = {"model": "model", "year": "year", "place": "place_code", "location": "place_code", "client": "client_code"}
 
 
-def failure_rate_by(snapshots: DataFrame, key: str, min_positives: int, min_units: int) -> DataFrame:
-    """Positive rate of eligible 30-day snapshots per ``key`` value with enough positives and distinct units."""
+def failure_rate_by(snapshots: DataFrame, key: str | list[str], min_positives: int, min_units: int) -> DataFrame:
+    """Positive rate of eligible 30-day snapshots per value of ``key`` (or of several) with enough positives and distinct units."""
     g = snapshots.where(F.col("eligible_30")).groupBy(key).agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.sum("label_30").cast("long").alias("positives"),
@@ -512,3 +540,9 @@ def failure_rate_by(snapshots: DataFrame, key: str, min_positives: int, min_unit
     )
     g = g.where((F.col("positives") >= min_positives) & (F.col("units") >= min_units))
     return g.withColumn("rate", F.col("positives") / F.col("snapshots"))
+
+
+def failure_rate_by_moves(features: DataFrame) -> DataFrame:
+    """Positive rate of eligible 30-day snapshots by how often the unit had been relocated before."""
+    moves = F.when(F.col("relocation_total") >= 2, "2+").otherwise(F.coalesce("relocation_total", F.lit(0)).cast("string"))
+    return failure_rate_by(features.withColumn("relocations", moves), "relocations", 0, 0)

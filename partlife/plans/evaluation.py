@@ -18,7 +18,7 @@ from partlife.functions.hazard import failure_window, hazard_chain, reliability_
 from partlife.functions.timecols import days_between, plus_days
 from partlife.operators.metrics import binary_metrics, precision_recall_at_k as pr_at_k
 from partlife.operators.prefix import global_rank
-from partlife.operators.quantiles import exact_percentiles
+from partlife.operators.quantiles import exact_percentiles, grouped_percentiles
 from partlife.plans import models
 
 REPORT_DAYS = (7, 14, 30, 60, 90, 120, 150, 180)
@@ -46,6 +46,24 @@ def risk_report(ly, failure_path: str, steps: int = 6) -> DataFrame:
                          "window_end_day", "reliability")
 
 
+def current_risk(ly, failure_path: str) -> DataFrame:
+    """Open parts ranked by 30-day risk against the failure rate of the validation snapshots, with the age of their data.
+
+    ``tier`` is HIGH above three times that rate, MEDIUM above it and else LOW.
+    ``days_since_event`` is the time from the unit's last recorded event to the end of the data.
+    """
+    scored = models.score_failure_risk(ly, failure_path, 1).withColumn("risk", F.col("hazards")[0])
+    rate = ly.spark.read.parquet(os.path.join(failure_path, "metrics")).where("split = 'validation'").agg(
+        F.coalesce(F.max(F.col("positives") / F.col("rows")), F.lit(0.0)).alias("base_rate"))
+    last = ly.timeline.groupBy(F.col("unit").alias("item_identifier")).agg(F.max("created_on").alias("_last"))
+    times = F.when(F.col("risk") > 3 * F.col("base_rate"), 1).when(F.col("risk") > F.col("base_rate"), 2).otherwise(3)
+    x = scored.join(last, "item_identifier", "left").crossJoin(F.broadcast(rate)).withColumns({
+        "tier": F.element_at(F.array(*[F.lit(t) for t in TIER_ORDER]), times), "_tier": times,
+        "days_since_event": days_between(F.col("_last"), F.col("as_of"))})
+    ranked = global_rank(x, [F.col("_tier"), F.col("raw0").desc(), F.col("item_identifier"), F.col("cycle_id")], "rank")
+    return ranked.select("rank", "item_identifier", "cycle_id", "tier", "risk", "base_rate", "days_since_event", "model_category", "as_of")
+
+
 def failure_test_scores(spark: SparkSession, failure_path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(failure_path, "test_scores"))
 
@@ -160,8 +178,8 @@ def impute_onset_labels(ly) -> DataFrame:
     vs, _ = split_dates(F.col("_de"))
     train = c.where(F.col("installed_on") < vs)
     failed = train.where(F.col("end_reason") == "FAILURE")
-    by_model = failed.groupBy("model").agg(F.percentile("duration_days", 0.5).alias("_m"))
-    overall = failed.agg(F.percentile("duration_days", 0.5).alias("_g"))
+    by_model = grouped_percentiles(failed, ["model"], "duration_days", [0.5], "_q").select("model", F.col("_q")[0].alias("_m"))
+    overall = exact_percentiles(failed, "duration_days", [0.5], "_q").select(F.col("_q")[0].alias("_g"))
     t = train.where((F.col("end_reason") == "RIGHT_CENSORED_AT_DATA_END") & ~F.col("recon_verified"))
     t = t.join(by_model, "model", "left").crossJoin(F.broadcast(overall))
     life = F.coalesce(F.col("_m"), F.col("_g"))

@@ -660,7 +660,7 @@ def bootstrap_difference(ly, failure_path: str, rounds: int = 1000, seed: int =
     x = materialize(a.join(b, ["cycle_id", "observation_on"]))
     point = binary_metrics(x, "label_30", "score_base").select(F.col("average_precision").alias("ap_base")).crossJoin(
         binary_metrics(x, "label_30", "score_fleet").select(F.col("average_precision").alias("ap_fleet")))
-    boot = paired_bootstrap_ap(x, ["cycle_id", "observation_on"], "label_30", "score_base", "score_fleet", rounds, seed)
+    boot = paired_bootstrap_ap(x, "label_30", "score_base", "score_fleet", rounds, seed)
     return point.crossJoin(boot)
 
 
@@ -713,7 +713,7 @@ def backtest_death_risk(ly, failure_path: str, scrap_path: str, top_n: tuple[int
         k = precision_recall_at_k(x, top_n, order, "death").groupBy().pivot("requested_k", list(top_n)).agg(F.first("hits"))
         k = k.select(F.lit(name).alias("score_name"), *[F.col(str(n)).alias(f"hits_top_{n}") for n in top_n])
         hits = k if hits is None else hits.unionByName(k)
-    boot = paired_bootstrap_ap(x, ["cycle_id", "observation_on"], "death", "failure_score", "combined_score", rounds, seed,
+    boot = paired_bootstrap_ap(x, "death", "failure_score", "combined_score", rounds, seed,
                                min_positives=4.0)
     boot = boot.select(F.lit("combined_score").alias("score_name"), F.col("mean_gain").alias("ap_gain_mean"),
                        F.col("ci_low").alias("ap_gain_low"), F.col("ci_high").alias("ap_gain_high"), "win_share")

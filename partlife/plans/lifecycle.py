@@ -17,6 +17,8 @@ from partlife.functions.text import clean
 from partlife.functions.timecols import days_between, plus_days, ts_lit
 from partlife.operators.asof import next_match
 from partlife.operators.joins import one_row
+from partlife.operators.quantiles import with_percentiles
+from partlife.sources.store import materialize
 
 MAX_ID = 9_223_372_036_854_775_807
 
@@ -430,15 +432,17 @@ def transition_profile(enriched: DataFrame) -> DataFrame:
     e = e.withColumn("_prev", F.lag("status").over(w)).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status")))
     w2 = Window.partitionBy("unit").orderBy(*asc(), F.col("status"))
     e = e.withColumn("to_status", F.lead("status").over(w2)).withColumn("_to_on", F.lead("created_on").over(w2))
-    p = e.where(F.col("to_status").isNotNull()).withColumn("_days", days_between("created_on", "_to_on"))
-    return p.groupBy(
-        F.col("category").alias("item_category"), "item_type", "work_type", F.col("status").alias("from_status"), "to_status"
-    ).agg(
+    p = materialize(e.where(F.col("to_status").isNotNull()).select(
+        F.col("category").alias("item_category"), "item_type", "work_type", F.col("status").alias("from_status"), "to_status",
+        "created_on", days_between("created_on", "_to_on").alias("_days")))
+    keys = ["item_category", "item_type", "work_type", "from_status", "to_status"]
+    seen = p.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transitions"),
-        F.percentile("_days", 0.5).alias("median_days"),
         F.min("created_on").alias("first_seen"),
         F.max("created_on").alias("last_seen"),
     )
+    return with_percentiles(seen, p, keys, "_days", {"median_days": 0.5}).select(
+        *keys, "transitions", "median_days", "first_seen", "last_seen")
 
 
 def location_stays(timeline: DataFrame) -> DataFrame:
@@ -460,14 +464,15 @@ def location_stays(timeline: DataFrame) -> DataFrame:
         days_between(F.col("created_on"), F.col("_next_dis.t")).alias("_days"),
         F.coalesce(F.col("place_code") == F.col("_next_dis.p"), F.lit(False)).alias("_same"),
     )
+    pairs = materialize(pairs)
     g = pairs.where(F.col("location_code").isNotNull()).groupBy("location_code").agg(
         F.count_if("_same").alias("pairs"),
         F.avg(F.when(F.col("_same"), F.col("_days"))).alias("mean_days"),
-        F.percentile(F.when(F.col("_same"), F.col("_days")), 0.5).alias("median_days"),
-        F.percentile(F.when(F.col("_same"), F.col("_days")), 0.9).alias("p90_days"),
         F.count_if(~F.col("_same")).alias("other_place_pairs"),
     )
-    return g.where(F.col("pairs") > 0)
+    stays = with_percentiles(g.where(F.col("pairs") > 0), pairs.where("_same"), ["location_code"], "_days",
+                             {"median_days": 0.5, "p90_days": 0.9})
+    return stays.select("location_code", "pairs", "mean_days", "median_days", "p90_days", "other_place_pairs")
 
 
 # --------------------------------------------------------------------------- repair outcomes

@@ -43,7 +43,9 @@ def profile_tables(spark: SparkSession, source_dir: str, tables: tuple[str, ...]
             continue
         df = read_source(spark, source_dir, name)
         key = df.columns[0]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # rows are compared by a 128-bit hash, as long texts would be shuffled whole; hashes skip NULLs, hence the flags
+        row = [*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]]
+        groups = df.groupBy(F.xxhash64(*row), F.xxhash64(F.lit(1), *row)).agg(F.count(F.lit(1)).alias("_n"))
         dup_rows = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
         keys = df.agg(
             F.count(F.lit(1)).alias("row_count"),

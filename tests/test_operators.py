@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from partlife.functions.hazard import failure_window, hazard_chain, reliability_tier
-from partlife.operators.bootstrap import paired_bootstrap_ap, poisson_cdf, poisson_weight
+from partlife.operators.bootstrap import paired_bootstrap_ap, poisson_weights
 from partlife.operators.metrics import binary_metrics, grouped_binary_metrics
+from partlife.operators.quantiles import with_percentiles
 from partlife.plans import experiments, survival
 
 
@@ -100,26 +101,27 @@ def test_constant_score_has_half_auc(spark):
     assert m["average_precision"] == pytest.approx(0.5)
 
 
-def test_poisson_weights():
-    cdf = poisson_cdf()
-    assert cdf[0] == pytest.approx(math.exp(-1))
-    assert cdf[-1] > 1 - 1e-12
-    assert all(b > a for a, b in zip(cdf, cdf[1:]))
+@pytest.mark.parametrize("n", [1, 7, 5000])
+def test_poisson_weight_moments(n):
+    w = np.array([poisson_weights(key, n, 100, 17) for key in range(-100, 100)], float)
+    assert w.mean() == pytest.approx(n, rel=0.03)
+    assert w.var() == pytest.approx(n, rel=0.05)
+    assert (w == 0).mean() == pytest.approx(math.exp(-n), abs=0.015)
+    assert (poisson_weights(5, n, 100, 17) == w[105]).all()
 
 
-def test_poisson_weight_moments(spark):
-    df = spark.range(20000).select(poisson_weight([F.col("id")], F.lit(3), 17).alias("w"))
-    m = df.agg(F.avg("w").alias("m"), F.var_pop("w").alias("v"), F.avg((F.col("w") == 0).cast("double")).alias("z")).first()
-    assert m["m"] == pytest.approx(1.0, abs=0.03)
-    assert m["v"] == pytest.approx(1.0, abs=0.05)
-    assert m["z"] == pytest.approx(math.exp(-1), abs=0.015)
+def test_bootstrap_counts_repeated_rows(spark):
+    # 300 equal rows of each class: replicates keep about that many, so the gain of the better score stays at one half
+    df = spark.range(600).select((F.col("id") % 2).alias("y"), F.lit(0.5).alias("s"), (F.col("id") % 2).cast("double").alias("perfect"))
+    r = paired_bootstrap_ap(df, "y", "s", "perfect", rounds=100, seed=3, min_positives=200).first()
+    assert r["replicates"] == 100 and r["mean_gain"] == pytest.approx(0.5, abs=0.01)
 
 
 def test_paired_bootstrap_of_identical_scores_is_zero(spark):
     rng = np.random.default_rng(5)
     rows = [(i, int(rng.random() < 0.3), float(rng.random())) for i in range(60)]
     df = spark.createDataFrame(rows, "k long, y int, s double").withColumn("s2", F.col("s"))
-    r = paired_bootstrap_ap(df, ["k"], "y", "s", "s2", rounds=50, seed=1).first()
+    r = paired_bootstrap_ap(df, "y", "s", "s2", rounds=50, seed=1).first()
     assert r["replicates"] == 50
     assert r["mean_gain"] == pytest.approx(0.0, abs=1e-12)
     assert r["win_share"] == 0.0
@@ -129,7 +131,7 @@ def test_paired_bootstrap_prefers_the_perfect_score(spark):
     rng = np.random.default_rng(6)
     rows = [(i, int(rng.random() < 0.3), float(rng.random())) for i in range(80)]
     df = spark.createDataFrame(rows, "k long, y int, s double").withColumn("perfect", F.col("y").cast("double"))
-    r = paired_bootstrap_ap(df, ["k"], "y", "s", "perfect", rounds=40, seed=2).first()
+    r = paired_bootstrap_ap(df, "y", "s", "perfect", rounds=40, seed=2).first()
     assert r["mean_gain"] > 0.3
     assert r["win_share"] == 1.0
     assert r["ci_low"] <= r["mean_gain"] <= r["ci_high"]
@@ -404,3 +406,52 @@ def test_history_features_equal_direct_counts(spark, request, which):
         assert r.failures_total == e["f_failure"].sum() and r.corrective_90d == e["f_corrective"][late].sum()
         assert r.distinct_places == e["place_code"].nunique()
         assert r.days_since_last == pytest.approx((r.observation_on - e["created_on"].max()) / day)
+
+
+def test_grouped_percentiles_match_spark_percentile(spark):
+    rng = np.random.default_rng(8)
+    rows = [(None if k == 3 else f"k{k}", int(rng.integers(0, 2)) or None, None if rng.random() < 0.2 else round(float(rng.exponential()), 1))
+            for k in rng.integers(0, 5, 400)] + [("only nulls", 1, None), ("one", None, 2.5)]
+    df = spark.createDataFrame(rows, "a string, b int, v double")
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    want = {(r.a, r.b): r.q for r in df.groupBy("a", "b").agg(F.percentile("v", probs).alias("q")).collect()}
+    summary = df.groupBy("a", "b").count()
+    got = with_percentiles(summary, df, ["a", "b"], "v", {f"p{i}": p for i, p in enumerate(probs)}).collect()
+    assert len(got) == len(want)
+    for r in got:
+        q = want[r.a, r.b]
+        assert [r[f"p{i}"] for i in range(len(probs))] == (pytest.approx(q) if q else [None] * len(probs))
+
+
+def _efron(beta, t, e, x):
+    """Log partial likelihood with Efron ties, event time by event time."""
+    w, total = np.exp(x @ beta), 0.0
+    for time in np.unique(t[e == 1]):
+        dead, at_risk = (t == time) & (e == 1), w[t >= time].sum()
+        total += (x[dead] @ beta).sum()
+        total -= sum(math.log(at_risk - m / dead.sum() * w[dead].sum()) for m in range(dead.sum()))
+    return total
+
+
+def test_cox_fit_is_the_maximum_of_the_efron_likelihood(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 2))
+    t = np.ceil(rng.exponential(np.exp(-x @ [0.8, -0.5])) * 10)
+    e = (rng.random(300) < 0.7).astype(int)
+    df = spark.createDataFrame([(float(a), int(b), float(c), float(d)) for a, b, (c, d) in zip(t, e, x)],
+                               "duration_days double, event int, a double, b double")
+    fit = survival.fit_cox(df, ["a", "b"], penalizer=0.0)
+    beta = fit["beta"]
+    best = _efron(beta, t, e, x)
+    assert fit["loglik"] == pytest.approx(best) and beta == pytest.approx([0.8, -0.5], abs=0.25)
+    slope = [(_efron(beta + d, t, e, x) - _efron(beta - d, t, e, x)) / 2e-4 for d in np.eye(2) * 1e-4]
+    assert slope == pytest.approx([0, 0], abs=1e-3)
+    curve = [(_efron(beta + d, t, e, x) - 2 * best + _efron(beta - d, t, e, x)) / 1e-4 for d in np.eye(2) * 1e-2]
+    assert all(c < 0 for c in curve)
+
+
+def test_tie_sums_do_not_depend_on_the_block():
+    s0, e0, d = np.array([9.0, 5.0, 3.0]), np.array([4.0, 1.0, 2.5]), np.array([5, 1, 3])
+    whole, cut = survival._tie_sums(s0, e0, d), survival._tie_sums(s0, e0, d, block=2)
+    assert whole[0] == pytest.approx(cut[0]) and whole[1] == pytest.approx(cut[1])
+    assert whole[1][0] == pytest.approx([sum(1 / (s - m / n * q) for m in range(n)) for s, q, n in zip(s0, e0, d)])
