@@ -897,8 +897,7 @@ def model_spread(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def installation_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly installs of the five part models installed most in the last three years."""
-    ly = _layer(spark, source_dir)
-    return analytics.installation_trend(ly.timeline, ly.data_end)
+    return analytics.installation_trend(_layer(spark, source_dir).timeline)
 
 
 def failure_rate_by_model_and_place(spark: SparkSession, source_dir: str) -> DataFrame:

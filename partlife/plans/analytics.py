@@ -81,9 +81,9 @@ def model_spread(timeline: DataFrame) -> DataFrame:
     return per_model.groupBy(band.alias("places")).agg(F.count(F.lit(1)).alias("models"), F.sum("_n").alias("installs"))
 
 
-def installation_trend(timeline: DataFrame, data_end: DataFrame, months: int = 36, top: int = 5) -> DataFrame:
+def installation_trend(timeline: DataFrame, months: int = 36, top: int = 5) -> DataFrame:
     """Monthly installs of the ``top`` part models installed most in the last ``months`` months (ties by name)."""
-    recent = timeline.crossJoin(one_row(data_end)).where(
+    recent = timeline.where(
         (F.col("status") == C.INSTALLED) & (F.col("category") == "PART") & F.col("model").isNotNull()
         & (F.col("created_on") > F.add_months("data_end", -months)))
     monthly = recent.groupBy(F.trunc("created_on", "month").alias("month"), "model").agg(F.count(F.lit(1)).alias("installs"))

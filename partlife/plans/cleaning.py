@@ -17,6 +17,7 @@ from partlife import config as C
 from partlife.config import Settings
 from partlife.functions.text import candidate_key, clean, expand_tokens, match_key_base
 from partlife.functions.timecols import days_between, ts_lit
+from partlife.sources.store import written
 
 # Journey columns that get a cleaned twin, in table order.
 JOURNEY_CODE_COLUMNS = (
@@ -416,6 +417,14 @@ def unit_expr(pairing: Column, host: Column, journey_id: Column) -> Column:
     return F.coalesce(pairing, host, F.concat(F.lit("JOURNEY#"), journey_id.cast("string")))
 
 
+def journey_values(journeys: DataFrame) -> DataFrame:
+    """Distinct clean places and clients of the log, and the ids that several rows share: ``kind, v``, from one scan."""
+    values = {"place": clean("place"), "client": clean("client"), "id": F.col("journey_id").cast("string")}
+    each = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), v.alias("v")) for kind, v in values.items()])).alias("r")
+    counts = journeys.select(each).select("r.*").where(F.col("v").isNotNull()).groupBy("kind", "v").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where((F.col("kind") != "id") | (F.col("_n") > 1)).select("kind", "v")
+
+
 def enrich_journeys(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     """The cleaned journey log with every check the downstream stages need.
 
@@ -439,11 +448,8 @@ def enrich_journeys(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     })
     base = base.withColumn("unit", unit_expr(F.col("pairing"), F.col("host"), F.col("journey_id")))
 
-    # duplicate ids: counted by aggregation (map-side combine), joined back
-    dups = (
-        j.where(F.col("journey_id").isNotNull()).groupBy("journey_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).select(F.col("journey_id").alias("_dup_id"), F.lit(True).alias("dup_id"))
-    )
+    values = written(journey_values(j))
+    dups = values.where("kind = 'id'").select(F.col("v").cast("long").alias("_dup_id"), F.lit(True).alias("dup_id"))
     base = base.join(dups, base["journey_id"] == dups["_dup_id"], "left").drop("_dup_id")
     base = base.withColumn("dup_id", F.coalesce(F.col("dup_id"), F.lit(False)))
 
@@ -473,15 +479,15 @@ def enrich_journeys(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
     base = base.withColumn("work_type_conflict", F.coalesce(conflict, F.lit(False))).drop("_wo", "_order_wt_known")
 
     # places and clients
-    place_res = resolve_values(
-        base.select(F.col("place_clean").alias("v")), src["mtr_location"], "location_code", "location_name",
+    place_res = written(resolve_values(
+        values.where("kind = 'place'"), src["mtr_location"], "location_code", "location_name",
         src["text_mapping"], "LOCATION_ALIAS", settings,
-    )
+    ))
     base = canonicalize(base.withColumn("v", F.col("place_clean")), place_res, "place").drop("v")
-    client_res = resolve_values(
-        base.select(F.col("client_clean").alias("v")), src["mtr_client"], "client_code", "client_name",
+    client_res = written(resolve_values(
+        values.where("kind = 'client'"), src["mtr_client"], "client_code", "client_name",
         src["text_mapping"], "CLIENT_ALIAS", settings,
-    )
+    ))
     base = canonicalize(base.withColumn("v", F.col("client_clean")), client_res, "client").drop("v")
 
     # inventory identity

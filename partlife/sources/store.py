@@ -9,6 +9,8 @@ local disk), which Spark can always rebuild from lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new table in the shared folder and return that table.
+
+    For small derived tables that large ones are joined with: the planner knows
+    the size of a written table, so it broadcasts the table under its threshold
+    and shuffles both sides above it.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` (overwrite) and return the stored table."""
     writer = df.write.mode("overwrite")

@@ -21,7 +21,7 @@ def timeline(spark):
             ("u3", "M2", "P2", "INSTALLED", False, _on(3)), ("u3", "M2", None, "REPAIRED", False, _on(4)),
             ("u4", None, "P3", "INSTALLED", False, _on(6))]
     schema = "unit string, model string, place_code string, status string, is_onset boolean, created_on timestamp_ntz"
-    return spark.createDataFrame(rows, schema).withColumn("category", F.lit("PART"))
+    return spark.createDataFrame(rows, schema).withColumns({"category": F.lit("PART"), "data_end": F.lit("2025-06-01").cast("timestamp_ntz")})
 
 
 def test_activity_per_model_and_place(timeline):
@@ -31,12 +31,11 @@ def test_activity_per_model_and_place(timeline):
     assert places == [("P1", 3, 2, 1, 2, 1, 1), ("P2", 2, 2, 2, 2, 0, 2), ("P3", 1, 1, 0, 1, 0, 3)]
 
 
-def test_spread_and_trend_of_installs(spark, timeline):
+def test_spread_and_trend_of_installs(timeline):
     assert {tuple(r) for r in A.model_spread(timeline).collect()} == {("2-5", 1, 3), ("1", 2, 2)}
-    end = spark.createDataFrame([(_on(6),)], "data_end timestamp_ntz")
-    trend = {(r.month.month, r.model, r.installs) for r in A.installation_trend(timeline, end, months=4, top=1).collect()}
+    trend = {(r.month.month, r.model, r.installs) for r in A.installation_trend(timeline, months=4, top=1).collect()}
     assert trend == {(3, "M1", 1)}
-    assert A.installation_trend(timeline, end).count() == 4
+    assert A.installation_trend(timeline).count() == 4
 
 
 def _snapshots(spark):
