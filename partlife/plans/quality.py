@@ -2,8 +2,8 @@
 
 Each report scans its input once: many conditional counts go into one
 ``agg`` and are turned into rows afterwards.  Per-value statistics (distinct
-counts, top values, case variants) are computed from a long (column, value,
-count) table, and top-k per column uses a ``row_number`` filter that Spark
+counts, top values, case variants) are computed from a long table of columns,
+hashed values and counts, and top-k per column uses a ``row_number`` filter that Spark
 turns into a partial limit before the shuffle.
 """
 
@@ -20,6 +20,7 @@ from partlife.config import Settings
 from partlife.functions.text import clean
 from partlife.functions.timecols import ts_lit
 from partlife.plans import cleaning
+from partlife.sources.store import materialize, written
 from partlife.sources.tables import SCHEMAS, SOURCE_TABLES, read_source, source_exists
 
 SEVERITY_ORDER = ("CRITICAL", "WARNING", "INFO")
@@ -69,6 +70,24 @@ def _is_time(t: T.DataType) -> bool:
     return isinstance(t, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
+def _hashes(value: Column | str, name: str) -> list[Column]:
+    """Two 64-bit hashes that stand for a value in shuffles, however long it is."""
+    return [F.xxhash64(value).alias(f"{name}_a"), F.xxhash64(F.lit(1), value).alias(f"{name}_b")]
+
+
+def _value_counts(cells: DataFrame) -> DataFrame:
+    """Rows per column and value; of the value only hashes, its beginning and the faults of texts are kept."""
+    value, text = F.col("value"), F.col("text")
+    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
+    described = cells.select(
+        "column_name", "text", "value_a", "value_b", value.isNull().alias("missing"),
+        F.when(text, F.left(value, F.lit(64))).alias("start"),
+        F.coalesce(text & (trimmed == ""), F.lit(False)).alias("blank"),
+        F.coalesce(text & (trimmed != value), F.lit(False)).alias("padded"),
+        *_hashes(F.when(text, F.upper(trimmed)), "folded"))
+    return described.groupBy(*described.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
 def profile_columns(spark: SparkSession, source_dir: str, settings: Settings,
                     tables: tuple[str, ...] = SOURCE_TABLES, top: int = 10) -> DataFrame:
     """Per table and column: NULL, blank, distinct and padded counts, case variants, top values, date range."""
@@ -80,26 +99,29 @@ def profile_columns(spark: SparkSession, source_dir: str, settings: Settings,
             continue
         df = read_source(spark, source_dir, name)
         fields = df.schema.fields
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value")) for f in fields
-        ])).alias("r")).select("r.*")
-        vc = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        ws = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(_is_text(f.dataType)).alias("text"), F.col(f.name).cast("string").alias("value"))
+            for f in fields])).alias("r")).select("r.*", *_hashes("r.value", "value"))
+        vc = materialize(_value_counts(cells))
+        known = vc.where(~F.col("missing"))
         per_col = vc.groupBy("column_name").agg(
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNotNull() & (ws == ""), F.col("n"))), F.lit(0)).cast("long").alias("blank_count"),
-            F.count("value").alias("distinct_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNotNull() & (ws != F.col("value")), F.col("n"))), F.lit(0)).cast("long")
-            .alias("padded_count"),
+            F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).alias("null_count"),
+            F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blank_count"),
+            F.count_if(~F.col("missing")).alias("distinct_count"),
+            F.sum(F.when(F.col("padded"), F.col("n")).otherwise(0)).alias("padded_count"),
         )
         variants = (
-            vc.where(F.col("value").isNotNull())
-            .groupBy("column_name", F.upper(ws).alias("_g")).agg(F.count(F.lit(1)).alias("_k"))
+            known.where("text").groupBy("column_name", "folded_a", "folded_b").agg(F.count(F.lit(1)).alias("_k"))
             .groupBy("column_name").agg(F.count_if(F.col("_k") > 1).alias("case_variant_groups"))
         )
-        w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
+        # values with equal counts and beginnings share a rank, so none of the top is missed before whole texts decide
+        w = Window.partitionBy("column_name")
+        leading = written(known.where("text").withColumn("_r", F.rank().over(w.orderBy(F.col("n").desc(), "start")))
+                          .where(F.col("_r") <= top).select("column_name", "value_a", "value_b", "n"))
         tops = (
-            vc.where(F.col("value").isNotNull()).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top)
+            cells.where("text and value is not null").join(leading, ["column_name", "value_a", "value_b"])
+            .select("column_name", "value", "n").distinct()
+            .withColumn("_r", F.row_number().over(w.orderBy(F.col("n").desc(), "value"))).where(F.col("_r") <= top)
             .groupBy("column_name").agg(F.sort_array(F.collect_list(F.struct("_r", "value", "n"))).alias("_t"))
             .select("column_name", F.to_json(F.transform("_t", lambda x: F.struct(x["value"].alias("value"),
                                                                                    x["n"].alias("count")))).alias("top_values"))

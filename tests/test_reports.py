@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from partlife.config import Settings
 from partlife.plans import analytics as A
+from partlife.plans.quality import profile_columns
 
 
 def _on(month, day=1):
@@ -74,3 +77,15 @@ def test_stability_by_month(spark):
                               "observation_on timestamp_ntz, eligible_30 boolean, x double")
     got = {r.month.month: tuple(r)[1:] for r in A.monthly_stability(s, ("x",)).collect()}
     assert got == {1: ("x", 3, pytest.approx(1 / 3), 1.5, 0.5, 1.5, pytest.approx(1.9)), 2: ("x", 1, 1.0, None, None, None, None)}
+
+
+def test_column_profile_tells_long_texts_apart(spark, tmp_path):
+    # made-up names that differ only after their first 100 letters, all equally frequent but one
+    names = ["x" * 100 + f"{i:02d}" for i in range(14)] + ["x" * 100 + "13", " b ", "B", "b", "  ", None]
+    rows = spark.createDataFrame([(str(i), n, "T") for i, n in enumerate(names)], "status_code string, status_name string, status_type string")
+    rows.write.parquet(str(tmp_path / "mtr_status.parquet"))
+    got = {r.column_name: r for r in profile_columns(spark, str(tmp_path), Settings(), ("mtr_status",)).collect()}["status_name"]
+    assert (got.null_count, got.blank_count, got.distinct_count, got.padded_count, got.case_variant_groups) == (1, 1, 18, 2, 1)
+    counts = {n: names.count(n) for n in names if n is not None}
+    want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:10]
+    assert [(t["value"], t["count"]) for t in json.loads(got.top_values)] == want
