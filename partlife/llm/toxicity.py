@@ -144,15 +144,15 @@ def _counted(terms: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     return count
 
 
-def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least: int = 3, odds: float = 30.0,
-                  evidence: float = 15.0, most_labels: int = 40_000) -> list[str]:
+def learned_terms(docs: DataFrame, labels: DataFrame, least: int = 3, odds: float = 30.0, evidence: float = 15.0,
+                  most_labels: int = 40_000) -> list[str]:
     """Words that are typical of toxic texts, from ``labels`` (``doc_id, toxic``).
 
     At most ``most_labels`` labelled texts are read, those first by a hash of doc_id,
-    so the labels can be broadcast and no text is shuffled.  A term is in at least
-    ``share`` of the toxic texts and ``least`` of them, which bounds the list by the
-    mean number of distinct words divided by ``share``.  It is ``odds`` times as
-    frequent there as in other texts, with a log-likelihood ratio of ``evidence``.
+    so the labels can be broadcast, no text is shuffled and the list is bounded.  A
+    term is in at least ``least`` toxic texts, however few of them are in its
+    language.  It is ``odds`` times as frequent there as in other texts, with a
+    log-likelihood ratio of ``evidence``.
     """
     labels = stored(labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
@@ -160,7 +160,7 @@ def learned_terms(docs: DataFrame, labels: DataFrame, share: float = 0.02, least
     totals = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     common = stored(labelled.where("toxic = 1").select(words).where("length(word) >= 4").groupBy("word")
-                    .agg(F.count("*").alias("n")).where(F.col("n") >= max(least, share * toxic)))
+                    .agg(F.count("*").alias("n")).where(F.col("n") >= least))
     rest = labelled.where("toxic = 0").select(words).join(F.broadcast(common.select("word")), "word").groupBy("word").agg(F.count("*").alias("m"))
     ratio = (F.col("n") / max(toxic, 1)) / ((F.coalesce("m", F.lit(0)) + 0.5) / max(other, 1))
     n, m = F.col("n"), F.coalesce("m", F.lit(0))

@@ -190,6 +190,14 @@ def test_terms_are_learned_from_labels(spark):
     assert all(r.predicted == int(r.doc_id % 4 == 0) for r in got)
 
 
+def test_terms_of_a_rare_language_are_learned(spark):
+    rng = random.Random(9)
+    rows = [(i, _sentence(rng, 20) + (" quarnix" if i < 7 else " zorgface" if i < 400 else "")) for i in range(1600)]
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(1, 1600)], "doc_id long, toxic int")
+    got = toxicity_scores(_docs(spark, rows), labels).collect()
+    assert all(r.predicted == int(r.doc_id < 400) for r in got)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, benchmark = _docs(spark, []), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
