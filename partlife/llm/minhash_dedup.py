@@ -5,7 +5,8 @@ the smallest hash among its word shingles.  Texts of similarity J differ in abou
 the symbols.  To find every pair that differs in at most ``DISTANCE`` symbols,
 signatures are cut into ``CHUNKS`` chunks: by the pigeonhole principle one
 chunk has at most ``DISTANCE // CHUNKS`` = 1 differing symbol, so both texts
-share a key made of that chunk with one symbol left out.
+share a key made of that chunk with one symbol left out.  Of the pairs that are
+just 80 % alike about one in 7000 differs in more symbols and is not found.
 
 Groups of copies are never expanded into pairs.  Texts that share a key are
 compared by signature and joined into families; inside a family the full
@@ -26,7 +27,7 @@ from partlife.llm.graph import components, meeting_cells, merged
 from partlife.llm.storage import stored
 from partlife.llm.words import mixed, shingle_sets
 
-SYMBOLS, DISTANCE, CHUNKS = 32, 12, 7
+SYMBOLS, DISTANCE, CHUNKS = 32, 15, 8
 CELL_ROWS = 4096
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
 _SEEDS = np.random.default_rng(11)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
@@ -86,6 +87,10 @@ def test_close_signatures_always_share_a_key():
         assert np.intersect1d(index_keys(a), index_keys(b)).size
 
 
+def test_few_pairs_at_the_limit_have_distant_signatures():
+    assert sum(comb(SYMBOLS, k) * 0.2**k * 0.8 ** (SYMBOLS - k) for k in range(DISTANCE + 1, SYMBOLS + 1)) < 0.0002
+
+
 @pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(spark, width, percent):
     rng = random.Random(width)
