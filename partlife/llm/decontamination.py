@@ -8,6 +8,7 @@ a document; there the words of both are compared one by one.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -77,17 +78,17 @@ def matched_words(document: np.ndarray, item: np.ndarray, shifts: np.ndarray) ->
     A word that agrees while both its neighbours differ does not count.  Shifts up
     to ``NEAR`` apart add up, so words put in or left out do not hide a passage.
     """
-    equal = {}
-    for shift in np.unique(shifts).tolist():
+    best, near, counts = (0, 0), deque(), np.zeros(len(item), np.int64)
+    for shift in np.unique(shifts)[::-1].tolist():
         at = np.arange(len(item)) + shift
         inside = (at >= 0) & (at < len(document))
         same = np.zeros(len(item) + 2, bool)
         same[1:-1][inside] = document[at[inside]] == item[inside]
-        equal[shift] = same[1:-1] & (same[:-2] | same[2:] | (len(item) == 1))
-    best = (0, 0)
-    for shift in equal:
-        found = np.any([e for s, e in equal.items() if shift <= s <= shift + NEAR], axis=0) if len(equal) < 500 else equal[shift]
-        best = max(best, (int(found.sum()), max(0, shift)), key=lambda x: (x[0], -x[1]))
+        near.append((shift, same[1:-1] & (same[:-2] | same[2:] | (len(item) == 1))))
+        counts += near[-1][1]
+        while near[0][0] > shift + NEAR:
+            counts -= near.popleft()[1]
+        best = max(best, (int(np.count_nonzero(counts)), max(0, shift)), key=lambda x: (x[0], -x[1]))
     return best
 
 

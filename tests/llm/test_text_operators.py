@@ -10,7 +10,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from partlife.llm.decontamination import benchmark_leaks
+from partlife.llm.decontamination import benchmark_leaks, matched_words
 from partlife.llm.graph import components
 from partlife.llm.line_dedup import drop_common_lines
 from partlife.llm.minhash_dedup import CHUNKS, DISTANCE, SYMBOLS, index_keys, near_duplicates
@@ -125,6 +125,13 @@ def test_leaks_survive_changed_words_and_leave_clean_texts_alone(spark):
     assert got == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 0), (6, 0)}
 
 
+def test_a_passage_with_a_word_put_in_is_found_among_many_repeats():
+    item = np.arange(40, dtype=np.uint64)
+    passage = np.concatenate([item[:20], [np.uint64(99)], item[20:]])
+    shifts = np.array([41 * k + d for k in range(600) for d in (0, 1)])
+    assert matched_words(np.tile(passage, 600), item, shifts) == (40, 0)
+
+
 def test_trees_separate_noise_and_score_like_a_plain_walk():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 5)).astype(np.float32)
