@@ -126,9 +126,12 @@ def _outside(page: str) -> tuple[list[tuple[str, str, bool]], Counter]:
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(host, page, token, text, n) for host, page, source in zip(batch["host"], batch["page"], batch["html"], strict=True)
-                for (token, text), n in _outside(source)[1].items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "is_text", "n"])
+        rows = []
+        for host, page, source in zip(batch["host"], batch["page"], batch["html"], strict=True):
+            tokens = sorted((token, int(text), n) for (token, text), n in _outside(source)[1].items())
+            texts = [str(token) for token, text, _ in tokens if text]
+            rows.append((host, _token("", " ".join(texts)) if texts else page, [list(t) for t in tokens]))
+        yield pd.DataFrame(rows, columns=["host", "page", "tokens"])
 
 
 def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,10 +149,14 @@ def host_templates(pages: DataFrame, least_pages: int = 3, share: float = 0.5) -
 
     A class is valid with at least two tokens, on at least ``least_pages`` pages and
     ``share`` of the host's pages, so a template has at most 1 / ``share`` times the
-    tokens of a mean page.  Occurrence vectors are compared by their hash, summed
-    over pages, so no vector is gathered anywhere.
+    tokens of a mean page.  Pages with the same texts count as one, so copies of an
+    article do not make it part of the template.  Occurrence vectors are compared by
+    their hash, summed over pages, so no vector is gathered anywhere.
     """
-    tokens = pages.mapInPandas(_tokens, "host string, page long, token long, is_text boolean, n long")
+    different = (pages.mapInPandas(_tokens, "host string, page long, tokens array<array<long>>")
+                 .groupBy("host", "page").agg(F.min("tokens").alias("tokens")))
+    tokens = (different.select("host", "page", F.explode("tokens").alias("t"))
+              .select("host", "page", F.col("t")[0].alias("token"), (F.col("t")[1] == 1).alias("is_text"), F.col("t")[2].alias("n")))
     mark = F.xxhash64("page", "n")
     vector = [F.sum(mark.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(mark, 32)).alias("high")]
     seen = stored(tokens.groupBy("host", "token", "is_text").agg(F.count("*").alias("n_pages"), *vector))

@@ -70,6 +70,12 @@ def test_mix_meets_targets_with_whole_copies(spark):
     full: set = set()
     while True:
         level = (sum(sizes.values()) - 3 * sum(sizes[s] for s in full)) / sum(w for s, w in weight.items() if s not in full)
+def test_copies_of_one_article_keep_their_text(spark):
+    pages = [(k, f"http://d.org/a?from={k}", "<body><div><p>First part.</p><p>Second part.</p></div></body>") for k in range(5)]
+    got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["First part. Second part."] * 5
+
+
         over = {s for s, w in weight.items() if s not in full and level * w > 3 * sizes[s]}
         if not over:
             break
