@@ -5,7 +5,8 @@ vectors by the signs of random projections, several times, and comparing rows
 that end up close.  Each round then compares the neighbours of every vector with
 one another, since neighbours of neighbours are likely neighbours.  Pairs at or
 over the threshold connect vectors into families.  A sample of vectors compared
-with all others audits the recall, and rounds go on until it is high enough.
+with all others audits how many have all their links; rounds with new projections
+go on until nearly all do.
 
 In a group of copies every list is saturated.  Such lists are enlarged to the
 whole family: its vectors are compared block by block in double precision, and
@@ -26,7 +27,7 @@ from partlife.llm.storage import stored
 
 ORDERS, WINDOW, LIST = 12, 32, 8
 SLACK = 1e-4
-AUDIT_VECTORS, AUDIT_RECALL, MOST_ROUNDS = 500, 0.99, 6
+AUDIT_VECTORS, AUDIT_RECALL, MOST_ROUNDS = 1000, 0.99, 30
 BLOCK_VECTORS = 512
 FOUND = "a long, b long, near int"
 
@@ -60,16 +61,19 @@ def _cosines(x: np.ndarray, lengths: np.ndarray, y: np.ndarray, other: np.ndarra
     return np.where(lengths[:, None] == other[None, :], x @ y.T, -1.0)
 
 
-def _codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _codes(orders: range) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Each vector once per order, with the signs of 62 random projections as its place."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        x, _ = _matrix(batch["unit"])
-        for order in range(ORDERS):
-            planes = np.random.default_rng(order).standard_normal((62, x.shape[1])).astype(np.float32)
-            code = ((x @ planes.T > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64)))
-            yield batch.assign(order=order, code=code)
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, _ = _matrix(batch["unit"])
+            for order in orders:
+                planes = np.random.default_rng(order).standard_normal((62, x.shape[1])).astype(np.float32)
+                code = ((x @ planes.T > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64)))
+                yield batch.assign(order=order, code=code)
+
+    return place
 
 
 def _best(ids: np.ndarray, others: np.ndarray, near: np.ndarray, least: np.ndarray) -> pd.DataFrame:
@@ -148,7 +152,13 @@ def _lists(found: DataFrame) -> DataFrame:
             .withColumn("worst", F.when(F.size("list") == LIST, F.element_at("list", -1)["near"]).otherwise(-10_000)))
 
 
+def _entries(lists: DataFrame) -> DataFrame:
+    """The pairs that the lists hold, as found pairs."""
+    return lists.select(F.col("id").alias("a"), F.explode("list").alias("e")).select("a", "e.b", "e.near")
+
+
 def _audited(queries, least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """For each query vector its links among the rows, and those that lead into its own family."""
     def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         q = queries.value
         y, other = _matrix(q["unit"])
@@ -157,7 +167,8 @@ def _audited(queries, least: float) -> Callable[[Iterator[pd.DataFrame]], Iterat
                 x, lengths = _matrix(batch["unit"])
                 links = (_cosines(x, lengths, y, other) >= least) & (batch["id"].to_numpy()[:, None] != q["id"].to_numpy()[None, :])
                 same = batch["family"].to_numpy()[:, None] == q["family"].to_numpy()[None, :]
-                yield pd.DataFrame({"links": [int(links.sum())], "found": [int((links & same).sum())]})
+                counts = pd.DataFrame({"id": q["id"], "links": links.sum(axis=0), "found": (links & same).sum(axis=0)})
+                yield counts[counts["links"] > 0]
 
     return audit
 
@@ -191,17 +202,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     and ``kept`` marks the row that has it.  Vectors that are null, empty or zero,
     or hold null or non-finite numbers, link with nothing, and vectors of different
     length do not link.  Rows without a vec_id are kept and link with nothing.
+    Raises RuntimeError if too many links are still missing after ``MOST_ROUNDS``.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     units = stored(rows.where("vec_id is not null").mapInPandas(_units, "id long, unit binary"))
     points = stored(units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("n_same")))
     least = threshold - SLACK
-    placed = points.select("id", "unit").mapInPandas(_codes, "id long, unit binary, order int, code long")
-    found = stored(placed.repartitionByRange("order", "code").sortWithinPartitions("order", "code", "id")
-                   .mapInPandas(_compared(least), FOUND))
-    lists, links = stored(_lists(found)), found.where("near = 20000").select("a", "b")
+    lists = links = None
     queries = points.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDIT_VECTORS).select("id")
-    for _ in range(MOST_ROUNDS):
+    for turn in range(MOST_ROUNDS):
+        orders = range(turn * ORDERS, (turn + 1) * ORDERS)
+        placed = points.select("id", "unit").mapInPandas(_codes(orders), "id long, unit binary, order int, code long")
+        found = stored(placed.repartitionByRange("order", "code").sortWithinPartitions("order", "code", "id")
+                       .mapInPandas(_compared(least), FOUND))
+        lists = stored(_lists(found.union(_entries(lists)) if turn else found))
+        new = found.where("near = 20000").select("a", "b")
+        links = links.union(new) if turn else new
         pairs = lists.select("id", F.explode("list.b").alias("b"))
         around = (pairs.select(F.col("id").alias("centre"), F.col("b").alias("id")).union(pairs.select(F.col("b").alias("centre"), "id"))
                   .union(lists.select(F.col("id").alias("centre"), "id")).distinct())
@@ -210,15 +226,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
         cells = meeting_cells(around, "centre", sizes, BLOCK_VECTORS).select("cell", "id").join(known, "id")
         found = stored(cells.repartition("cell").sortWithinPartitions("cell")
                        .mapInPandas(_sorted_groups(_joined_locally(least), "cell"), FOUND))
-        before = lists.select(F.col("id").alias("a"), F.explode("list").alias("e")).select("a", "e.b", "e.near")
-        lists = stored(_lists(found.select("a", "b", "near").union(before)))
+        lists = stored(_lists(found.union(_entries(lists))))
         links = links.union(found.where("near = 20000").select("a", "b"))
         families = components(links)
         labelled = points.join(families, "id", "left").select("id", "unit", F.coalesce("component", "id").alias("family"))
         sample = points.sparkSession.sparkContext.broadcast(labelled.join(queries, "id").toPandas())
-        seen = labelled.mapInPandas(_audited(sample, threshold), "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-        if (seen[1] or 0) >= AUDIT_RECALL * (seen[0] or 0):
+        seen = (labelled.mapInPandas(_audited(sample, threshold), "id long, links long, found long")
+                .groupBy("id").agg((F.sum("links") == F.sum("found")).cast("int").alias("whole"))
+                .agg(F.count("*").alias("linked"), F.coalesce(F.sum("whole"), F.lit(0)).alias("whole")).first())
+        if seen["whole"] >= AUDIT_RECALL * seen["linked"]:
             break
+    else:
+        raise RuntimeError(f"only {seen['whole']} of {seen['linked']} sampled vectors have all their links after {MOST_ROUNDS} rounds")
     members = points.join(families, "id")
     sizes = members.groupBy("component").agg(F.count("*").alias("n"))
     exact = stored(meeting_cells(members, "component", sizes, BLOCK_VECTORS).select("cell", "own", "other", "id", "unit", "n_same")

@@ -38,6 +38,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_lone_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(2)
+    def near(x, cosine):
+        side = rng.normal(size=x.shape)
+        side -= (side * x).sum(axis=1, keepdims=True) * x
+        return cosine * x + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    first = rng.normal(size=(6000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    x = np.concatenate([first, near(first, 0.81), near(np.repeat(first[:1], 500, axis=0), 0.95)])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    group = {r.vec_id: r.component_id for r in near_duplicate_vectors(vectors, 0.8).collect()}
+    assert sum(group[i] == group[i + 6000] for i in range(6000)) >= 0.98 * 6000
+
+
 def test_articles_without_page_furniture(spark):
     article = "<h1>A &amp; B</h1><p>One<b>two</b>\n three<br>four<p>five &lt;six&gt;</p>"
     noise = ("<header>top</header><nav><ul><li><a href='x'>home</a></ul></nav><div class='cookie-notice'>eat</div><!-- <p>no</p> -->"
@@ -56,6 +70,12 @@ def test_articles_without_page_furniture(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copies_of_one_article_keep_their_text(spark):
+    pages = [(k, f"http://d.org/a?from={k}", "<body><div><p>First part.</p><p>Second part.</p></div></body>") for k in range(5)]
+    got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["First part. Second part."] * 5
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randrange(1, 4) for _ in range(min(400, int(rng.expovariate(1 / 40))))),
@@ -70,12 +90,6 @@ def test_mix_meets_targets_with_whole_copies(spark):
     full: set = set()
     while True:
         level = (sum(sizes.values()) - 3 * sum(sizes[s] for s in full)) / sum(w for s, w in weight.items() if s not in full)
-def test_copies_of_one_article_keep_their_text(spark):
-    pages = [(k, f"http://d.org/a?from={k}", "<body><div><p>First part.</p><p>Second part.</p></div></body>") for k in range(5)]
-    got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
-    assert [r.text for r in got] == ["First part. Second part."] * 5
-
-
         over = {s for s, w in weight.items() if s not in full and level * w > 3 * sizes[s]}
         if not over:
             break
