@@ -17,6 +17,8 @@ from partlife.llm.minhash_dedup import near_duplicates
 from partlife.llm.mixing import mix_plan
 from partlife.llm.pii import personal_data
 from partlife.llm.quality import quality_scores
+from partlife.llm.search import ranked_documents
+from partlife.llm.sharding import byte_shards
 from partlife.llm.toxicity import toxicity_scores
 
 
@@ -77,3 +79,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(_fold(4) != 2)
     scores = toxicity_scores(table(spark, folder, "documents"), labels)
     return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that come closest to each benchmark item."""
+    return ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 50)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in sixteen shards of nearly equal bytes; they are dealt anew if their number changes."""
+    return byte_shards(table(spark, folder, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
