@@ -9,15 +9,21 @@ select the stage and the reported columns.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.config import Settings
+from partlife.functions.timecols import ts_lit
 from partlife.operators import metrics as metrics_op
-from partlife.plans import analytics, cleaning, evaluation, experiments, features, lifecycle, models, quality, survival
-from partlife.plans.layer import layer
+from partlife.plans import (analytics, cleaning, evaluation, experiments, features, lifecycle, models, planning, quality, survival,
+                            upkeep)
+from partlife.plans.layer import AnalyticsLayer, layer
 from partlife.sources import store, versions
-from partlife.sources.tables import read_source
+from partlife.sources.tables import read_source, read_sources, source_version, table_path
+from partlife.streaming import status
 
 
 def _layer(spark: SparkSession, source_dir: str, settings: Settings | None = None):
@@ -516,6 +522,38 @@ def load_source_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, columns_read int, missing boolean")
 
 
+def state_dir(spark: SparkSession, source_dir: str, kind: str, *more: object) -> str:
+    """Default folder for what a job keeps between runs about the present files of ``source_dir``."""
+    key = repr((source_dir.rstrip("/"), source_version(spark, source_dir), *more))
+    return report_dir(spark, f"{kind}/{hashlib.sha256(key.encode()).hexdigest()[:12]}")
+
+
+def refresh_cycles(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Stored installation cycles brought up to date with the journey rows from ``since`` on, and what became of each.
+
+    The store is first built from the earlier rows.  The other rows, also those
+    without a time, then count as newly recorded, and only their units are rebuilt.
+    """
+    root = state_dir(spark, source_dir, "cycles", since)
+    src, settings = read_sources(spark, source_dir), Settings()
+    if not versions.recorded(spark, root, upkeep.REFRESHED):
+        earlier = src["item_journey"].where(F.col("created_on") < ts_lit(since))
+        upkeep.refresh(spark, root, {**src, "item_journey": earlier}, settings)
+    upkeep.refresh(spark, root, src, settings)
+    before, after = (upkeep.stored_cycles(upkeep.stored_units(spark, root, n)) for n in (1, None))
+    return upkeep.cycle_changes(before, after)
+
+
+def live_unit_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest status and place of every unit, from the journey log read as a stream; a further run goes on where the last stopped."""
+    folder = state_dir(spark, source_dir, "unit_status")
+    # A stream takes a table that is a single file only as a pattern.
+    log = table_path(source_dir, "item_journey").replace(".parquet", ".{parquet}")
+    for query in status.start_unit_status(spark, log, folder):
+        query.awaitTermination()
+    return status.unit_status(spark, folder)
+
+
 LAYER_STAGES = ("enriched", "onsets", "classified", "timeline", "cycles", "flow", "outcomes", "snapshots", "features")
 
 
@@ -886,36 +924,86 @@ def score_curves(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def place_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Events, units, part models, installs, dismantles and failures per place, from the busiest to the rarest."""
+    """Events, units, part models, installs, dismantles and failures per location, ranked from the busiest to the rarest."""
     return analytics.place_activity(_layer(spark, source_dir).timeline)
 
 
-def model_spread(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many part models were installed at one place, a few or many, with their installs."""
-    return analytics.model_spread(_layer(spark, source_dir).timeline)
+def installation_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many part models were installed at one location, a few or many, with their installs."""
+    return analytics.installation_spread(_layer(spark, source_dir).timeline)
+
+
+def installation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installs of the twelve most installed part models at the twelve locations with most installs."""
+    return analytics.installation_matrix(_layer(spark, source_dir).timeline)
 
 
 def installation_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly installs of the five part models installed most in the last three years."""
+    """Monthly installs of the five part models and eight locations with most installs in the last three years."""
     return analytics.installation_trend(_layer(spark, source_dir).timeline)
 
 
-def failure_rate_by_model_and_place(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Thirty-day positive rate of each part model at each place with 20 or more units and 10 failures."""
-    placed = _layer(spark, source_dir).snapshots.where(F.col("place_code").isNotNull())
-    return analytics.failure_rate_by(placed, ["model", "place_code"], 10, 20)
+def model_place_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty-day failure rate of each part model at each location, marking pairs with enough data to compare."""
+    ly = _layer(spark, source_dir)
+    return analytics.model_place_failure_rate(ly.snapshots, ly.timeline)
+
+
+def relocation_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty-day failure rate of parts never moved, moved once, and moved more often."""
+    return analytics.relocation_failure_rate(_layer(spark, source_dir).features)
 
 
-def failure_rate_by_moves(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Thirty-day positive rate of units never, once or more often relocated before."""
-    return analytics.failure_rate_by_moves(_layer(spark, source_dir).features)
+def terminal_model_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure rate of parts per model of the terminal they sit in, and its ratio to the overall rate."""
+    return analytics.terminal_model_risk(_layer(spark, source_dir).snapshots)
 
 
-def risk_ratio_by_terminal_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failure rate per terminal model, its ratio to the overall rate, and a Wilson 95% interval."""
-    return analytics.risk_ratio(_layer(spark, source_dir).snapshots, "terminal_model")
+def work_order_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per work type: how long work orders take to finish, how many finish late and how many are overdue."""
+    return analytics.work_order_turnaround(read_sources(spark, source_dir), Settings())
 
 
-def current_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Open parts ranked by 30-day risk against the usual failure rate, with the age of their data."""
-    return evaluation.current_risk(_layer(spark, source_dir), current_version(spark, source_dir, "failure"))
+def mtbf_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per part model: operating time recorded before failures against the life from installation to failure."""
+    ly = _layer(spark, source_dir)
+    return analytics.mtbf_comparison(cleaning.clean_mtbf(ly.src, ly.settings), ly.cycles)
+
+
+def count_skewness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skewness of the count features of the survival data, raw and after a log, to decide which need the log."""
+    return survival.count_skewness(_survival(spark, source_dir))
+
+
+# --------------------------------------------------------------------------- planning
+
+def current_risk_list(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open parts ranked by 30-day risk against the historic failure rate, with the age of the data; written as CSV."""
+    ranked = store.materialize(evaluation.current_risk_list(_layer(spark, source_dir), current_version(spark, source_dir, "failure")))
+    ranked.orderBy("priority").write.mode("overwrite").option("header", True).csv(out_dir or report_dir(spark, "current_risk_list"))
+    return ranked
+
+
+def replay_fleet_scores(spark: SparkSession, source_dir: str, replay_on: dt.datetime | None = None) -> DataFrame:
+    """Risk of the fleet as it would have been scored at ``replay_on``, against the failures of the 30 days after.
+
+    Features, labels and the model come from journey rows up to that time alone
+    (by default 30 days before the end of the data).  The model is kept apart from
+    the versions that score the present fleet.
+    """
+    now = _layer(spark, source_dir)
+    end = now.data_end.first()["data_end"]
+    if replay_on is None and end is not None:
+        replay_on = end - dt.timedelta(days=30)
+    past = AnalyticsLayer(spark, source_dir, now.settings, replay_on)
+    path = versions.new_folder(report_dir(spark, "replays"))
+    models.train_failure_model(past, path)
+    scores = models.score_failure_risk(past, path)
+    return planning.expected_and_actual(scores, now.onsets, past.data_end)
+
+
+def spare_parts_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per part model: expected failures and scrapped parts in the next 90 days against the spare units at hand."""
+    ly = _layer(spark, source_dir)
+    failure = models.score_failure_risk(ly, current_version(spark, source_dir, "failure"))
+    return planning.spare_parts_plan(ly.timeline, ly.cycles, failure, score_scrap_risk(spark, source_dir))

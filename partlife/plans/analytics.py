@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from partlife import config as C
 from partlife.config import Settings
-from partlife.functions.timecols import days_between, iso_weekday, plus_days
+from partlife.functions.text import clean
+from partlife.functions.timecols import days_between, iso_weekday, plus_days, ts_lit
 from partlife.operators.joins import one_row
-from partlife.operators.prefix import global_rank, keyed_running_sum
+from partlife.operators.prefix import keyed_running_sum
 from partlife.operators.quantiles import exact_percentiles, grouped_percentiles, with_percentiles
+from partlife.plans import cleaning
 from partlife.plans import features as FT
 from partlife.sources.store import materialize
 
@@ -39,7 +41,7 @@ def activity_summary(timeline: DataFrame) -> DataFrame:
 
 
 def place_activity(timeline: DataFrame) -> DataFrame:
-    """Activity per place, numbered from the busiest (rank 1) to the rarest."""
+    """Activity per resolved location; ``busy_rank`` is one more than the number of locations with more events."""
     places = timeline.where(F.col("place_code").isNotNull()).groupBy(F.col("place_code").alias("location_code")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("unit").alias("units"),
@@ -50,7 +52,8 @@ def place_activity(timeline: DataFrame) -> DataFrame:
         F.min("created_on").alias("first_on"),
         F.max("created_on").alias("last_on"),
     )
-    return global_rank(places, [F.col("events").desc(), F.col("location_code")], "rank")
+    # one row per location of the master list
+    return places.withColumn("busy_rank", F.rank().over(Window.orderBy(F.col("events").desc())).cast("long"))
 
 
 def activity_calendar(timeline: DataFrame) -> DataFrame:
@@ -73,22 +76,41 @@ def installation_mix(timeline: DataFrame) -> DataFrame:
     )
 
 
-def model_spread(timeline: DataFrame) -> DataFrame:
-    """Part models and their installs by the number of places that the model was installed at."""
-    per_model = installation_mix(timeline).groupBy("model").agg(F.count("location_code").alias("_places"), F.sum("installs").alias("_n"))
+def _located_mix(timeline: DataFrame) -> DataFrame:
+    return installation_mix(timeline).where(F.col("model").isNotNull() & F.col("location_code").isNotNull())
+
+
+def _most_installs(counts: DataFrame, key: str, top: int) -> DataFrame:
+    """The ``top`` values of ``key`` with most installs; equal ones in code-point order."""
+    return counts.groupBy(key).agg(F.sum("installs").alias("_n")).orderBy(F.desc("_n"), key).limit(top).select(key)
+
+
+def installation_spread(timeline: DataFrame) -> DataFrame:
+    """Part models and their installs by the number of locations that the model was installed at."""
+    per_model = _located_mix(timeline).groupBy("model").agg(F.count(F.lit(1)).alias("_places"), F.sum("installs").alias("_n"))
     places = F.col("_places")
-    band = F.when(places <= 1, places.cast("string")).when(places <= 5, "2-5").when(places <= 20, "6-20").otherwise("21+")
-    return per_model.groupBy(band.alias("places")).agg(F.count(F.lit(1)).alias("models"), F.sum("_n").alias("installs"))
+    band = F.when(places <= 1, "1").when(places <= 5, "2-5").when(places <= 20, "6-20").otherwise("21+")
+    return per_model.groupBy(band.alias("locations")).agg(F.count(F.lit(1)).alias("models"), F.sum("_n").alias("installs"))
+
+
+def installation_matrix(timeline: DataFrame, top: int = 12) -> DataFrame:
+    """Installs of the ``top`` part models at the ``top`` locations; pairs that never occur have none."""
+    mix = _located_mix(timeline).select("model", "location_code", "installs")
+    grid = _most_installs(mix, "model", top).crossJoin(_most_installs(mix, "location_code", top))
+    return grid.join(mix, ["model", "location_code"], "left").fillna(0, ["installs"])
 
 
-def installation_trend(timeline: DataFrame, months: int = 36, top: int = 5) -> DataFrame:
-    """Monthly installs of the ``top`` part models installed most in the last ``months`` months (ties by name)."""
-    recent = timeline.where(
-        (F.col("status") == C.INSTALLED) & (F.col("category") == "PART") & F.col("model").isNotNull()
-        & (F.col("created_on") > F.add_months("data_end", -months)))
-    monthly = recent.groupBy(F.trunc("created_on", "month").alias("month"), "model").agg(F.count(F.lit(1)).alias("installs"))
-    busiest = monthly.groupBy("model").agg(F.sum("installs").alias("_n")).orderBy(F.desc("_n"), "model").limit(top)
-    return monthly.join(F.broadcast(busiest.select("model")), "model", "left_semi").select("month", "model", "installs")
+def installation_trend(timeline: DataFrame, months: int = 36, top_models: int = 5, top_locations: int = 8) -> DataFrame:
+    """Monthly installs of the part models and of the locations with most installs in the last ``months`` months."""
+    since = F.col("data_end") - F.make_ym_interval(F.lit(0), F.lit(months))
+    recent = timeline.where((F.col("status") == C.INSTALLED) & (F.col("created_on") > since)).select(
+        F.trunc("created_on", "month").alias("month"),
+        F.explode(F.array(F.struct(F.lit("MODEL").alias("kind"), F.when(F.col("category") == "PART", F.col("model")).alias("value")),
+                          F.struct(F.lit("LOCATION").alias("kind"), F.col("place_code").alias("value")))).alias("r")).select("month", "r.*")
+    monthly = materialize(recent.where(F.col("value").isNotNull()).groupBy("kind", "value", "month").agg(F.count(F.lit(1)).alias("installs")))
+    parts = [monthly.where(F.col("kind") == kind).join(F.broadcast(_most_installs(monthly.where(F.col("kind") == kind), "value", top)), "value")
+             for kind, top in (("MODEL", top_models), ("LOCATION", top_locations))]
+    return parts[0].unionByName(parts[1]).select("kind", "value", "month", "installs")
 
 
 def daily_anomalies(classified: DataFrame) -> DataFrame:
@@ -542,7 +564,85 @@ def failure_rate_by(snapshots: DataFrame, key: str | list[str], min_positives: i
     return g.withColumn("rate", F.col("positives") / F.col("snapshots"))
 
 
-def failure_rate_by_moves(features: DataFrame) -> DataFrame:
-    """Positive rate of eligible 30-day snapshots by how often the unit had been relocated before."""
+def _rate(by: list[str], snapshots: DataFrame, *more: Column) -> DataFrame:
+    g = snapshots.where(F.col("eligible_30")).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.sum("label_30").cast("long").alias("positives"), *more)
+    return g.withColumn("rate", F.col("positives") / F.col("snapshots"))
+
+
+def latest_places(snapshots: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The location of each unit's latest event at or before each observation time: ``unit, observation_on, location_code``.
+
+    Of events at one time the highest id and location count, NULL lowest.
+    """
+    event = F.struct("created_on", "journey_id", F.col("place_code").alias("place"))
+    rows = timeline.select("unit", "created_on", event.alias("_event")).unionByName(
+        snapshots.select("unit", F.col("observation_on").alias("created_on")).distinct(), allowMissingColumns=True)
+    so_far = Window.partitionBy("unit").orderBy("created_on").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("_last", F.max("_event").over(so_far)).where(F.col("_event").isNull())
+    return found.select("unit", F.col("created_on").alias("observation_on"), F.col("_last.place").alias("location_code"))
+
+
+def model_place_failure_rate(snapshots: DataFrame, timeline: DataFrame, min_units: int = 20, min_positives: int = 10) -> DataFrame:
+    """Positive rate of eligible snapshots per part model and location where the unit was last seen."""
+    s = snapshots.where(F.col("eligible_30"))
+    placed = s.join(latest_places(s, timeline), ["unit", "observation_on"]).where(F.col("location_code").isNotNull())
+    g = _rate(["model", "location_code"], placed, F.count_distinct("unit").alias("units"))
+    return g.select("model", "location_code", "snapshots", "positives", "units", "rate",
+                    ((F.col("units") >= min_units) & (F.col("positives") >= min_positives)).alias("supported"))
+
+
+def relocation_failure_rate(features: DataFrame) -> DataFrame:
+    """Positive rate of eligible snapshots by how often the unit had been relocated before."""
     moves = F.when(F.col("relocation_total") >= 2, "2+").otherwise(F.coalesce("relocation_total", F.lit(0)).cast("string"))
-    return failure_rate_by(features.withColumn("relocations", moves), "relocations", 0, 0)
+    return _rate(["moves"], features.withColumn("moves", moves))
+
+
+def terminal_model_risk(snapshots: DataFrame, min_terminals: int = 20, min_positives: int = 10) -> DataFrame:
+    """Positive rate per model of the terminal that holds the part, and its ratio to the rate of all eligible snapshots."""
+    linked = snapshots.where(F.col("link_status").isin("VALID", "RECORDED_AFTER_INSTALL"))
+    g = _rate(["terminal_model", "terminal_type"], linked, F.count_distinct("unit").alias("parts"),
+              F.count_distinct("terminal_pairing").alias("terminals"))
+    overall = one_row(_rate([], snapshots).select(F.col("rate").alias("_overall")))
+    return g.crossJoin(overall).select(
+        "terminal_model", "terminal_type", "snapshots", "parts", "terminals", "positives", "rate",
+        F.try_divide("rate", "_overall").alias("ratio"),
+        ((F.col("terminals") >= min_terminals) & (F.col("positives") >= min_positives)).alias("supported"))
+
+
+def work_order_turnaround(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
+    """Per work type: orders, those finished, late, overdue or finished before they were created, and days to finish.
+
+    An order is finished at its first history row with a finishing status.
+    """
+    status = src["mtr_status"].where(clean("status_type") == "WORK").select(clean("status_code").alias("c"), clean("status_name").alias("n"))
+
+    def meaning(*names: str) -> DataFrame:
+        return status.where(F.col("n").isin(*names)).select(F.explode(F.array("c", "n")).alias("status")).dropna().distinct()
+
+    history = src["work_order_history"].select(clean("wo_code").alias("wo_code"), clean("status").alias("status"), "created_on")
+    finished = (history.join(meaning("DONE", "CLOSED"), "status", "left_semi").groupBy("wo_code")
+                .agg(F.min("created_on").alias("finished_on")).where(F.col("finished_on").isNotNull()))
+    ended = meaning("DONE", "CLOSED", "CANCELLED").select(F.col("status").alias("current_status"), F.lit(True).alias("ended"))
+    x = (cleaning.work_order_context(src["work_order"], src["mtr_work_type"]).join(finished, "wo_code", "left")
+         .join(ended, "current_status", "left"))
+    done, backwards = F.col("finished_on").isNotNull(), F.coalesce(F.col("finished_on") < F.col("created_on"), F.lit(False))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("created_on"), F.col("finished_on")) / 1e6
+    x = materialize(x.select("work_type", done.alias("done"), backwards.alias("backwards"),
+                             F.coalesce(F.to_date("finished_on") > F.col("due_date"), F.lit(False)).alias("late"),
+                             (~done & F.col("ended").isNull() & F.coalesce(F.col("due_date").cast("timestamp_ntz") < ts_lit(settings.as_of), F.lit(False)))
+                             .alias("overdue"), F.when(~backwards, seconds / 86400).alias("days")))
+    g = x.groupBy("work_type").agg(F.count(F.lit(1)).alias("orders"), F.count_if("done").alias("finished"),
+                                   *[F.count_if(c).alias(c) for c in ("late", "overdue", "backwards")])
+    return with_percentiles(g, x, ["work_type"], "days", {"median_days": 0.5, "p90_days": 0.9})
+
+
+def mtbf_comparison(records: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Per part model: mean operating hours recorded before failures against the hours from installation to failure."""
+    r = records.where(F.col("time_valid") & (F.col("model_match") == "EXACT")).groupBy("model").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("operation_hours").alias("recorded_hours"))
+    c = cycles.where(F.col("in_cohort") & (F.col("end_reason") == "FAILURE") & F.col("model").isNotNull()).groupBy("model").agg(
+        F.count(F.lit(1)).alias("failed_cycles"), (F.avg("duration_days") * 24).alias("observed_hours"))
+    x = r.join(c, "model", "full").fillna(0, ["records", "failed_cycles"])
+    return x.select("model", "records", "recorded_hours", "failed_cycles", "observed_hours",
+                    F.try_divide("recorded_hours", "observed_hours").alias("ratio"))

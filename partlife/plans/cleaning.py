@@ -302,6 +302,7 @@ def work_order_context(orders: DataFrame, work_types: DataFrame) -> DataFrame:
         clean("location").alias("location"),
         "updated_on",
         "created_on",
+        "due_date",
     ).where(F.col("wo_code").isNotNull())
     order_key = F.struct(
         F.col("wo_id").isNotNull(), F.col("wo_id"), F.col("updated_on").isNotNull(), F.col("updated_on"),
@@ -309,7 +310,7 @@ def work_order_context(orders: DataFrame, work_types: DataFrame) -> DataFrame:
         F.col("location"),
     )
     cur = o.groupBy("wo_code").agg(
-        F.max_by(F.struct("wo_id", "wt_clean", "current_status", "location"), order_key).alias("r")
+        F.max_by(F.struct("wo_id", "wt_clean", "current_status", "location", "due_date", "created_on"), order_key).alias("r")
     ).select("wo_code", "r.*")
     wt = work_type_lookup(work_types)
     cur = cur.join(wt, cur["wt_clean"] == wt["k"], "left")
@@ -320,6 +321,8 @@ def work_order_context(orders: DataFrame, work_types: DataFrame) -> DataFrame:
         F.col("work_type").isNotNull().alias("work_type_known"),
         "current_status",
         "location",
+        "due_date",
+        "created_on",
     )
 
 
@@ -673,7 +676,7 @@ def clean_mtbf(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
         items.select(F.col("c").alias("k"), F.col("c").alias("model"))
         .unionByName(items.select(F.col("n").alias("k"), F.col("c").alias("model")))
         .where(F.col("k").isNotNull() & F.col("model").isNotNull())
-        .groupBy("k").agg(F.count_distinct("model").alias("_models"))
+        .groupBy("k").agg(F.count_distinct("model").alias("_models"), F.min("model").alias("model"))
     )
     clients = src["mtr_client"].select(clean("client_code").alias("_cc")).where(F.col("_cc").isNotNull()).distinct()
     locs = src["mtr_location"].select(clean("location_code").alias("_lc")).where(F.col("_lc").isNotNull()).distinct()
@@ -691,5 +694,6 @@ def clean_mtbf(src: dict[str, DataFrame], settings: Settings) -> DataFrame:
         match.alias("model_match"),
         F.col("_cc").isNotNull().alias("client_known"),
         F.col("_lc").isNotNull().alias("location_known"),
+        F.when(F.col("_models") == 1, F.col("model")).alias("model"),
         F.col("sn").alias("_sn"), "time_operation", "is_active", "is_repair", "created_on",
     )

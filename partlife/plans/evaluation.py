@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from partlife import config as C
 from partlife.functions.hazard import failure_window, hazard_chain, reliability_tier
-from partlife.functions.timecols import days_between, plus_days
+from partlife.functions.timecols import days_between, plus_days, ts_lit
 from partlife.operators.metrics import binary_metrics, precision_recall_at_k as pr_at_k
 from partlife.operators.prefix import global_rank
 from partlife.operators.quantiles import exact_percentiles, grouped_percentiles
@@ -42,26 +42,26 @@ def risk_report(ly, failure_path: str, steps: int = 6) -> DataFrame:
     })
     ranked = global_rank(
         x, [F.col("_tier_rank"), F.col("risk_180").desc(), F.col("raw_risk_180").desc(), F.col("item_identifier")], "priority")
-    return ranked.select("priority", "item_identifier", *[f"risk_{d}" for d in REPORT_DAYS], "tier", "window_start_day",
+    return ranked.select(F.col("priority").cast("int").alias("priority"), "item_identifier", *[f"risk_{d}" for d in REPORT_DAYS], "tier", "window_start_day",
                          "window_end_day", "reliability")
 
 
-def current_risk(ly, failure_path: str) -> DataFrame:
-    """Open parts ranked by 30-day risk against the failure rate of the validation snapshots, with the age of their data.
+def current_risk_list(ly, failure_path: str) -> DataFrame:
+    """Open parts ranked by 30-day risk against the failure rate of the validation snapshots, with the age of the data.
 
     ``tier`` is HIGH above three times that rate, MEDIUM above it and else LOW.
-    ``days_since_event`` is the time from the unit's last recorded event to the end of the data.
     """
-    scored = models.score_failure_risk(ly, failure_path, 1).withColumn("risk", F.col("hazards")[0])
+    model, calibrator, support, _ = models.load_failure_state(ly.spark, failure_path)
+    current = models.current_failure_features(ly, support, models.usable_fleet(ly, failure_path))
+    scored = models.calibrate(calibrator, models.raw_score(model, current), out="risk_30")
     rate = ly.spark.read.parquet(os.path.join(failure_path, "metrics")).where("split = 'validation'").agg(
-        F.coalesce(F.max(F.col("positives") / F.col("rows")), F.lit(0.0)).alias("base_rate"))
-    last = ly.timeline.groupBy(F.col("unit").alias("item_identifier")).agg(F.max("created_on").alias("_last"))
-    times = F.when(F.col("risk") > 3 * F.col("base_rate"), 1).when(F.col("risk") > F.col("base_rate"), 2).otherwise(3)
-    x = scored.join(last, "item_identifier", "left").crossJoin(F.broadcast(rate)).withColumns({
-        "tier": F.element_at(F.array(*[F.lit(t) for t in TIER_ORDER]), times), "_tier": times,
-        "days_since_event": days_between(F.col("_last"), F.col("as_of"))})
-    ranked = global_rank(x, [F.col("_tier"), F.col("raw0").desc(), F.col("item_identifier"), F.col("cycle_id")], "rank")
-    return ranked.select("rank", "item_identifier", "cycle_id", "tier", "risk", "base_rate", "days_since_event", "model_category", "as_of")
+        F.coalesce(F.max(F.try_divide("positives", "rows")), F.lit(0.0)).alias("base"))
+    tier = F.when(F.col("risk_30") > 3 * F.col("base"), 1).when(F.col("risk_30") > F.col("base"), 2).otherwise(3)
+    x = scored.crossJoin(F.broadcast(rate)).withColumn("_tier", tier)
+    ranked = global_rank(x, [F.col("_tier"), F.col("raw_score").desc(), F.col("cycle_id")], "priority")
+    return ranked.select("priority", "cycle_id", "unit", "model", F.element_at(F.array(*[F.lit(t) for t in TIER_ORDER]), F.col("_tier")).alias("tier"),
+                         "risk_30", "raw_score", "observation_on",
+                         days_between(F.col("observation_on"), ts_lit(ly.settings.as_of)).alias("days_since_data"))
 
 
 def failure_test_scores(spark: SparkSession, failure_path: str) -> DataFrame:

@@ -691,7 +691,7 @@ def backtest_death_risk(ly, failure_path: str, scrap_path: str, top_n: tuple[int
     spark = ly.spark
     labels = evaluation.death_labels(ly).select("cycle_id", "observation_on", "death")
     snaps = ly.features.join(labels, ["cycle_id", "observation_on"])
-    snaps = snaps.where(F.col("observation_on") >= F.lit(ly.settings.scrap_era_start))
+    snaps = snaps.where(F.col("observation_on") >= ts_lit(ly.settings.scrap_era_start))
     model, cal, _, _ = M.load_failure_state(spark, failure_path)
     fs = M.calibrate(cal, M.raw_score(model, snaps), out="failure_score")
     lr = PipelineModel.load(os.path.join(scrap_path, "model_lr"))

@@ -10,12 +10,14 @@ cuts their lineage into the session's checkpoint folder when one is set.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.config import Settings
+from partlife.functions.timecols import ts_lit
 from partlife.plans import cleaning, features, lifecycle
 from partlife.sources.store import materialize
 from partlife.sources.tables import read_sources, source_version
@@ -49,7 +51,10 @@ def forget(spark: SparkSession, source_dir: str) -> None:
 
 
 class AnalyticsLayer:
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings):
+    """The stages of one source folder; with ``until``, as they were when the journey log ended there."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings, until: dt.datetime | None = None):
+        self.until = until
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings
@@ -59,7 +64,10 @@ class AnalyticsLayer:
     # ------------------------------------------------------------------ sources
     @cached_property
     def src(self) -> dict[str, DataFrame]:
-        return read_sources(self.spark, self.source_dir)
+        found = read_sources(self.spark, self.source_dir)
+        if self.until is not None:
+            found["item_journey"] = found["item_journey"].where(F.col("created_on") <= ts_lit(self.until))
+        return found
 
     # ------------------------------------------------------------------ cleaning
     @cached_property

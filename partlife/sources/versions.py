@@ -32,6 +32,11 @@ def record(spark: SparkSession, root: str, path: str, event: str) -> None:
     row.coalesce(1).write.parquet(f"{root}/versions/{uuid.uuid4().hex}")
 
 
+def recorded(spark: SparkSession, root: str, event: str) -> list[str]:
+    """The folders that ``event`` was noted for, oldest first."""
+    return [e["path"] for e in _events(spark, root) if e["event"] == event]
+
+
 def current(spark: SparkSession, root: str) -> str | None:
     """The version promoted last."""
     return next((e["path"] for e in reversed(_events(spark, root)) if e["event"] == "promoted"), None)
