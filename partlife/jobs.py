@@ -996,8 +996,12 @@ def replay_fleet_scores(spark: SparkSession, source_dir: str, replay_on: dt.date
     if replay_on is None and end is not None:
         replay_on = end - dt.timedelta(days=30)
     past = AnalyticsLayer(spark, source_dir, now.settings, replay_on)
-    path = versions.new_folder(report_dir(spark, "replays"))
-    models.train_failure_model(past, path)
+    root = state_dir(spark, source_dir, "replays", replay_on)
+    path = next(iter(versions.recorded(spark, root, "fitted")), None)
+    if path is None:
+        path = versions.new_folder(root)
+        models.train_failure_model(past, path)
+        versions.record(spark, root, path, "fitted")
     scores = models.score_failure_risk(past, path)
     return planning.expected_and_actual(scores, now.onsets, past.data_end)
 
