@@ -528,13 +528,14 @@ def state_dir(spark: SparkSession, source_dir: str, kind: str, *more: object) ->
     return report_dir(spark, f"{kind}/{hashlib.sha256(key.encode()).hexdigest()[:12]}")
 
 
-def refresh_cycles(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+def refresh_cycles(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 7, 1),
+                   store_dir: str | None = None) -> DataFrame:
     """Stored installation cycles brought up to date with the journey rows from ``since`` on, and what became of each.
 
     The store is first built from the earlier rows.  The other rows, also those
     without a time, then count as newly recorded, and only their units are rebuilt.
     """
-    root = state_dir(spark, source_dir, "cycles", since)
+    root = store_dir or state_dir(spark, source_dir, "cycles", since)
     src, settings = read_sources(spark, source_dir), Settings()
     if not versions.recorded(spark, root, upkeep.REFRESHED):
         earlier = src["item_journey"].where(F.col("created_on") < ts_lit(since))

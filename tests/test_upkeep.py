@@ -54,8 +54,8 @@ def test_refresh_equals_a_full_build_when_rows_arrive_late(spark, odd, tmp_path)
     assert _rows(upkeep.stored_cycles(upkeep.stored_units(spark, root))) == _rows(after)
 
 
-def test_all_cycles_are_new_without_earlier_rows(spark, small):
-    got = jobs.refresh_cycles(spark, small, dt.datetime(1950, 1, 1))
+def test_all_cycles_are_new_without_earlier_rows(spark, small, tmp_path):
+    got = jobs.refresh_cycles(spark, small, dt.datetime(1950, 1, 1), str(tmp_path))
     assert {r.change for r in got.collect()} == {"NEW"} and _rows(got) == _rows(jobs.installation_cycles(spark, small))
 
 
