@@ -28,14 +28,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     ``n_dropped`` are replaced.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    held = stored(docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("_key"))
+    keys = F.transform(lines, _line_key)
+    held = stored(docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.posexplode(keys).alias("_line", "_key"))
                   .where("_key is not null"))
     common = (held.groupBy("_key").agg(F.count_distinct(F.struct("_doc")).alias("_documents"))
               .where(F.col("_documents") >= min_documents).select("_key"))
-    found = held.join(common, "_key").groupBy("_doc").agg(F.collect_set("_key").alias("_common"))
-    joined = docs.drop("n_lines", "n_dropped").join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    kept = F.when(F.col("_common").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", _line_key(line)), F.lit(False))))
-    return (joined.withColumn("_kept", kept).withColumn("n_lines", F.size(lines).cast("long"))
+    found = held.join(common, "_key").groupBy("_doc", "_text").agg(F.collect_set("_line").alias("_common"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    joined = docs.drop("n_lines", "n_dropped").join(found, same, "left").withColumn("_lines", lines)
+    # array_except looks positions up by hash, so the time is in proportion to the number of lines.
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_common")
+    kept = F.when(F.col("_common").isNull(), F.col("_lines")).otherwise(F.transform(kept, lambda i: F.get("_lines", i)))
+    return (joined.withColumn("_kept", kept).withColumn("n_lines", F.size("_lines").cast("long"))
             .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-            .withColumn("text", F.array_join("_kept", "\n")).drop("_doc", "_common", "_kept"))
+            .withColumn("text", F.array_join("_kept", "\n")).drop("_doc", "_text", "_common", "_lines", "_kept"))

@@ -31,8 +31,8 @@ HIDDEN = "­​‌‍⁠﻿"
 DIGITS = {w: str(n) for n, w in enumerate("zero one two three four five six seven eight nine".split())}
 _SPELLED = "|".join(DIGITS)
 _REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({{<]\s*dot\s*[\])}}>]\s*)[A-Za-z]))"
-    rf"|(?P<dot>\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
+    rf"(?P<at>(?:(?<!\s)\s+)?[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({{<]\s*dot\s*[\])}}>]\s*)[A-Za-z]))"
+    rf"|(?P<dot>(?:(?<!\s)\s+)?[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
     rf"|(?P<plus>\bplus\s+(?=(?:{_SPELLED})\b|[0-9]))"
     rf"|(?P<digit>\b(?:{_SPELLED})\b(?:[\s,-]+(?=(?:{_SPELLED})\b))?)"
     rf"|(?P<like>[{re.escape(''.join(LOOKALIKES))}])|(?P<hidden>[{HIDDEN}])", re.IGNORECASE)
