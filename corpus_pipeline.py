@@ -1,7 +1,9 @@
 """Training-corpus pipeline: documents in, a clean, deduplicated and balanced mix out.
 
 Each stage takes the documents that the stage before kept, and the folder with
-the other tables.
+the other tables.  Stages judge rows, not ids: where a ``doc_id`` repeats or is
+missing, only the rows that a stage rejects go.  A null text counts as empty and
+passes the filters, and empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -18,10 +20,24 @@ from partlife.llm.storage import stored
 from partlife.llm.toxicity import toxicity_scores
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a number of their own in ``_row``, and the same with that number as ``doc_id``.
+
+    They are written first, so that a row keeps its number in every later job.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return rows, rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(rows: DataFrame, rejected: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(columns)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that score as toxic."""
-    rejected = toxicity_scores(docs, table(spark, folder, "labels")).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows, texts = numbered(docs)
+    labels = table(spark, folder, "labels").join(rows.select("doc_id", "_row"), "doc_id").drop("doc_id").withColumnRenamed("_row", "doc_id")
+    return _without(rows, toxicity_scores(texts, labels).where("predicted = 1"), docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,14 +47,14 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows, texts = numbered(docs)
+    return _without(rows, near_duplicates(texts).where("not kept"), docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows, texts = numbered(docs)
+    return _without(rows, benchmark_leaks(texts, table(spark, folder, "benchmark")), docs.columns)
 
 
 def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
