@@ -8,7 +8,7 @@ passes the filters, and empty tables give empty results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partlife.llm.decontamination import benchmark_leaks
@@ -20,24 +20,22 @@ from partlife.llm.storage import stored
 from partlife.llm.toxicity import toxicity_scores
 
 
-def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with a number of their own in ``_row``, and the same with that number as ``doc_id``.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a hash of id and text as ``doc_id``, so that texts under one id are told apart."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
 
-    They are written first, so that a row keeps its number in every later job.
-    """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    return rows, rows.withColumn("doc_id", F.col("_row")).drop("_row")
 
-
-def _without(rows: DataFrame, rejected: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose id and text are not among the ``rejected`` keys."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    return keyed.join(rejected.select(F.col("doc_id").alias("_key")), "_key", "left_anti")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that score as toxic."""
-    rows, texts = numbered(docs)
-    labels = table(spark, folder, "labels").join(rows.select("doc_id", "_row"), "doc_id").drop("doc_id").withColumnRenamed("_row", "doc_id")
-    return _without(rows, toxicity_scores(texts, labels).where("predicted = 1"), docs.columns)
+    keys = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_key"))
+    labels = table(spark, folder, "labels").join(keys, "doc_id").drop("doc_id").withColumnRenamed("_key", "doc_id")
+    return _without(docs, toxicity_scores(_keyed(docs), labels).where("predicted = 1")).select(docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +44,15 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    rows, texts = numbered(docs)
-    return _without(rows, near_duplicates(texts).where("not kept"), docs.columns)
+    """Keep one document of each group of near copies; rows that repeat both id and text count as one."""
+    rest = _without(docs, near_duplicates(_keyed(docs)).where("not kept"))
+    repeats = Window.partitionBy("_key").orderBy("doc_id")
+    return rest.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    rows, texts = numbered(docs)
-    return _without(rows, benchmark_leaks(texts, table(spark, folder, "benchmark")), docs.columns)
+    return _without(docs, benchmark_leaks(_keyed(docs), table(spark, folder, "benchmark"))).select(docs.columns)
 
 
 def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
