@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from partlife.config import Settings
 from partlife.functions.timecols import ts_lit
 from partlife.operators import metrics as metrics_op
-from partlife.plans import (analytics, cleaning, evaluation, experiments, features, lifecycle, models, planning, quality, survival,
-                            upkeep)
+from partlife.plans import (analytics, cleaning, evaluation, experiments, features, lifecycle, models, planning, quality, scrap_studies,
+                            survival, upkeep)
 from partlife.plans.layer import AnalyticsLayer, layer
 from partlife.sources import store, versions
 from partlife.sources.tables import read_source, read_sources, source_version, table_path
@@ -1012,3 +1012,16 @@ def spare_parts_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     ly = _layer(spark, source_dir)
     failure = models.score_failure_risk(ly, current_version(spark, source_dir, "failure"))
     return planning.spare_parts_plan(ly.timeline, ly.cycles, failure, score_scrap_risk(spark, source_dir))
+
+
+def compare_scrap_learners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five learners for the scrap model compared on random folds, later periods and the test period; one is chosen."""
+    ly = _layer(spark, source_dir)
+    return scrap_studies.compare_scrap_learners(models.scrap_episodes(ly), ly.settings.scrap_min_support, ly.settings.seed)
+
+
+def scrap_imputation_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether counting long-unresolved failures as scrapped improves the scrap model, or whether any added examples would."""
+    ly = _layer(spark, source_dir)
+    return scrap_studies.scrap_imputation_controls(models.scrap_episodes(ly), ly.data_end, ly.settings.scrap_era_start,
+                                                   ly.settings.scrap_min_support, ly.settings.seed)
