@@ -642,7 +642,7 @@ def rolling_origin(ly, n_trees: int = 500, parallelism: int = 4) -> DataFrame:
 # --------------------------------------------------------------------------- bootstraps and backtests
 
 def bootstrap_difference(ly, failure_path: str, rounds: int = 1000, seed: int = 17) -> DataFrame:
-    """Paired bootstrap of the test average-precision gain of the fleet features.
+    """Paired bootstrap of the test average-precision gain of the fleet features, drawing whole units.
 
     The stored production model (baseline plus model-fleet predictors) is
     compared with the same boosting fitted on the 18 baseline predictors
@@ -650,17 +650,17 @@ def bootstrap_difference(ly, failure_path: str, rounds: int = 1000, seed: int =
     """
     spark = ly.spark
     cats, nums = list(FT.BASELINE_CATEGORICAL), list(FT.BASELINE_NUMERIC)
-    rows = materialize(model_rows(ly).select("cycle_id", "observation_on", "split", "label_30", *M.FAILURE_FEATURES))
+    rows = materialize(model_rows(ly).select("cycle_id", "unit", "observation_on", "split", "label_30", *M.FAILURE_FEATURES))
     base, _ = M.fit_failure_model(rows.where(F.col("split") == "TRAIN"), rows.where(F.col("split") == "VALIDATION"),
                                   M.GBTParams(), cats, nums, "label_30")
-    a = M.raw_score(base, rows.where(F.col("split") == "TEST"), "score_base").select("cycle_id", "observation_on", "label_30",
+    a = M.raw_score(base, rows.where(F.col("split") == "TEST"), "score_base").select("cycle_id", "unit", "observation_on", "label_30",
                                                                                       "score_base")
     b = evaluation.failure_test_scores(spark, failure_path).select("cycle_id", "observation_on",
                                                                    F.col("raw_score").alias("score_fleet"))
     x = materialize(a.join(b, ["cycle_id", "observation_on"]))
     point = binary_metrics(x, "label_30", "score_base").select(F.col("average_precision").alias("ap_base")).crossJoin(
         binary_metrics(x, "label_30", "score_fleet").select(F.col("average_precision").alias("ap_fleet")))
-    boot = paired_bootstrap_ap(x, "label_30", "score_base", "score_fleet", rounds, seed)
+    boot = paired_bootstrap_ap(x, "label_30", "score_base", "score_fleet", rounds, seed, unit="unit")
     return point.crossJoin(boot)
 
 

@@ -117,6 +117,22 @@ def test_bootstrap_counts_repeated_rows(spark):
     assert r["replicates"] == 100 and r["mean_gain"] == pytest.approx(0.5, abs=0.01)
 
 
+def test_bootstrap_of_whole_units_equals_drawing_them_in_python(spark):
+    rng = np.random.default_rng(8)
+    rows = [(f"u{i % 12}", int(rng.random() < 0.4), round(float(rng.random()), 1), float(rng.random())) for i in range(70)]
+    df = spark.createDataFrame(rows, "unit string, y int, a double, b double")
+    keys = {r.unit: r.k for r in df.select("unit", F.xxhash64("unit").alias("k")).distinct().collect()}
+    drawn = {u: poisson_weights(k, 1, 30, 4) for u, k in keys.items()}
+    y, a, b = ([r[i] for r in rows] for i in (1, 2, 3))
+    gains = []
+    for k in range(30):
+        w = [drawn[r[0]][k] for r in rows]
+        gains.append(brute_auc_ap(y, b, w)[1] - brute_auc_ap(y, a, w)[1])
+    got = paired_bootstrap_ap(df, "y", "a", "b", rounds=30, seed=4, unit="unit").first()
+    assert got["replicates"] == 30 and got["mean_gain"] == pytest.approx(np.mean(gains))
+    assert got["ci_low"] == pytest.approx(np.percentile(gains, 2.5)) and got["win_share"] == pytest.approx(np.mean(np.array(gains) > 0))
+
+
 def test_paired_bootstrap_of_identical_scores_is_zero(spark):
     rng = np.random.default_rng(5)
     rows = [(i, int(rng.random() < 0.3), float(rng.random())) for i in range(60)]
