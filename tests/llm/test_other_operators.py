@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
 
 from partlife.llm.chat import conversation_digests, conversations_from_trees, parsed
 from partlife.llm.embedding_dedup import near_duplicate_vectors
-from partlife.llm.html_extraction import main_texts
+from partlife.llm.html_extraction import main_texts, page_blocks
 from partlife.llm.mixing import mix_plan, mixed
 from partlife.llm.pii import disguised_spans, personal_data, plain_spans
 
@@ -76,6 +77,39 @@ def test_copies_of_one_article_keep_their_text(spark):
     assert [r.text for r in got] == ["First part. Second part."] * 5
 
 
+def test_layout_forms_and_plain_names_keep_their_text(spark):
+    inner = "<h1>T</h1><div class='share-price'>12 points</div><div class='share-buttons'>tell</div><p>Words.</p><form><p>sign</p></form>"
+    pages = [(1, None, f"<body><form id=f><div class=search>find</div><article>{inner}</article></form></body>"),
+             (2, None, f"<form><div>{inner}</div></form>"), (3, None, "<div class=werbung>buy</div><div class='ad-box'>now</div><p>Text")]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: "T 12 points Words.", 2: "T 12 points Words.", 3: "Text"}
+
+
+def test_the_template_alone_finds_the_main_slot(spark):
+    rng = random.Random(5)
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    pages, want = [], {}
+    for k in range(40):
+        parts = [words(rng.randint(5, 40)) for _ in range(rng.randint(1, 6))]
+        title, tip, links = words(3), words(rng.randint(1, 6)), "".join(f"<li>{words(1)}" for _ in range(5))
+        body = (f"<div class=t1><ul>{links}</ul></div><div class=t2><h1>{title}</h1>" + "".join(f"<div><p>{p}</p></div>" for p in parts)
+                + f"<div class=t4><p>Printed on every page.</p></div></div><div class=t3>{tip}</div>")
+        pages.append((k, f"https://Soup.org/{k}", f"<html><body><form>{body}</form></body></html>"))
+        want[k] = " ".join([title, *parts])
+    got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"), marks=frozenset()).collect()
+    assert {r.page_id: r.text for r in got} == want
+
+
+def test_deeply_nested_pages_take_linear_time():
+    def seconds(depth):
+        start = time.process_time()
+        elements, found = page_blocks(f"<div class=d{depth}><i>" * depth + "x</b>" * depth)
+        assert len(elements) == 2 * depth + 1 and len(found) == 1
+        return time.process_time() - start
+    assert seconds(40_000) < 10 * max(seconds(10_000), 0.05)
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randrange(1, 4) for _ in range(min(400, int(rng.expovariate(1 / 40))))),
