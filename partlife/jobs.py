@@ -809,7 +809,8 @@ def _cox(spark: SparkSession, source_dir: str, strata: str | None = None):
         x, cols = survival.cox_design(d, d.where(F.col("split") == "TRAIN"))
         x = materialize(x)
         names = [n for _, n in cols]
-        fit = survival.fit_cox(x.where(F.col("split") == "TRAIN"), [c for c, _ in cols], strata=strata)
+        levels = frozenset(c for c, _ in cols if c.startswith("x_model_"))
+        fit = survival.fit_cox(x.where(F.col("split") == "TRAIN"), [c for c, _ in cols], strata=strata, exclusive=levels)
         ly.memo[key] = (x, fit, names)
     return ly.memo[key]
 

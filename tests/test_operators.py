@@ -466,6 +466,33 @@ def test_cox_fit_is_the_maximum_of_the_efron_likelihood(spark):
     assert all(c < 0 for c in curve)
 
 
+def test_cox_levels_and_trend_test_match_plain_sums(spark):
+    rng = np.random.default_rng(9)
+    level, a = rng.integers(0, 4, 400), 5 + rng.normal(size=400)
+    x = np.column_stack([level == 1, a, level == 2, level == 3]).astype(float)
+    t = np.ceil(rng.exponential(np.exp(-0.6 * (a - 5) - 0.4 * x[:, 0])) * 10)
+    e = (rng.random(400) < 0.7).astype(int)
+    cols = ["l1", "a", "l2", "l3"]
+    df = spark.createDataFrame([(float(u), int(v), *map(float, r)) for u, v, r in zip(t, e, x)],
+                               "duration_days double, event int, l1 double, a double, l2 double, l3 double")
+    fit = survival.fit_cox(df, cols, penalizer=0.0, exclusive=frozenset(["l1", "l2", "l3"]))
+    every = survival.fit_cox(df, cols, penalizer=0.0)
+    assert fit["beta"] == pytest.approx(every["beta"]) and fit["se"] == pytest.approx(every["se"])
+    slope = [(_efron(fit["beta"] + d, t, e, x) - _efron(fit["beta"] - d, t, e, x)) / 2e-4 for d in np.eye(4) * 1e-4]
+    assert slope == pytest.approx([0] * 4, abs=1e-3)
+    # Schoenfeld residuals one event at a time
+    w, residuals = np.exp(x @ fit["beta"]), []
+    for i in np.flatnonzero(e):
+        at_risk = t >= t[i]
+        residuals.append(x[i] - w[at_risk] @ x[at_risk] / w[at_risk].sum())
+    cov, n = np.diag(fit["se"]) @ (fit["cov_std"] / np.sqrt(np.outer(*[np.diag(fit["cov_std"])] * 2))) @ np.diag(fit["se"]), e.sum()
+    since = t[e == 1] - t[e == 1].mean()
+    want = (n * cov @ (since @ np.array(residuals))) ** 2 / (n * np.diag(cov) * (since**2).sum())
+    got = {r.feature: r for r in survival.schoenfeld_test(df, fit, cols).collect()}
+    assert [got[c].test_statistic for c in cols] == pytest.approx(want.tolist())
+    assert [got[c].p_value for c in cols] == pytest.approx([math.erfc(math.sqrt(v / 2)) for v in want])
+
+
 def test_tie_sums_do_not_depend_on_the_block():
     s0, e0, d = np.array([9.0, 5.0, 3.0]), np.array([4.0, 1.0, 2.5]), np.array([5, 1, 3])
     whole, cut = survival._tie_sums(s0, e0, d), survival._tie_sums(s0, e0, d, block=2)
