@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from partlife.llm.line_dedup import drop_common_lines
 from partlife.llm.pii import disguised_spans
+from partlife.llm.storage import stored, temporary_tables
 
 # Texts and labels in these tests are invented.
 WORDS = [a + b for a in "ba ce di fo gu ka le mi no pu".split() for b in "ra se ti vo xu".split()]
@@ -24,6 +26,16 @@ def _docs(spark, rows):
     return spark.createDataFrame([(i, t, "en", s, None if t is None else len(t)) for i, t, s in rows], DOCS)
 
 
+def test_intermediate_tables_go_when_the_result_is_written(spark):
+    with temporary_tables(spark):
+        first = stored(spark.range(3))
+        result = stored(first.selectExpr("id + 1 AS id"), keep=True)
+        gone = first.inputFiles()[0].removeprefix("file:")
+        assert os.path.exists(gone)
+    assert not os.path.exists(os.path.dirname(gone)) and result.count() == 3
+    assert stored(spark.range(2)).count() == 2
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     rows = [(i, _text(i), "abc"[i % 3]) for i in range(20)]
