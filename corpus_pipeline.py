@@ -16,7 +16,7 @@ from partlife.llm.line_dedup import drop_common_lines
 from partlife.llm.minhash_dedup import near_duplicates
 from partlife.llm.mixing import mixed
 from partlife.llm.queries import table
-from partlife.llm.storage import stored
+from partlife.llm.storage import stored, temporary_tables
 from partlife.llm.toxicity import toxicity_scores
 
 
@@ -70,8 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``, each written before the next reads it."""
+    """Apply all stages to the documents of ``sf_dir``, each written before the next reads it.
+
+    What a stage stores on its way is deleted once its documents are written.
+    """
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), keep=True)
     return STAGES[-1][1](spark, docs, sf_dir)
