@@ -57,6 +57,27 @@ def test_support_counts_ties_and_rare_values_are_grouped(spark):
         (_on(0), "LOW_HISTORICAL_SUPPORT"), (_on(0), "LOW_HISTORICAL_SUPPORT"), (_on(1), "LOW_HISTORICAL_SUPPORT"), (_on(2), "UNKNOWN"), (_on(3), "UNKNOWN"), (_on(5), "A")]
 
 
+def test_snapshot_context_equals_direct_counts(spark):
+    """Supports and fleet state of all keys come from one shuffle that carries keys and counts only."""
+    cycles = [(f"u{i}:1", f"u{i}", ("A", "A", "B", None)[i % 4], f"c{i % 3}", _on(i // 2), _on(i // 2 + 10 + 23 * i), ("FAILURE", "OPEN")[i % 2], i != 5)
+              for i in range(16)]
+    c = spark.createDataFrame(cycles, "cycle_id string, unit string, model string, client_code string, installed_on timestamp_ntz, "
+                                      "cycle_end timestamp_ntz, end_reason string, in_cohort boolean")
+    c = c.withColumns({"place_code": F.lit("P"), "terminal_type": F.lit(None).cast("string"), "terminal_model": F.col("client_code")})
+    snapshots = X.snapshot_grid(c)
+    context = X.snapshot_context(snapshots, c, 90)
+    assert context._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 0
+    rows, got = snapshots.collect(), {(r.cycle_id, r.observation_on): r for r in context.collect()}
+    assert len(got) == len(rows) > 60
+    for s in rows:
+        r, t = got[s.cycle_id, s.observation_on], s.observation_on
+        for key, out in X.SUPPORTS.items():
+            assert r[out] == sum(o[key] == s[key] and o.observation_on <= t for o in rows), (s, key)
+        fleet = [x for x in cycles if x[7] and x[2] == s.model]
+        assert r.fleet_size == sum(x[4] < t for x in fleet) - sum(x[5] < t for x in fleet)
+        assert r.fleet_failures == sum(x[6] == "FAILURE" and t - dt.timedelta(days=90) <= x[5] < t for x in fleet)
+
+
 def test_split_leaves_a_gap_of_one_horizon(spark):
     days = {"2023-12-01": "TRAIN", "2023-12-02": "EMBARGO", "2024-01-01": "VALIDATION", "2024-12-01": "VALIDATION", "2024-12-02": "EMBARGO",
             "2025-01-01": "TEST", "1990-01-01": "EXCLUDED"}
