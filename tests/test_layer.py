@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from partlife.config import Settings
 from partlife.operators.joins import dealt, with_facts
+from partlife.plans import lifecycle
+from partlife.plans.layer import layer
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
 def test_facts_reach_their_rows_and_null_equals_null(spark):
@@ -16,3 +23,10 @@ def test_facts_reach_their_rows_and_null_equals_null(spark):
         ("a", 1, "x", 10, "p"), ("a", 1, "y", 10, "p"), ("a", 2, "x", None, None), ("b", 1, "x", None, None),
         (None, 1, "x", 20, None), ("b", None, "x", 30, "q")}
     assert found.count() == 6
+
+
+def test_a_units_history_is_read_without_a_shuffle(spark, small):
+    events = layer(spark, small)
+    assert _shuffles(lifecycle.operational_timeline(events.classified, Settings()).drop("data_end")) == 0
+    # only the onset keys move when events are classified
+    assert _shuffles(lifecycle.classify(events.enriched, events.onsets, Settings())) == 1
