@@ -30,3 +30,12 @@ def test_a_units_history_is_read_without_a_shuffle(spark, small):
     assert _shuffles(lifecycle.operational_timeline(events.classified, Settings()).drop("data_end")) == 0
     # only the onset keys move when events are classified
     assert _shuffles(lifecycle.classify(events.enriched, events.onsets, Settings())) == 1
+
+
+def test_only_failures_travel_to_their_units_events(spark, small):
+    ly = layer(spark, small)
+    for df in (lifecycle.failure_flow(ly.onsets, ly.timeline, Settings()), lifecycle.installation_cycles(ly.timeline, ly.onsets, ly.data_end),
+               lifecycle.repair_outcomes(ly.flow, ly.onsets, ly.timeline, Settings()).drop("prior_failures")):
+        shuffles = [x for x in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x]
+        # the failures are dealt by unit; no other shuffle is needed to meet the events
+        assert shuffles and all("REPARTITION" in x or "event_key" in x or "probe_id" in x for x in shuffles)
