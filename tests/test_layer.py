@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from partlife.config import Settings
 from partlife.operators.joins import dealt, with_facts
-from partlife.plans import lifecycle
-from partlife.plans.layer import layer
+from partlife.plans import features, lifecycle
+from partlife.plans.layer import layer, with_cycle
 
 
 def _shuffles(df) -> int:
@@ -39,3 +41,15 @@ def test_only_failures_travel_to_their_units_events(spark, small):
         shuffles = [x for x in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x]
         # the failures are dealt by unit; no other shuffle is needed to meet the events
         assert shuffles and all("REPARTITION" in x or "event_key" in x or "probe_id" in x for x in shuffles)
+
+
+def test_snapshots_travel_as_one_list_per_cycle(spark, small):
+    ly = layer(spark, small)
+    context = features.context_lists(features.snapshot_times(ly.cycles), ly.cycles)
+    history = features.history_of_lists(context, ly.event_flags, list(features.CONTEXT_COLUMNS))
+    # counts by value, their running totals, the cycles to their time slots, and back to their units
+    assert _shuffles(context) == 3
+    assert _shuffles(with_cycle(history, ly.cycles)) == 4
+    assert context.count() == ly.snapshots.select("cycle_id").distinct().count()
+    assert context.selectExpr("sum(size(_probes))").first()[0] == ly.snapshots.count()
+    assert _shuffles(features.history_at(ly.cycles.withColumn("observation_on", F.col("data_end")), ly.event_flags, ["model"])) == 1
