@@ -133,7 +133,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     hits = docs.mapInPandas(_document_seeds(masks, known), "seed long, doc_id long, place long").join(item_seeds, "seed")
     places = stored(hits.groupBy("doc_id", "item").agg(F.collect_set(F.col("place") - F.col("at")).alias("shifts")))
-    pairs = docs.join(places.join(items, "item"), "doc_id").select("doc_id", "text", "item_id", "words", "shifts")
+    # The places are few, so they travel to the documents, and only documents with one go on to their items.
+    pairs = docs.join(places, "doc_id").join(items, "item").select("doc_id", "text", "item_id", "words", "shifts")
     schema = f"doc_id long, {item_id}, n_words long, n_matched long, start_word long"
     found = pairs.mapInPandas(_verified, schema).where(F.col("n_matched") >= share * F.col("n_words"))
     return found.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_matched", "n_words", "start_word")).alias("m")).select(

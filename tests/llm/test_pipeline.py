@@ -69,6 +69,12 @@ def test_only_rejected_rows_go(spark, folder):
     assert {"doc_id", "text", "copy"} <= set(mixed.columns) and {r.text for r in mixed.collect()} <= {r.text for r in docs.collect()}
 
 
+def test_texts_stay_where_they_are_when_few_are_rejected(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.without_toxic, corpus_pipeline.without_benchmark):
+        assert "SortMergeJoin" not in stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables_pass_through(spark, folder, tmp_path):
     empty = _docs(spark, [])
     for _, stage in corpus_pipeline.STAGES:
