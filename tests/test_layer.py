@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from partlife.config import Settings
 from partlife.operators.joins import dealt, with_facts
-from partlife.plans import features, lifecycle
+from partlife.plans import features, lifecycle, survival
 from partlife.plans.layer import layer, with_cycle
 
 
@@ -53,3 +55,22 @@ def test_snapshots_travel_as_one_list_per_cycle(spark, small):
     assert context.count() == ly.snapshots.select("cycle_id").distinct().count()
     assert context.selectExpr("sum(size(_probes))").first()[0] == ly.snapshots.count()
     assert _shuffles(features.history_at(ly.cycles.withColumn("observation_on", F.col("data_end")), ly.event_flags, ["model"])) == 1
+
+
+def test_landmarks_follow_from_the_snapshots_alone(spark):
+    def day(month, n, hour=0):
+        return dt.datetime(2025, month, n, hour)
+
+    cycles = spark.createDataFrame(
+        [("a", day(1, 1), day(7, 1), "FAILURE"), ("b", day(3, 2, 5), day(4, 1, 1), "OPEN"), ("c", day(4, 1, 1), day(6, 30), "FAILURE")],
+        "cycle_id string, installed_on timestamp_ntz, cycle_end timestamp_ntz, end_reason string")
+    snapshots = features.snapshot_grid(cycles.withColumns({"in_cohort": F.lit(True), "data_end": F.lit(day(9, 1))}))
+    others = ("model_category", "client_category", "age_band", "log_age", "log_events_total", "log_failures_total", "log_corrective_90d",
+              "log_failures_365d")
+    found = survival.landmark_dataset(snapshots.withColumns({c: F.lit(0) for c in others}))
+    assert _shuffles(found) == 0 and "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    # a quarter that begins when the cycle ends does not count, and one that begins with the cycle does
+    assert {tuple(r)[:5] for r in found.collect()} == {
+        ("a", day(1, 1).date(), 180.0, 0, day(1, 1)), ("a", day(4, 1).date(), 91.0, 1, day(4, 1)),
+        ("b", day(4, 1).date(), 153.0, 0, day(3, 2, 5))}
+    assert found.count() == 3
