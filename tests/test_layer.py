@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from partlife.config import Settings
 from partlife.operators.joins import dealt, with_facts
-from partlife.plans import features, lifecycle, survival
+from partlife.plans import features, lifecycle, models, survival
 from partlife.plans.layer import layer, with_cycle
 
 
@@ -57,6 +57,14 @@ def test_snapshots_travel_as_one_list_per_cycle(spark, small):
     assert _shuffles(features.history_at(ly.cycles.withColumn("observation_on", F.col("data_end")), ly.event_flags, ["model"])) == 1
 
 
+def test_failure_episodes_travel_to_their_units_events(spark, small):
+    """Events stay in place; only episodes and failed cycles move."""
+    ly = layer(spark, small)
+    episodes = models.scrap_episodes(ly)
+    assert _shuffles(episodes) == 2 and "SortMergeJoin" not in episodes._jdf.queryExecution().executedPlan().toString()
+    assert episodes.count() == ly.outcomes.count() == episodes.select("event_key").distinct().count()
+
+
 def test_landmarks_follow_from_the_snapshots_alone(spark):
     def day(month, n, hour=0):
         return dt.datetime(2025, month, n, hour)
